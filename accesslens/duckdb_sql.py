@@ -325,3 +325,21 @@ DAILY_TOP_N_AFTER_MERGE_SQL = report_over(
 DAILY_REPORT_UPSERT_SQL = report_over(
     "SELECT * FROM parsed WHERE reject_reason IS NULL AND file_id IN (SELECT file_id FROM log_files)"
 )
+
+# Jobs whose final tables must equal a batch answer.
+INCREMENTAL_INGEST_SQL = INGEST_ACCESS_LOG_SQL
+STREAMING_INGEST_SQL = _with_parsed(
+    "SELECT v.file_id, v.line_no, v.visitor, v.client_identity, v.remote_user, v.date_time_str, v.day, v.method, "
+    "v.url, v.status_code, v.bytes_sent, f.server_id FROM valid v JOIN log_files f ON v.file_id = f.file_id"
+)
+STREAMING_DAILY_TOP_N_SQL = top_n_report_sql(10)
+WRITE_REPORT_SQL = top_n_report_sql(10)
+TOP_N_SQL_SQL = top_n_report_sql(10)
+STREAMING_HOURLY_URL_COUNTS_SQL = _with_parsed(
+    "SELECT day, hour, url, count(*) AS count FROM valid GROUP BY day, hour, url"
+)
+STREAMING_REJECT_MONITOR_SQL = _with_parsed(
+    "SELECT file_id, count(*) AS lines, count(reject_reason) AS rejected, "
+    "count(reject_reason) / count(*) AS reject_share FROM parsed GROUP BY file_id "
+    "HAVING count(reject_reason) / count(*) >= 0.05"
+)

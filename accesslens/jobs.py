@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import delivery, labels, linkgraph, parse, ranking, sessions, sketches, traffic
-from accesslens.plans import report
-from accesslens.sources import tables
+from accesslens.plans import ingest, report
+from accesslens.session import scratch_dir
+from accesslens.sources import tables, text
+from accesslens.streaming import jobs as streaming
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,3 +285,117 @@ def referer_page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.8
     """PageRank of pages over the referer-to-URL graph."""
     edges = linkgraph.referer_edges(_stamped(spark, tables_dir), tables.servers(spark, tables_dir))
     return linkgraph.page_rank(edges, damping=damping, tol=tol).orderBy(F.col("rank").desc(), "page")
+
+
+# Jobs that keep tables -------------------------------------------------------------------------
+
+
+def _folder(spark: SparkSession, path: str | None, name: str) -> str:
+    return path or scratch_dir(spark, name)
+
+
+def ingest_access_log(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Batch ingest of all listed files; returns the records table (the quarantine sits beside it)."""
+    records, _ = ingest.ingest_access_log(
+        spark, _lines(spark, tables_dir), tables.log_files(spark, tables_dir), _folder(spark, path, "ingest")
+    )
+    return records
+
+
+def incremental_ingest(
+    spark: SparkSession, tables_dir: str, state: str | None = None, files_per_run: int = 25
+) -> DataFrame:
+    """Ingest listed files run after run until all are in; returns the committed records."""
+    state = _folder(spark, state, "incremental")
+    ingest.incremental_ingest(spark, _lines(spark, tables_dir), tables.log_files(spark, tables_dir), state, files_per_run)
+    return ingest.incremental_records(spark, state).select(*ingest.RECORD_COLUMNS)
+
+
+def daily_report_upsert(
+    spark: SparkSession, tables_dir: str, n: int = 10, state: str | None = None, files_per_run: int = 25
+) -> DataFrame:
+    """Keep the daily report current as files arrive, replacing only touched days; returns the final report."""
+    return ingest.daily_report_upsert(
+        spark, _lines(spark, tables_dir), tables.log_files(spark, tables_dir),
+        _folder(spark, state, "report-upsert"), n, files_per_run,
+    )
+
+
+def _merge_all(spark: SparkSession, tables_dir: str, table: str, runs: int) -> None:
+    manifest = tables.log_files(spark, tables_dir)
+    lines = _lines(spark, tables_dir)
+    dates = [r[0] for r in manifest.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    step = max(1, -(-len(dates) // max(runs, 1)))
+    for i in range(0, len(dates), step):
+        chunk = dates[i : i + step]
+        deliveries = manifest.where(F.to_date("received_at").isin(chunk))
+        ingest.merge_into_table(spark, table, lines, deliveries)
+
+
+def merge_redelivered_files(spark: SparkSession, tables_dir: str, table: str | None = None, runs: int = 4) -> DataFrame:
+    """Merge deliveries into a table keyed by (path, line_no), later deliveries replacing earlier ones."""
+    table = _folder(spark, table, "merged")
+    _merge_all(spark, tables_dir, table, runs)
+    return ingest.read_merged(spark, table)
+
+
+def daily_top_n_after_merge(
+    spark: SparkSession, tables_dir: str, n: int = 10, folder: str | None = None, runs: int = 4
+) -> DataFrame:
+    """The daily report over merged records, where a re-delivered file counts once; written as a table."""
+    folder = _folder(spark, folder, "merged-report")
+    table = f"{folder}/merged"
+    _merge_all(spark, tables_dir, table, runs)
+    rep = report.daily_top_n_report(ingest.merged_valid_records(spark, table), n)
+    text.write_table(rep, f"{folder}/report")
+    return text.read_written_table(spark, f"{folder}/report", text.REPORT_SCHEMA).orderBy(
+        "day", "daily_rank", "url", "visitor"
+    )
+
+
+def write_report(
+    spark: SparkSession, tables_dir: str, n: int = 10, fmt: str = "parquet", path: str | None = None
+) -> DataFrame:
+    """Write the daily report to a folder as Parquet or CSV, replacing any earlier one; returns it read back."""
+    path = _folder(spark, path, "report")
+    text.write_table(report.daily_top_n_report(_records(spark, tables_dir), n), path, fmt)
+    return text.read_written_table(spark, path, text.REPORT_SCHEMA, fmt)
+
+
+# Streaming jobs -----------------------------------------------------------------------------------
+
+
+def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.read_line_stream(spark, tables_dir, file_glob="access_lines.parquet")
+
+
+def streaming_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream the lines into records and quarantine; returns the records once the stream is drained."""
+    folder = _folder(spark, folder, "stream-ingest")
+    streaming.streaming_ingest(
+        spark, _line_stream(spark, tables_dir), tables.log_files(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint"
+    )
+    return streaming.streamed_records(spark, f"{folder}/sink")
+
+
+def streaming_daily_top_n(spark: SparkSession, tables_dir: str, n: int = 10, folder: str | None = None) -> DataFrame:
+    """Maintain the daily report over the line stream; returns the report once the stream is drained."""
+    folder = _folder(spark, folder, "stream-top-n")
+    streaming.streaming_daily_top_n(spark, _line_stream(spark, tables_dir), folder, f"{folder}/checkpoint", n)
+    return ingest.read_report(spark, f"{folder}/report").orderBy("day", "daily_rank", "url", "visitor")
+
+
+def streaming_hourly_url_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Count requests per URL and hour over the line stream; returns the counts once drained."""
+    folder = _folder(spark, folder, "stream-hourly")
+    streaming.streaming_hourly_url_counts(spark, _line_stream(spark, tables_dir), f"{folder}/counts", f"{folder}/checkpoint")
+    return streaming.read_hourly_url_counts(spark, f"{folder}/counts")
+
+
+def streaming_reject_monitor(
+    spark: SparkSession, tables_dir: str, threshold: float = 0.05, folder: str | None = None
+) -> DataFrame:
+    """Flag files whose share of rejected lines reaches ``threshold``, over the line stream."""
+    folder = _folder(spark, folder, "stream-rejects")
+    streaming.streaming_reject_monitor(spark, _line_stream(spark, tables_dir), f"{folder}/stats", f"{folder}/checkpoint")
+    return streaming.flagged_files(spark, f"{folder}/stats", threshold)

@@ -32,7 +32,12 @@ def daily_top_n_report(records: DataFrame, n: int = DEFAULT_TOP_N, block_rows: i
     every URL and visitor pair sharing it, or rows with one side null when only
     one side has that rank.  Ties are never broken; ``n <= 0`` gives no rows.
     """
-    both = records.select(
+    return report_from_counts(url_and_visitor_counts(records), n, block_rows)
+
+
+def url_and_visitor_rows(records: DataFrame) -> DataFrame:
+    """``day, is_url, item``: each record once as a URL row and once as a visitor row."""
+    return records.select(
         "day",
         F.explode(
             F.array(
@@ -41,7 +46,15 @@ def daily_top_n_report(records: DataFrame, n: int = DEFAULT_TOP_N, block_rows: i
             )
         ).alias("e"),
     ).select("day", "e.is_url", "e.item")
-    counts = both.groupBy("day", "is_url", "item").agg(F.count(F.lit(1)).alias("count"))
+
+
+def url_and_visitor_counts(records: DataFrame) -> DataFrame:
+    """``day, is_url, item, count``: requests per day and URL and per day and visitor, in one aggregation."""
+    return url_and_visitor_rows(records).groupBy("day", "is_url", "item").agg(F.count(F.lit(1)).alias("count"))
+
+
+def report_from_counts(counts: DataFrame, n: int = DEFAULT_TOP_N, block_rows: int = 2048) -> DataFrame:
+    """The report from per-day URL and visitor counts (``day, is_url, item, count``)."""
     ranked = rank_within(counts, ["day", "is_url"], "count", "daily_rank", n)
     is_url = F.col("is_url")
     long = ranked.select(
