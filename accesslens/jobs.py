@@ -88,26 +88,18 @@ def rank_visitors_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The uncut URL and visitor rankings paired on (day, rank)."""
-    records = _records(spark, tables_dir)
-    return ranking.join_rankings(
-        ranking.rank_by_day(records, "url"), ranking.rank_by_day(records, "visitor"), "url", "visitor"
-    )
+    return report.paired_rankings(_records(spark, tables_dir))
 
 
 def top_n_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Paired rankings cut to rank <= n, ordered by day and rank."""
-    records = _records(spark, tables_dir)
-    paired = ranking.join_rankings(
-        ranking.rank_by_day(records, "url", n), ranking.rank_by_day(records, "visitor", n), "url", "visitor"
-    )
+    paired = report.paired_rankings(_records(spark, tables_dir), n)
     return ranking.top_n(paired, n, ("url", "visitor"))
 
 
 def top_n_sql(spark: SparkSession, tables_dir: str, n: int = 10, view: str = "paired_daily_rankings") -> DataFrame:
     """The top-N cut written in SQL over a named temporary view of the paired rankings."""
-    records = _records(spark, tables_dir)
-    paired = ranking.join_rankings(ranking.rank_by_day(records, "url"), ranking.rank_by_day(records, "visitor"))
-    paired.createOrReplaceTempView(view)
+    report.paired_rankings(_records(spark, tables_dir)).createOrReplaceTempView(view)
     return ranking.top_n_sql(spark, view, "url", "visitor", n)
 
 

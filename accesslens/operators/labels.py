@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.session import materialize
+
 FEATURES = (
     "log_requests",
     "head_share",
@@ -113,7 +115,7 @@ def crawler_classifier(records_with_stamp: DataFrame, labels: DataFrame, seed: i
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    features = visitor_features(records_with_stamp)
+    features = materialize(visitor_features(records_with_stamp))
     current = current_visitor_labels(labels).select("visitor", F.col("is_crawler").cast("double").alias("label"))
     train = features.join(current, on="visitor", how="inner")
     model = Pipeline(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.session import ensure_checkpoint_dir
+from accesslens.session import materialize
 
 # The quoted referer right after the bytes token of a combined-format line.
 _REFERER = r'^\s+"([^"]*)"'
@@ -44,7 +44,7 @@ def page_rank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 100, checkpoint_every: int = 5
 ) -> DataFrame:
     """``page, rank, in_links``: PageRank of every page of a weighted edge list, ranks summing to 1."""
-    ensure_checkpoint_dir(edges.sparkSession)
+    edges = materialize(edges)
     nodes = (
         edges.select(F.col("src").alias("page"))
         .union(edges.select(F.col("dst").alias("page")))

@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.session import materialize
+
 _LEVEL_KEYS = "__keys_at_level"
 
 
@@ -55,14 +57,21 @@ def rank_within(
     value: str,
     rank_col: str = "daily_rank",
     n: int | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``rank_col``: 1 + number of rows in the same ``group`` with a larger ``value``.
 
     With ``n`` the result keeps only rows whose rank is at most ``n`` (all ties
     at the cut kept; ``n <= 0`` keeps nothing).  ``group`` may be empty for a
     rank over the whole table.  ``value`` must not be null.
+
+    ``df`` is materialised once (see :func:`accesslens.session.materialize`)
+    because both the levels and the final join read it; pass
+    ``materialized=True`` when the caller already did so.
     """
     group = list(group)
+    if not materialized:
+        df = materialize(df)
     levels = _levels(df, group, value)
     if n is not None:
         if n <= 0:
@@ -99,6 +108,7 @@ def pair_long(long: DataFrame, left_key: str, right_key: str, block_rows: int =
     """
     on = ["day", "daily_rank"]
     is_left = F.col("__is_left")
+    long = materialize(long)
     sizes = (
         long.groupBy(*on)
         .agg(F.count_if(is_left).alias("__na"), F.count_if(~is_left).alias("__nb"))

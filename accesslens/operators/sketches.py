@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.session import materialize
+
 
 def approx_distinct_per_day(records: DataFrame, key: str, out: str, rsd: float = 0.01) -> DataFrame:
     """``day, <out>``: estimated number of distinct ``key`` values per day."""
@@ -88,8 +90,9 @@ def approx_heavy_hitters_per_day(
     k = int(math.ceil(1.0 / eps)) + 1
     schema = f"day string, {key} string, est long, is_total boolean"
     partial = records.select("day", key).mapInPandas(_summaries(k, key, max(spill_keys, k)), schema)
-    merged = partial.groupBy("day", key, "is_total").agg(F.sum("est").alias("est"))
-    totals = merged.where("is_total").select("day", F.col("est").alias("__n"))
+    # Summaries are small (k rows per day and task); keep them once for both uses.
+    merged = materialize(partial.groupBy("day", key, "is_total").agg(F.sum("est").alias("est")))
+    totals = merged.where(F.col("is_total")).select("day", F.col("est").alias("__n"))
     keys = merged.where(~F.col("is_total")).select("day", key, "est")
     return (
         keys.join(totals, on="day", how="inner")

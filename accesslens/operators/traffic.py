@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.grammar import day_string
 from accesslens.operators.ranking import rank_by_day, rank_within
+from accesslens.session import materialize
 
 
 def daily_request_totals(records: DataFrame) -> DataFrame:
@@ -112,9 +113,9 @@ def rank_changes_day_over_day(records_with_stamp: DataFrame, n: int = 10) -> Dat
     that day's URLs (null when it had no requests then); ``rank_change`` is
     ``prev_rank - daily_rank``, positive when the URL moved up.
     """
-    by_day = records_with_stamp.groupBy("epoch_day", "url").agg(F.count(F.lit(1)).alias("count"))
-    top = rank_within(by_day, ["epoch_day"], "count", "daily_rank", n)
-    full = rank_within(by_day, ["epoch_day"], "count", "prev_rank")
+    by_day = materialize(records_with_stamp.groupBy("epoch_day", "url").agg(F.count(F.lit(1)).alias("count")))
+    top = rank_within(by_day, ["epoch_day"], "count", "daily_rank", n, materialized=True)
+    full = rank_within(by_day, ["epoch_day"], "count", "prev_rank", materialized=True)
     shifted = full.select((F.col("epoch_day") + 1).alias("epoch_day"), "url", "prev_rank")
     joined = top.join(shifted, on=["epoch_day", "url"], how="left")
     return joined.select(

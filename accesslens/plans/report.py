@@ -55,6 +55,17 @@ def url_and_visitor_counts(records: DataFrame) -> DataFrame:
 
 def report_from_counts(counts: DataFrame, n: int = DEFAULT_TOP_N, block_rows: int = 2048) -> DataFrame:
     """The report from per-day URL and visitor counts (``day, is_url, item, count``)."""
+    paired = paired_from_counts(counts, n, block_rows)
+    return paired.orderBy("day", "daily_rank", F.col("url").asc_nulls_last(), F.col("visitor").asc_nulls_last())
+
+
+def paired_rankings(records: DataFrame, n: int | None = None, block_rows: int = 2048) -> DataFrame:
+    """URL and visitor rankings paired on (day, daily_rank), cut to rank <= n when given; unordered."""
+    return paired_from_counts(url_and_visitor_counts(records), n, block_rows)
+
+
+def paired_from_counts(counts: DataFrame, n: int | None = None, block_rows: int = 2048) -> DataFrame:
+    """Pair the URL and visitor rankings of ``day, is_url, item, count`` rows, unordered."""
     ranked = rank_within(counts, ["day", "is_url"], "count", "daily_rank", n)
     is_url = F.col("is_url")
     long = ranked.select(
@@ -66,5 +77,4 @@ def report_from_counts(counts: DataFrame, n: int = DEFAULT_TOP_N, block_rows: in
             "__right"
         ),
     )
-    paired = pair_long(long, "url", "visitor", block_rows)
-    return paired.orderBy("day", "daily_rank", F.col("url").asc_nulls_last(), F.col("visitor").asc_nulls_last())
+    return pair_long(long, "url", "visitor", block_rows)

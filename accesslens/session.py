@@ -46,3 +46,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and return a DataFrame reading it back.
+
+    Used where one intermediate result feeds two branches of a plan (for
+    example counts that are both summarised and joined back).  Spark would
+    otherwise compute the branch twice, parsing the raw lines twice.  The
+    checkpoint is reliable storage, so a lost executor does not force a
+    recomputation from the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread_small_input(df):
+    """Spread ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    Large inputs (many files or row groups) already have more partitions than
+    cores and pass through unchanged; a small table stored as one Parquet row
+    group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

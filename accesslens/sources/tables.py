@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.session import spread_small_input
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a tables folder."""
@@ -18,8 +20,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file_id, line_no, value``: every delivered line, repeats included."""
-    return read_table(spark, tables_dir, "access_lines").select("file_id", "line_no", "value")
+    """``file_id, line_no, value``: every delivered line, repeats included.
+
+    A table stored in fewer Parquet row groups than the session has cores is
+    spread over all cores, so parsing never runs in a single task.
+    """
+    lines = read_table(spark, tables_dir, "access_lines").select("file_id", "line_no", "value")
+    return spread_small_input(lines)
 
 
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:

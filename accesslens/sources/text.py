@@ -42,7 +42,7 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     """``value``: one row per line of the given files or folders, plain or gzip."""
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.option("lineSep", "\n").text(list(paths))
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths)).select("value")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
