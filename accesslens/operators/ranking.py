@@ -202,7 +202,8 @@ def top_n_sql(spark, view: str, key_a: str, key_b: str, n: int = 10) -> DataFram
 
     The view holds paired rankings (see :func:`join_rankings`).  Column and
     view names are passed through ``IDENTIFIER`` and ``n`` as a named
-    parameter, so unusual names need no quoting by the caller.
+    parameter.  Column names are quoted here, so names with spaces, dots or
+    back-quotes work; the view name is taken as written (it may be qualified).
     """
     _check_names(key_a, key_b)
     names = [key_a, f"{key_a}_count", key_b, f"{key_b}_count"]
@@ -211,6 +212,7 @@ def top_n_sql(spark, view: str, key_a: str, key_b: str, n: int = 10) -> DataFram
         "IDENTIFIER(:a) , IDENTIFIER(:ac), IDENTIFIER(:b), IDENTIFIER(:bc) "
         "FROM IDENTIFIER(:view) WHERE daily_rank <= :n ORDER BY day, daily_rank"
     )
-    args = {"a": key_a, "ac": names[1], "b": key_b, "bc": names[3], "view": view, "n": int(n)}
+    quoted = ["`" + name.replace("`", "``") + "`" for name in names]
+    args = {"a": quoted[0], "ac": quoted[1], "b": quoted[2], "bc": quoted[3], "view": view, "n": int(n)}
     return spark.sql(text, args=args)
 

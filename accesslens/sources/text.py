@@ -24,18 +24,21 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
-# CSV options that make a written table read back exactly: quotes doubled,
-# no whitespace trimmed, empty strings quoted and nulls left empty.
+# CSV options that make a written table read back exactly: quotes doubled and
+# no whitespace trimmed.  A null is written as an unquoted empty field and an
+# empty string as "".  On reading, the parser reports an unquoted empty field
+# as the null marker below (a lone NUL character) and a quoted one as "", so
+# only the former becomes null.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
+_CSV_WRITE = {**_CSV_OPTIONS, "nullValue": ""}
+_CSV_READ = {**_CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -53,7 +56,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.options(**_CSV_OPTIONS).csv(path)
+        writer.options(**_CSV_WRITE).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
@@ -63,5 +66,5 @@ def read_written_table(spark: SparkSession, path: str, schema: T.StructType, fmt
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true").csv(path)
+        return spark.read.schema(schema).options(**_CSV_READ).csv(path)
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
