@@ -14,7 +14,7 @@ _WS = r"[\t\n\x0B\f\r ]"
 _NWS = r"[^\t\n\x0B\f\r ]"
 _LINE = (
     rf"(?s)^({_NWS}+) ({_NWS}+) ({_NWS}+) \[([\w:/]+){_WS}([+\-][0-9]{{4}})\] "
-    rf'"(GET|HEAD|POST){_WS}(.+?){_WS}?(?:HTTP/[01|]\.[0-2])?" ([0-9]{{3}}) ({_NWS}+)'
+    rf'"(GET|HEAD|POST){_WS}(.+?){_WS}?(?:HTTP/[01|]\.[0-2])?" ([0-9]{{3}}) ({_NWS}+)(.*)'
 )
 _STAMP = r"^([0-9]+)/([A-Za-z]+)/([0-9]+):([0-9]+):([0-9]+):([0-9]+)"
 _MONTHS = (
@@ -28,7 +28,7 @@ WITH m AS (
   SELECT file_id, line_no, value,
          regexp_matches(value, '{_LINE}') AS ok,
          regexp_extract(value, '{_LINE}',
-           ['visitor','ident','usr','stamp','off','method','url','status','bytes']) AS g
+           ['visitor','ident','usr','stamp','off','method','url','status','bytes','tail']) AS g
   FROM access_lines
 ), s AS (
   SELECT *, regexp_extract(g.stamp, '{_STAMP}', ['dd','mon','yy','hh','mi','ss']) AS t FROM m
@@ -81,7 +81,8 @@ SELECT file_id, line_no,
       + (((secs % 86400) + 86400) % 86400) * 1000000
       - (CASE WHEN substr(g.off, 1, 1) = '-' THEN -1 ELSE 1 END)
         * (TRY_CAST(substr(g.off, 2, 2) AS BIGINT) * 3600 + TRY_CAST(substr(g.off, 4, 2) AS BIGINT) * 60) * 1000000)
-  END AS instant_utc
+  END AS instant_utc,
+  CASE WHEN valid THEN g.tail END AS tail
 FROM f
 """
 
@@ -343,3 +344,16 @@ STREAMING_REJECT_MONITOR_SQL = _with_parsed(
     "count(reject_reason) / count(*) AS reject_share FROM parsed GROUP BY file_id "
     "HAVING count(reject_reason) / count(*) >= 0.05"
 )
+
+TOP_REFERRER_SITES_PER_DAY_SQL = _top(
+    "SELECT day, site, count(*) AS requests FROM (SELECT day, lower(regexp_extract(regexp_extract(tail, "
+    "'^[\\t\\n\\x0B\\f\\r ]+\"([^\"]*)\"', 1), '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#:]*)', 1)) AS site "
+    "FROM valid) WHERE site <> '' GROUP BY day, site",
+    "day", "requests", "daily_rank", "day, site, requests, daily_rank",
+)
+ERROR_RATE_BY_SERVER_HOUR_SQL = _with_parsed(
+    "SELECT f.server_id, v.day, v.hour, count(*) AS requests, "
+    "count(*) FILTER (WHERE v.status_code BETWEEN 500 AND 599) AS errors, "
+    "(count(*) FILTER (WHERE v.status_code BETWEEN 500 AND 599)) / count(*) AS error_share "
+    "FROM valid v JOIN log_files f ON v.file_id = f.file_id GROUP BY f.server_id, v.day, v.hour"
+)

@@ -168,6 +168,16 @@ def rank_changes_day_over_day(spark: SparkSession, tables_dir: str, n: int = 10)
     return traffic.rank_changes_day_over_day(_stamped(spark, tables_dir), n)
 
 
+def top_referrer_sites_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Each day's top n referring sites of combined-format lines."""
+    return traffic.top_referrer_sites_per_day(_stamped(spark, tables_dir), n)
+
+
+def error_rate_by_server_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of 5xx responses per server, day and hour."""
+    return traffic.error_rate_by_server_hour(_stamped(spark, tables_dir), tables.log_files(spark, tables_dir))
+
+
 def not_found_spikes(spark: SparkSession, tables_dir: str, min_count: int = 20, factor: float = 3.0) -> DataFrame:
     """URLs whose 404s jump against their previous week."""
     return traffic.not_found_spikes(_stamped(spark, tables_dir), min_count, factor)

@@ -147,3 +147,39 @@ def not_found_spikes(records_with_stamp: DataFrame, min_count: int = 20, factor:
     return with_base.where(
         (F.col("not_found_count") >= min_count) & (F.col("not_found_count") >= F.col("baseline") * factor)
     ).select(day_string(F.col("epoch_day")).alias("day"), "url", "not_found_count", "baseline")
+
+
+# The quoted referer right after the bytes token of a combined-format line.
+REFERER_PATTERN = r'^\s+"([^"]*)"'
+# Host of an absolute URL: after the scheme, up to a slash, query, fragment or port.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#:]*)"
+
+
+def top_referrer_sites_per_day(records_with_stamp: DataFrame, n: int = 10) -> DataFrame:
+    """``day, site, requests, daily_rank``: the hosts whose pages refer the most requests each day.
+
+    Only combined-format lines carry a referer; ``-``, empty and relative
+    referers are left out.  Hosts are compared in lower case.
+    """
+    referer = F.regexp_extract("tail", REFERER_PATTERN, 1)
+    site = F.lower(F.regexp_extract(referer, URL_HOST_PATTERN, 1))
+    sites = records_with_stamp.select("day", site.alias("site")).where(F.col("site") != "")
+    counts = sites.groupBy("day", "site").agg(F.count(F.lit(1)).alias("requests"))
+    return rank_within(counts, ["day"], "requests", "daily_rank", n).select("day", "site", "requests", "daily_rank")
+
+
+def error_rate_by_server_hour(records_with_stamp: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``server_id, day, hour, requests, errors, error_share``: 5xx responses per server and written hour.
+
+    Records of files missing from the manifest are left out.  Counting happens
+    per file first, so the manifest join sees one row per file, day and hour.
+    """
+    per_file = records_with_stamp.groupBy("file_id", "day", "hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status_code").between(500, 599)).alias("errors"),
+    )
+    joined = per_file.join(manifest.select("file_id", "server_id"), on="file_id", how="inner")
+    agg = joined.groupBy("server_id", "day", "hour").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors")
+    )
+    return agg.withColumn("error_share", F.col("errors").cast("double") / F.col("requests"))
