@@ -43,44 +43,52 @@ def referer_edges(records_with_stamp: DataFrame, servers: DataFrame) -> DataFram
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 100, checkpoint_every: int = 5
 ) -> DataFrame:
-    """``page, rank, in_links``: PageRank of every page of a weighted edge list, ranks summing to 1."""
+    """``page, rank, in_links``: PageRank of every page of a weighted edge list, ranks summing to 1.
+
+    Each iteration is one distributed job: contributions flow along the edges
+    (a join on the source page and a sum per target page), and a single
+    aggregate returns both the change since the last iteration and the rank
+    held by pages without out-links, which is spread evenly next time.
+    """
     edges = materialize(edges)
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     nodes = (
         edges.select(F.col("src").alias("page"))
         .union(edges.select(F.col("dst").alias("page")))
         .distinct()
+        .join(out_weight.select(F.col("src").alias("page"), F.lit(True).alias("has_out")), on="page", how="left")
+        .select("page", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     )
+    nodes = materialize(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("in_links"))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    links = edges.join(out_weight, on="src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-    links = links.checkpoint()
-    ranks = nodes.select("page", F.lit(1.0 / n).alias("rank")).checkpoint()
-    has_out = out_weight.select(F.col("src").alias("page"), F.lit(True).alias("has_out"))
+    links = materialize(
+        edges.join(out_weight, on="src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
+    )
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
         contrib = (
-            links.join(ranks.withColumnRenamed("page", "src"), on="src")
-            .groupBy("dst")
+            links.join(ranks.select(F.col("page").alias("src"), "rank"), on="src")
+            .groupBy(F.col("dst").alias("page"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
         )
-        dangling = ranks.join(has_out, on="page", how="left_anti").agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.select("page").join(contrib.withColumnRenamed("dst", "page"), on="page", how="left").select(
-            "page", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
-        )
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        delta = (
-            new.join(ranks.withColumnRenamed("rank", "old"), on="page")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
-            .first()[0]
+        new = ranks.select("page", "has_out", F.col("rank").alias("old")).join(contrib, on="page", how="left").select(
+            "page", "has_out", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
+        new = materialize(new) if i % checkpoint_every == 0 else new.cache()
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
+        ).first()
         ranks.unpersist()
-        ranks = new
-        if delta is not None and delta < tol:
+        ranks = new.drop("old")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     in_links = edges.groupBy(F.col("dst").alias("page")).agg(F.sum("weight").alias("in_links"))
-    result = ranks.join(in_links, on="page", how="left").select(
+    return ranks.join(in_links, on="page", how="left").select(
         "page", "rank", F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links")
     )
-    return result

@@ -61,14 +61,22 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def spread_small_input(df):
-    """Spread ``df`` over all cores when its scan yields fewer partitions than cores.
+SPREAD_LIMIT_BYTES = 1 << 30
 
-    Large inputs (many files or row groups) already have more partitions than
-    cores and pass through unchanged; a small table stored as one Parquet row
-    group would otherwise be parsed by a single task.
+
+def spread_small_input(df, limit_bytes: int = SPREAD_LIMIT_BYTES):
+    """Spread a small input over all cores when its scan yields fewer partitions than cores.
+
+    A small table stored as one Parquet row group would otherwise be parsed by
+    a single task.  Only inputs whose planned size is below ``limit_bytes``
+    (1 GiB) are redistributed, so the extra shuffle is always cheap; larger
+    inputs keep their scan partitioning, which already gives every task a
+    full split of work.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < limit_bytes:
         return df.repartition(cores)
     return df
