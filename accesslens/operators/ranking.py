@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from accesslens.session import materialize
 
-_LEVEL_KEYS = "__keys_at_level"
+LEVEL_KEYS = "__keys_at_level"
 
 
 def count_by_day(records: DataFrame, key: str = "url", day: str = "day") -> DataFrame:
@@ -40,17 +40,40 @@ def count_by_day(records: DataFrame, key: str = "url", day: str = "day") -> Data
 
 
 def _levels(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    return df.groupBy(*group, value).agg(F.count(F.lit(1)).alias(_LEVEL_KEYS))
+    return df.groupBy(*group, value).agg(F.count(F.lit(1)).alias(LEVEL_KEYS))
 
 
 def _ranked_levels(levels: DataFrame, group: Sequence[str], value: str, rank_col: str) -> DataFrame:
     w = Window.partitionBy(*group).orderBy(F.col(value).desc()) if group else Window.orderBy(
         F.col(value).desc()
     )
-    above = F.sum(_LEVEL_KEYS).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    above = F.sum(LEVEL_KEYS).over(w.rowsBetween(Window.unboundedPreceding, -1))
     return levels.withColumn(rank_col, (F.coalesce(above, F.lit(0)) + 1).cast("int"))
 
 
+def rank_levels(
+    df: DataFrame, group: Sequence[str], value: str, rank_col: str = "daily_rank", n: int | None = None
+) -> DataFrame:
+    """Ranked levels of ``df``: ``*group, value, rank_col, __keys_at_level``, materialised.
+
+    One row per distinct (group, value): its rank and how many rows share it.
+    With ``n`` only levels ranked at most ``n`` are kept (``n <= 0`` keeps none).
+    The result is small (see the module notes) and is written once, so the
+    join back to the keys and any use of the tie-group sizes read it cheaply.
+    """
+    group = list(group)
+    levels = _levels(df, group, value)
+    if n is not None:
+        # Ranks are at least dense ranks, so levels ranked <= n lie within the top-n values.
+        wd = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(F.col(value).desc())
+        levels = levels.withColumn("__dense", F.dense_rank().over(wd)).where(F.col("__dense") <= max(int(n), 0))
+        levels = levels.drop("__dense")
+    ranked = _ranked_levels(levels, group, value, rank_col)
+    if n is not None:
+        ranked = ranked.where(F.col(rank_col) <= int(n))
+    return materialize(ranked)
+
+
 def rank_within(
     df: DataFrame,
     group: Sequence[str],
@@ -69,21 +92,9 @@ def rank_within(
     because both the levels and the final join read it; pass
     ``materialized=True`` when the caller already did so.
     """
-    group = list(group)
     if not materialized:
         df = materialize(df)
-    levels = _levels(df, group, value)
-    if n is not None:
-        if n <= 0:
-            return df.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
-        # Ranks are at least dense ranks, so levels ranked <= n lie within the top-n values.
-        wd = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(F.col(value).desc())
-        levels = levels.withColumn("__dense", F.dense_rank().over(wd)).where(F.col("__dense") <= n)
-        levels = levels.drop("__dense")
-    ranked = _ranked_levels(levels, group, value, rank_col)
-    if n is not None:
-        ranked = ranked.where(F.col(rank_col) <= n)
-    ranked = ranked.drop(_LEVEL_KEYS)
+    ranked = rank_levels(df, group, value, rank_col, n).drop(LEVEL_KEYS)
     return df.join(ranked, on=[*group, value], how="inner")
 
 
@@ -96,7 +107,9 @@ def rank_by_day(
     return ranked.select(day, key, "count", "daily_rank")
 
 
-def pair_long(long: DataFrame, left_key: str, right_key: str, block_rows: int = 2048) -> DataFrame:
+def pair_long(
+    long: DataFrame, left_key: str, right_key: str, block_rows: int = 2048, sizes: DataFrame | None = None
+) -> DataFrame:
     """Pair the two sides of a long table on (day, daily_rank).
 
     ``long`` has ``day, daily_rank, __is_left`` and two struct columns: ``__left``
@@ -105,13 +118,18 @@ def pair_long(long: DataFrame, left_key: str, right_key: str, block_rows: int =
     keys per side; a left row is sent to every right block and the reverse, so
     each pair meets in exactly one (block, block) group.  Every group holds a
     bounded number of rows, and its pairs are produced by two ``explode`` calls.
+
+    ``sizes`` (``day, daily_rank, __na, __nb``: left and right rows per rank)
+    may be given when the caller already knows them; otherwise ``long`` is
+    materialised and counted.
     """
     on = ["day", "daily_rank"]
     is_left = F.col("__is_left")
-    long = materialize(long)
+    if sizes is None:
+        long = materialize(long)
+        sizes = long.groupBy(*on).agg(F.count_if(is_left).alias("__na"), F.count_if(~is_left).alias("__nb"))
     sizes = (
-        long.groupBy(*on)
-        .agg(F.count_if(is_left).alias("__na"), F.count_if(~is_left).alias("__nb"))
+        sizes.select(*on, "__na", "__nb")
         .withColumn("__sa", F.greatest(F.lit(1), F.ceil(F.col("__na") / block_rows)).cast("int"))
         .withColumn("__sb", F.greatest(F.lit(1), F.ceil(F.col("__nb") / block_rows)).cast("int"))
     )

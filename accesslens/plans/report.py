@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.operators.ranking import pair_long, rank_within
+from accesslens.operators.ranking import LEVEL_KEYS, pair_long, rank_levels
+from accesslens.session import materialize
 
 # Spark configuration key holding the report's N when the caller gives none.
 TOP_N_CONF = "spark.accesslens.topN"
@@ -65,8 +66,19 @@ def paired_rankings(records: DataFrame, n: int | None = None, block_rows: int =
 
 
 def paired_from_counts(counts: DataFrame, n: int | None = None, block_rows: int = 2048) -> DataFrame:
-    """Pair the URL and visitor rankings of ``day, is_url, item, count`` rows, unordered."""
-    ranked = rank_within(counts, ["day", "is_url"], "count", "daily_rank", n)
+    """Pair the URL and visitor rankings of ``day, is_url, item, count`` rows, unordered.
+
+    The ranked levels give each (day, rank)'s number of URLs and visitors, so
+    the pairing needs no second pass over the ranked keys.
+    """
+    counts = materialize(counts)
+    levels = rank_levels(counts, ["day", "is_url"], "count", "daily_rank", n)
+    ranked = counts.join(levels.drop(LEVEL_KEYS), on=["day", "is_url", "count"], how="inner")
+    keys = F.col(LEVEL_KEYS)
+    sizes = levels.groupBy("day", "daily_rank").agg(
+        F.sum(F.when(F.col("is_url"), keys).otherwise(0)).alias("__na"),
+        F.sum(F.when(~F.col("is_url"), keys).otherwise(0)).alias("__nb"),
+    )
     is_url = F.col("is_url")
     long = ranked.select(
         "day",
@@ -77,4 +89,4 @@ def paired_from_counts(counts: DataFrame, n: int | None = None, block_rows: int
             "__right"
         ),
     )
-    return pair_long(long, "url", "visitor", block_rows)
+    return pair_long(long, "url", "visitor", block_rows, sizes=sizes)
