@@ -304,22 +304,42 @@ def ingest_access_log(spark: SparkSession, tables_dir: str, path: str | None = N
     return records
 
 
+def _run_size(manifest: DataFrame, runs: int, files_per_run: int | None) -> int:
+    if files_per_run:
+        return int(files_per_run)
+    return max(1, -(-manifest.count() // max(int(runs), 1)))
+
+
 def incremental_ingest(
-    spark: SparkSession, tables_dir: str, state: str | None = None, files_per_run: int = 25
+    spark: SparkSession, tables_dir: str, state: str | None = None, files_per_run: int | None = None, runs: int = 4
 ) -> DataFrame:
-    """Ingest listed files run after run until all are in; returns the committed records."""
+    """Ingest listed files run after run until all are in; returns the committed records.
+
+    Each run takes ``files_per_run`` files, by default a quarter of the manifest.
+    """
     state = _folder(spark, state, "incremental")
-    ingest.incremental_ingest(spark, _lines(spark, tables_dir), tables.log_files(spark, tables_dir), state, files_per_run)
+    manifest = tables.log_files(spark, tables_dir)
+    size = _run_size(manifest, runs, files_per_run)
+    ingest.incremental_ingest(spark, _lines(spark, tables_dir), manifest, state, size)
     return ingest.incremental_records(spark, state).select(*ingest.RECORD_COLUMNS)
 
 
 def daily_report_upsert(
-    spark: SparkSession, tables_dir: str, n: int = 10, state: str | None = None, files_per_run: int = 25
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 10,
+    state: str | None = None,
+    files_per_run: int | None = None,
+    runs: int = 4,
 ) -> DataFrame:
-    """Keep the daily report current as files arrive, replacing only touched days; returns the final report."""
+    """Keep the daily report current as files arrive, replacing only touched days; returns the final report.
+
+    Each run takes ``files_per_run`` files, by default a quarter of the manifest.
+    """
+    manifest = tables.log_files(spark, tables_dir)
     return ingest.daily_report_upsert(
-        spark, _lines(spark, tables_dir), tables.log_files(spark, tables_dir),
-        _folder(spark, state, "report-upsert"), n, files_per_run,
+        spark, _lines(spark, tables_dir), manifest,
+        _folder(spark, state, "report-upsert"), n, _run_size(manifest, runs, files_per_run),
     )
 
 
