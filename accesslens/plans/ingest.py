@@ -12,12 +12,15 @@ parsed rows carry an ``outcome`` partition column, so records land under
 ``outcome=record`` (partitioned by day) and rejects under
 ``outcome=rejected``.
 
-Incremental ingest handles files in ``received_at`` order (ties by
-``file_id``).  Run ``r`` writes its output under ``run_id=r`` with overwrite,
-then appends its file ids to a progress table; writing progress is the commit.
-Readers only see committed runs, and a run stopped before its commit is
-simply redone with the same files and the same run number, replacing its
-partial output.  No file is ingested twice or skipped.
+Every folder written here is append-only (see
+:mod:`accesslens.sources.versioned`): a write adds a committed version and
+nothing is deleted.  Incremental ingest handles files in ``received_at``
+order (ties by ``file_id``).  Run ``r`` writes its output as a new version of
+``runs/run_id=r``, then records the run's file ids and that version's name in
+the progress log; recording progress is the commit.  Readers only see
+committed versions, so a run stopped before its commit is simply done again
+with the same files and the same run number, and its unfinished output is
+ignored.  No file is ingested twice or skipped.
 """
 
 from __future__ import annotations
@@ -30,8 +33,14 @@ from pyspark.sql import types as T
 
 from accesslens.operators.parse import RECORD_FIELDS, parse_access_log
 from accesslens.plans.report import daily_top_n_report
-from accesslens.session import ensure_checkpoint_dir, path_exists
+from accesslens.session import ensure_checkpoint_dir
 from accesslens.sources.text import REPORT_SCHEMA
+from accesslens.sources.versioned import (
+    latest_version,
+    read_all_versions,
+    read_latest_partitions,
+    write_version,
+)
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -74,22 +83,40 @@ def _parsed_with_server(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _write_parsed(parsed: DataFrame, path: str) -> None:
+def _write_parsed(parsed: DataFrame, path: str, order: int | None = None) -> str:
     # Records keep their day partition; rejected rows have a null day and share one folder.
-    parsed.write.mode("overwrite").partitionBy("outcome", "day").parquet(path)
+    return write_version(parsed, path, partition_by=("outcome", "day"), order=order)
+
+
+_RECORD_READ = T.StructType([*RECORD_SCHEMA.fields, T.StructField("outcome", T.StringType())])
+_QUARANTINE_READ = T.StructType(
+    [*QUARANTINE_SCHEMA.fields, T.StructField("outcome", T.StringType()), T.StructField("day", T.StringType())]
+)
+
+
+def _read_outcome(spark: SparkSession, versions: list[str], base: str, schema: T.StructType, outcome: str) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return (
+        spark.read.schema(schema)
+        .option("basePath", base)
+        .parquet(*versions)
+        .where(F.col("outcome") == outcome)
+    )
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records table of an ingest folder, columns in the documented order."""
-    df = spark.read.schema(RECORD_SCHEMA).option("basePath", path).parquet(os.path.join(path, "outcome=record"))
+    """The records table of an ingest folder (its newest version), columns in documented order."""
+    version = latest_version(spark, path)
+    df = _read_outcome(spark, [version] if version else [], version or path, _RECORD_READ, "record")
     return df.select(*RECORD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine table of an ingest folder."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(os.path.join(path, "outcome=rejected")).select(
-        *QUARANTINE_SCHEMA.fieldNames()
-    )
+    """The quarantine table of an ingest folder (its newest version)."""
+    version = latest_version(spark, path)
+    df = _read_outcome(spark, [version] if version else [], version or path, _QUARANTINE_READ, "rejected")
+    return df.select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def ingest_access_log(spark: SparkSession, lines: DataFrame, manifest: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -104,17 +131,17 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, manifest: DataFrame
 
 # Incremental ingest --------------------------------------------------------------
 
-
-def _progress_path(state: str) -> str:
-    return os.path.join(state, "progress")
+_PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("run_id", T.IntegerType()),
+        T.StructField("output", T.StringType()),
+    ]
+)
 
 
 def _committed(spark: SparkSession, state: str) -> DataFrame:
-    path = _progress_path(state)
-    schema = "file_id long, run_id int"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_all_versions(spark, os.path.join(state, "progress"), _PROGRESS_SCHEMA)
 
 
 def _next_run(committed: DataFrame) -> int:
@@ -133,9 +160,9 @@ def ingest_run(
 ) -> int | None:
     """Ingest the next files as one run; return its run number, or None when nothing is left.
 
-    Output goes to ``<state>/runs/run_id=<r>`` (overwritten, so a retried run
-    leaves no partial rows), then the run's file ids are appended to
-    ``<state>/progress/run_id=<r>``: the commit.
+    Output goes to a new version of ``<state>/runs/run_id=<r>``; then the
+    run's file ids and that version's name are added to ``<state>/progress``:
+    the commit.
     """
     ensure_checkpoint_dir(spark)
     committed = _committed(spark, state)
@@ -143,39 +170,34 @@ def ingest_run(
     batch = next_files(manifest, committed, files_per_run).checkpoint()
     if batch.isEmpty():
         return None
-    _write_parsed(_parsed_with_server(lines, batch), os.path.join(state, "runs", f"run_id={run}"))
-    batch.select("file_id", F.lit(run).alias("run_id")).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(_progress_path(state), f"run_id={run}")
-    )
+    output = _write_parsed(_parsed_with_server(lines, batch), os.path.join(state, "runs", f"run_id={run}"))
+    progress = batch.select("file_id", F.lit(run).alias("run_id"), F.lit(os.path.basename(output)).alias("output"))
+    write_version(progress.coalesce(1), os.path.join(state, "progress"), order=run)
     return run
 
 
 def committed_runs(spark: SparkSession, state: str) -> DataFrame:
-    """``run_id`` of every committed run."""
-    return _committed(spark, state).select("run_id").distinct()
+    """``run_id`` and ``v`` (output version) of every committed run."""
+    return _committed(spark, state).select("run_id", F.col("output").alias("v")).distinct()
+
+
+def _committed_outputs(spark: SparkSession, state: str) -> list[str]:
+    rows = committed_runs(spark, state).collect()
+    return [os.path.join(state, "runs", f"run_id={r.run_id}", r.v) for r in rows]
 
 
 def incremental_records(spark: SparkSession, state: str) -> DataFrame:
     """Records of all committed runs, with their ``run_id``."""
-    runs = os.path.join(state, "runs")
-    schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("run_id", T.IntegerType())])
-    df = (
-        spark.read.schema(T.StructType([*schema.fields, T.StructField("outcome", T.StringType())]))
-        .option("basePath", runs)
-        .parquet(runs)
-        .where(F.col("outcome") == "record")
-    )
-    return df.join(committed_runs(spark, state), on="run_id", how="left_semi")
+    schema = T.StructType([*_RECORD_READ.fields, T.StructField("run_id", T.IntegerType())])
+    df = _read_outcome(spark, _committed_outputs(spark, state), os.path.join(state, "runs"), schema, "record")
+    return df.select(*RECORD_COLUMNS, "run_id")
 
 
 def incremental_quarantine(spark: SparkSession, state: str) -> DataFrame:
     """Rejected lines of all committed runs."""
-    runs = os.path.join(state, "runs")
-    schema = T.StructType(
-        [*QUARANTINE_SCHEMA.fields, T.StructField("run_id", T.IntegerType()), T.StructField("outcome", T.StringType())]
-    )
-    df = spark.read.schema(schema).option("basePath", runs).parquet(runs).where(F.col("outcome") == "rejected")
-    return df.join(committed_runs(spark, state), on="run_id", how="left_semi").select(*QUARANTINE_SCHEMA.fieldNames())
+    schema = T.StructType([*_QUARANTINE_READ.fields, T.StructField("run_id", T.IntegerType())])
+    df = _read_outcome(spark, _committed_outputs(spark, state), os.path.join(state, "runs"), schema, "rejected")
+    return df.select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def incremental_ingest(
@@ -195,22 +217,20 @@ def incremental_ingest(
 
 
 def _report_done(spark: SparkSession, state: str) -> DataFrame:
-    path = os.path.join(state, "report_progress")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "run_id int")
-    return spark.read.schema("run_id int").parquet(path)
+    return read_all_versions(spark, os.path.join(state, "report_progress"), T.StructType([T.StructField("run_id", T.IntegerType())]))
 
 
 def refresh_report(spark: SparkSession, state: str, n: int = 10) -> list[str]:
     """Recompute the report days touched by committed runs not yet reflected in the report.
 
     Touched days are recomputed from all committed records of those days and
-    replace their rows in ``<state>/report`` (a dynamic overwrite of the day
-    partitions); other days are untouched.  Returns the refreshed days.
+    written as a new version of ``<state>/report`` holding just those days;
+    readers take each day from its newest version, so other days stay as they
+    were.  Returns the refreshed days.
     """
     ensure_checkpoint_dir(spark)
-    pending = committed_runs(spark, state).join(_report_done(spark, state), on="run_id", how="left_anti")
-    pending_runs = [r[0] for r in pending.collect()]
+    pending = committed_runs(spark, state).select("run_id").join(_report_done(spark, state), on="run_id", how="left_anti")
+    pending_runs = sorted(r[0] for r in pending.collect())
     if not pending_runs:
         return []
     records = incremental_records(spark, state)
@@ -218,21 +238,16 @@ def refresh_report(spark: SparkSession, state: str, n: int = 10) -> list[str]:
     days = sorted(r[0] for r in touched.collect())
     if days:
         day_records = records.where(F.col("day").isin(days))
-        report = daily_top_n_report(day_records, n).checkpoint()
-        (
-            report.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(os.path.join(state, "report"))
-        )
+        write_version(daily_top_n_report(day_records, n), os.path.join(state, "report"), partition_by=("day",),
+                      order=pending_runs[-1])
     done = spark.createDataFrame([(r,) for r in pending_runs], "run_id int")
-    done.coalesce(1).write.mode("append").parquet(os.path.join(state, "report_progress"))
+    write_version(done.coalesce(1), os.path.join(state, "report_progress"), order=pending_runs[-1])
     return days
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A report table written partitioned by day, columns in report order."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_SCHEMA.fieldNames())
+    """A report table kept by day partitions: each day from its newest version, in report column order."""
+    return read_latest_partitions(spark, path, REPORT_SCHEMA, "day").select(*REPORT_SCHEMA.fieldNames())
 
 
 def daily_report_upsert(
@@ -289,38 +304,32 @@ def merge_into_table(
     The table is keyed by (path, line_no) and partitioned by a hash bucket of
     the path.  For every path in the batch, the newer of the stored delivery
     and the batch's latest delivery wins and all rows of the other are
-    dropped; only the buckets holding batch paths are rewritten.
+    dropped.  Only the buckets holding batch paths are written, as a new
+    version; readers take every bucket from its newest version.
     """
-    ensure_checkpoint_dir(spark)
     latest = latest_deliveries(deliveries)
     incoming = (
         merge_redelivered_files(lines, deliveries)
         .join(latest.select("path", "received_at"), on="path", how="inner")
         .withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int"))
+        .select(*MERGED_SCHEMA.fieldNames())
     )
-    if not path_exists(spark, table):
-        incoming.select(*MERGED_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("bucket").parquet(table)
-        return
-    stored = spark.read.schema(MERGED_SCHEMA).parquet(table)
+    stored = read_latest_partitions(spark, table, MERGED_SCHEMA, "bucket")
     touched = incoming.select("bucket").distinct()
-    old = stored.join(touched, on="bucket", how="left_semi")
-    both = old.select(*MERGED_SCHEMA.fieldNames()).unionByName(incoming.select(*MERGED_SCHEMA.fieldNames()))
+    old = stored.join(touched, on="bucket", how="left_semi").select(*MERGED_SCHEMA.fieldNames())
+    both = old.unionByName(incoming)
     winner = both.groupBy("path").agg(F.max(F.struct("received_at", "file_id")).alias("w")).select(
         "path", F.col("w.file_id").alias("file_id")
     )
     merged = both.join(winner, on=["path", "file_id"], how="left_semi").dropDuplicates(["path", "line_no"])
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+    write_version(merged, table, partition_by=("bucket",))
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The merged records table in its documented column order."""
-    return spark.read.schema(MERGED_SCHEMA).parquet(table).select("path", "line_no", "file_id", "value", "reject_reason")
+    return read_latest_partitions(spark, table, MERGED_SCHEMA, "bucket").select(
+        "path", "line_no", "file_id", "value", "reject_reason"
+    )
 
 
 def merged_valid_records(spark: SparkSession, table: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from accesslens.operators.parse import RECORD_FIELDS, parse_access_log
 from accesslens.plans.report import configured_top_n, daily_top_n_report
 from accesslens.sources.text import REPORT_SCHEMA, read_log_lines, read_written_table, write_table
+from accesslens.sources.versioned import write_version
 
 
 def run_daily_top_n_job(
@@ -32,8 +33,9 @@ def run_daily_top_n_job(
 ) -> DataFrame:
     """Run the job; returns the written report as read back.
 
-    ``output`` receives ``records/`` and ``quarantine/`` (both under
-    ``parsed/``, split by an ``outcome`` partition) and ``report/``.
+    ``output`` receives ``parsed/`` (records and quarantine, split by an
+    ``outcome`` partition) and ``report/``, each as a new version of an
+    append-only folder (see :mod:`accesslens.sources.versioned`).
     """
     top = configured_top_n(spark, n)
     lines = read_log_lines(spark, inputs).withColumn("source_file", F.input_file_name())
@@ -47,8 +49,7 @@ def run_daily_top_n_job(
         F.when(valid, F.lit("record")).otherwise(F.lit("rejected")).alias("outcome"),
         "day",
     )
-    parsed_path = os.path.join(output, "parsed")
-    staged.write.mode("overwrite").partitionBy("outcome", "day").parquet(parsed_path)
+    parsed_path = write_version(staged, os.path.join(output, "parsed"), partition_by=("outcome", "day"))
     records = (
         spark.read.schema("url string, visitor string, outcome string, day string")
         .parquet(parsed_path)

@@ -40,14 +40,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "accesslens", f"{name}-{uuid.uuid4().hex}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system Hadoop resolves it to."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def materialize(df):
     """Compute ``df`` once into the checkpoint folder and return a DataFrame reading it back.
 

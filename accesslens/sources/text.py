@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from accesslens.sources.versioned import read_latest, write_version
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("day", T.StringType()),
@@ -48,23 +50,24 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths)).select("value")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as a table folder, replacing whatever the folder held."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` to the table folder ``path`` as its new current version.
+
+    Earlier versions stay on disk untouched; readers of the folder
+    (:func:`read_written_table`) see only the newest committed one, so
+    writing again replaces the table for every reader.  Returns the version path.
+    """
     if fmt == "parquet":
-        writer.parquet(path)
-    elif fmt == "csv":
-        writer.options(**_CSV_WRITE).csv(path)
-    else:
-        raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+        return write_version(df, path, "parquet", partition_by)
+    if fmt == "csv":
+        return write_version(df, path, "csv", partition_by, _CSV_WRITE)
+    raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
 
 def read_written_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_table` with its fixed schema."""
+    """Read the current version of a table written by :func:`write_table`, with its fixed schema."""
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return read_latest(spark, path, schema, "parquet")
     if fmt == "csv":
-        return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+        return read_latest(spark, path, schema, "csv", _CSV_READ)
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")

@@ -1,0 +1,127 @@
+"""Append-only table folders: every write adds a version, readers take the latest.
+
+A table folder holds one sub-folder per write, named ``v=<order>-<id>`` where
+``<order>`` sorts in write order (a millisecond time stamp or a caller's
+sequence number) and ``<id>`` makes the name unique.  A version counts once
+Spark has committed it (its ``_SUCCESS`` marker exists), so a reader never sees
+a half-written version, and nothing is ever deleted: replacing a report or a
+day's rows means writing a newer version.
+
+Two ways to read:
+
+* :func:`read_latest` returns the newest complete version (a whole-table replace);
+* :func:`read_latest_partitions` returns, for every partition value, that
+  partition from the newest complete version holding it (replacing only the
+  partitions a write touched).
+
+The choice of files is made from the folder listing, so superseded data is
+never scanned.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, os.path.join(path, "_SUCCESS"))
+    return bool(fs.exists(hpath))
+
+
+def new_version_name(order: int | None = None) -> str:
+    """A version folder name that sorts after earlier ones (by ``order`` or the clock)."""
+    key = int(time.time() * 1000) if order is None else int(order)
+    return f"{_PREFIX}{key:015d}-{uuid.uuid4().hex[:12]}"
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[str]:
+    """Names of the committed versions of ``table``, oldest first."""
+    names = sorted(n for n in _children(spark, table) if n.startswith(_PREFIX))
+    return [n for n in names if _committed(spark, os.path.join(table, n))]
+
+
+def write_version(
+    df: DataFrame,
+    table: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    options: dict[str, str] | None = None,
+    order: int | None = None,
+) -> str:
+    """Write ``df`` as a new version of ``table``; returns the version's path."""
+    target = os.path.join(table, new_version_name(order))
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(target)
+    return target
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest committed version, or None."""
+    versions = complete_versions(spark, table)
+    return os.path.join(table, versions[-1]) if versions else None
+
+
+def read_latest(
+    spark: SparkSession, table: str, schema: T.StructType, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """The newest committed version of ``table`` (empty with ``schema`` if there is none)."""
+    path = latest_version(spark, table)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).options(**(options or {})).load(path).select(*schema.fieldNames())
+
+
+def latest_partition_paths(spark: SparkSession, table: str, column: str) -> dict[str, str]:
+    """For every value of partition ``column``: the folder of the newest version holding it."""
+    chosen: dict[str, str] = {}
+    for version in complete_versions(spark, table):
+        base = os.path.join(table, version)
+        for child in _children(spark, base):
+            if child.startswith(f"{column}="):
+                chosen[child[len(column) + 1 :]] = os.path.join(base, child)
+    return chosen
+
+
+def read_latest_partitions(spark: SparkSession, table: str, schema: T.StructType, column: str) -> DataFrame:
+    """Every partition of ``table`` as of its newest version; ``schema`` includes ``column``.
+
+    Partition values take their type from ``schema``, never from inference.
+    """
+    paths = latest_partition_paths(spark, table, column)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    full = T.StructType([*schema.fields, T.StructField("v", T.StringType())])
+    df = spark.read.schema(full).option("basePath", table).parquet(*sorted(paths.values()))
+    return df.select(*schema.fieldNames())
+
+
+def read_all_versions(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The union of every committed version of ``table`` (for append-only logs)."""
+    versions = complete_versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(*[os.path.join(table, v) for v in versions])
+    return df.select(*schema.fieldNames())

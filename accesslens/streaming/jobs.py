@@ -9,11 +9,12 @@ where it left off without losing or double-counting lines:
   split by an ``outcome`` partition column, records further by ``day``.
 * **counting jobs** keep their counts in Spark's state store (no watermark:
   a line is counted in its own day and hour however late it comes) and emit
-  changed counts in ``update`` mode.  ``foreachBatch`` writes those absolute
-  counts into a table, replacing only the day (or bucket) partitions they
-  touch; replaying a micro-batch writes the same values again, so the table
-  stays exact after a restart.  The daily report is recomputed for touched
-  days from the counts table.
+  changed counts in ``update`` mode.  ``foreachBatch`` writes the touched day
+  (or bucket) partitions, with those absolute counts merged in, as a new
+  version of an append-only table (:mod:`accesslens.sources.versioned`);
+  replaying a micro-batch writes the same values again, so the table stays
+  exact after a restart.  The daily report is recomputed for touched days
+  from the counts table.
 
 For large state, set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider so state lives on local disk instead of the JVM heap.
@@ -31,7 +32,8 @@ from pyspark.sql import types as T
 from accesslens.operators.parse import parse_access_log, parse_lines, valid_records_with_stamp
 from accesslens.plans.ingest import RECORD_COLUMNS, QUARANTINE_SCHEMA, RECORD_SCHEMA
 from accesslens.plans.report import report_from_counts, url_and_visitor_rows
-from accesslens.session import ensure_checkpoint_dir, path_exists
+from accesslens.session import materialize
+from accesslens.sources.versioned import read_latest_partitions, write_version
 
 LINE_SCHEMA = T.StructType(
     [
@@ -104,6 +106,14 @@ HOURLY_COUNTS_SCHEMA = T.StructType(
         T.StructField("day", T.StringType()),
     ]
 )
+FILE_STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("rejected", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 DAY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("is_url", T.BooleanType()),
@@ -133,30 +143,28 @@ def streamed_quarantine(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def upsert_partitions(
-    spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str], partition: str
+    spark: SparkSession,
+    updates: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    partition: str,
+    schema: T.StructType,
+    order: int,
 ) -> list:
-    """Replace rows of ``table`` by ``updates`` on ``keys``, rewriting only touched partitions.
+    """Replace rows of ``table`` by ``updates`` on ``keys``, in the partitions the updates touch.
 
-    ``updates`` carries absolute values, so applying it twice gives the same
-    table.  Returns the touched partition values.
+    The touched partitions are written as a new version of ``table`` (ordered
+    by ``order``, the micro-batch number); readers take each partition from
+    its newest version.  ``updates`` carries absolute values, so applying a
+    micro-batch twice gives the same table.  Returns the touched partition values.
     """
-    ensure_checkpoint_dir(spark)
-    updates = updates.checkpoint()
+    updates = materialize(updates.select(*schema.fieldNames()))
     touched = [r[0] for r in updates.select(partition).distinct().collect()]
     if not touched:
         return []
-    merged = updates
-    if path_exists(spark, table):
-        old = spark.read.schema(updates.schema).parquet(table).where(F.col(partition).isin(touched))
-        old = old.select(*updates.columns)
-        merged = old.join(updates.select(*keys), on=list(keys), how="left_anti").unionByName(updates)
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(table)
-    )
+    old = read_latest_partitions(spark, table, schema, partition).where(F.col(partition).isin(touched))
+    merged = old.join(updates.select(*keys), on=list(keys), how="left_anti").unionByName(updates)
+    write_version(merged, table, partition_by=(partition,), order=order)
     return touched
 
 
@@ -181,13 +189,13 @@ def streaming_hourly_url_counts(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.sparkSession, batch, table, ["day", "hour", "url"], "day")
+        upsert_partitions(batch.sparkSession, batch, table, ["day", "hour", "url"], "day", HOURLY_COUNTS_SCHEMA, batch_id)
 
     return _update_counts(counts, on_batch, checkpoint, available_now)
 
 
 def read_hourly_url_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(HOURLY_COUNTS_SCHEMA).parquet(table).select("day", "hour", "url", "count")
+    return read_latest_partitions(spark, table, HOURLY_COUNTS_SCHEMA, "day").select("day", "hour", "url", "count")
 
 
 # Daily top-N report ---------------------------------------------------------------------------
@@ -212,17 +220,15 @@ def streaming_daily_top_n(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        days = upsert_partitions(session, batch, counts_table, ["day", "is_url", "item"], "day")
+        days = upsert_partitions(
+            session, batch, counts_table, ["day", "is_url", "item"], "day", DAY_COUNTS_SCHEMA, batch_id
+        )
         if not days:
             return
-        day_counts = session.read.schema(DAY_COUNTS_SCHEMA).parquet(counts_table).where(F.col("day").isin(days))
-        report = report_from_counts(day_counts, n).checkpoint()
-        (
-            report.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(report_table)
+        day_counts = read_latest_partitions(session, counts_table, DAY_COUNTS_SCHEMA, "day").where(
+            F.col("day").isin(days)
         )
+        write_version(report_from_counts(day_counts, n), report_table, partition_by=("day",), order=batch_id)
 
     return _update_counts(counts, on_batch, checkpoint, available_now)
 
@@ -242,14 +248,14 @@ def streaming_reject_monitor(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.sparkSession, batch, table, ["file_id"], "bucket")
+        upsert_partitions(batch.sparkSession, batch, table, ["file_id"], "bucket", FILE_STATS_SCHEMA, batch_id)
 
     return _update_counts(stats, on_batch, checkpoint, available_now)
 
 
 def flagged_files(spark: SparkSession, table: str, threshold: float = 0.05) -> DataFrame:
     """``file_id, lines, rejected, reject_share`` of files at or above ``threshold``."""
-    stats = spark.read.parquet(table)
+    stats = read_latest_partitions(spark, table, FILE_STATS_SCHEMA, "bucket")
     share = F.col("rejected").cast("double") / F.col("lines")
     return stats.select("file_id", "lines", "rejected", share.alias("reject_share")).where(
         F.col("reject_share") >= threshold

@@ -6,6 +6,7 @@ import os
 from accesslens.operators.parse import valid_records
 from accesslens.plans.job import run_daily_top_n_job
 from accesslens.plans.report import daily_top_n_report
+from accesslens.sources.versioned import latest_version
 
 LINES = [
     'a.example - - [01/Jun/2025:10:00:00 +0000] "GET /x HTTP/1.1" 200 5',
@@ -32,5 +33,6 @@ def test_job_writes_report_and_quarantine(spark, scratch):
     lines = spark.createDataFrame([(x,) for x in LINES], "value string")
     want = daily_top_n_report(valid_records(lines), 1)
     assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    rejected = spark.read.parquet(os.path.join(scratch, "out", "parsed")).where("outcome = 'rejected'")
+    parsed = latest_version(spark, os.path.join(scratch, "out", "parsed"))
+    rejected = spark.read.parquet(parsed).where("outcome = 'rejected'")
     assert sorted(r.reject_reason for r in rejected.collect()) == ["no_match", "no_match"]

@@ -1,0 +1,27 @@
+"""Append-only table folders: newest committed version wins, nothing is deleted."""
+
+import os
+
+from accesslens.sources import versioned
+
+
+def test_latest_version_and_partitions(spark, scratch):
+    table = os.path.join(scratch, "t")
+    one = spark.createDataFrame([("20250601", "a", 1), ("20250602", "b", 2)], "day string, k string, n long")
+    two = spark.createDataFrame([("20250602", "b", 5), ("20250603", "c", 7)], "day string, k string, n long")
+    first = versioned.write_version(one, table, partition_by=("day",), order=1)
+    second = versioned.write_version(two, table, partition_by=("day",), order=2)
+    # An unfinished write (no commit marker) is ignored by readers.
+    os.makedirs(os.path.join(table, versioned.new_version_name(3), "day=20250601"))
+    rows = {tuple(r) for r in versioned.read_latest_partitions(spark, table, one.schema, "day").collect()}
+    assert rows == {("20250601", "a", 1), ("20250602", "b", 5), ("20250603", "c", 7)}
+    assert {tuple(r) for r in versioned.read_latest(spark, table, one.schema).collect()} == {
+        ("20250602", "b", 5), ("20250603", "c", 7)
+    }
+    assert os.path.isdir(first) and os.path.isdir(second)
+
+
+def test_empty_table_reads_empty(spark, scratch):
+    schema = spark.createDataFrame([], "day string, n long").schema
+    assert versioned.read_latest(spark, os.path.join(scratch, "none"), schema).count() == 0
+    assert versioned.read_latest_partitions(spark, os.path.join(scratch, "none"), schema, "day").count() == 0
