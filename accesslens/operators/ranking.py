@@ -61,6 +61,13 @@ def rank_levels(
     The result is small (see the module notes) and is written once, so the
     join back to the keys and any use of the tie-group sizes read it cheaply.
     """
+    return materialize(ranked_levels_plan(df, group, value, rank_col, n))
+
+
+def ranked_levels_plan(
+    df: DataFrame, group: Sequence[str], value: str, rank_col: str = "daily_rank", n: int | None = None
+) -> DataFrame:
+    """The lazy plan behind :func:`rank_levels` (nothing is computed)."""
     group = list(group)
     levels = _levels(df, group, value)
     if n is not None:
@@ -71,7 +78,7 @@ def rank_levels(
     ranked = _ranked_levels(levels, group, value, rank_col)
     if n is not None:
         ranked = ranked.where(F.col(rank_col) <= int(n))
-    return materialize(ranked)
+    return ranked
 
 
 def rank_within(

@@ -2,7 +2,7 @@
 
 from accesslens import jobs
 from accesslens.operators.parse import valid_records
-from accesslens.operators.ranking import rank_within
+from accesslens.operators.ranking import rank_within, ranked_levels_plan
 from accesslens.plans.report import url_and_visitor_counts
 from accesslens.sources.tables import access_lines
 
@@ -22,10 +22,9 @@ def test_counts_for_both_rankings_scan_and_parse_once(spark, data_dir):
 
 def test_top_n_cut_uses_window_group_limit(spark, data_dir):
     counts = url_and_visitor_counts(valid_records(access_lines(spark, f"{data_dir}/sf0.001")))
-    cut = rank_within(counts, ["day", "is_url"], "count", "daily_rank", 5)
-    cut.collect()
-    plans = [_plan(cut)]
-    assert any("WindowGroupLimit" in p for p in plans) or "WindowGroupLimit" in cut._jdf.queryExecution().toString()
+    levels = ranked_levels_plan(counts, ["day", "is_url"], "count", "daily_rank", 5)
+    assert "WindowGroupLimit" in _plan(levels)
+    assert rank_within(counts, ["day", "is_url"], "count", "daily_rank", 5).count() > 0
 
 
 def test_manifest_join_reads_only_needed_columns(spark, data_dir):
