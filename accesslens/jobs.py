@@ -43,9 +43,11 @@ def valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _records(spark, tables_dir)
 
 
-def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed lines with the line and the reason."""
-    return parse.rejected_lines(_lines(spark, tables_dir))
+def rejected_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Malformed lines with the line and the reason, written to a quarantine table and read back."""
+    path = _folder(spark, path, "quarantine")
+    text.write_table(parse.rejected_lines(_lines(spark, tables_dir)), path)
+    return text.read_written_table(spark, path, ingest.QUARANTINE_SCHEMA)
 
 
 def request_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,10 @@ RECORD_FIELDS = (
 STAMP_FIELDS = ("epoch_day", "second_of_day", "offset_seconds", "tail", "bytes_ok", "matched")
 
 _PARTS = "__line_parts"
+_RECORD = "__record"
+_PARSED_FIELDS = (
+    *RECORD_FIELDS, "epoch_day", "second_of_day", "offset_seconds", "tail", "bytes_ok", "matched", "reject_reason"
+)
 
 
 def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
@@ -36,7 +40,8 @@ def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
 
     The regex result is produced by a generator (``explode`` of a one-element
     array).  Catalyst cannot push filters below a generator, so a later
-    ``where`` on any field reuses the single match instead of repeating it.
+    ``where`` on any field reuses the single match instead of repeating it;
+    a second generator does the same for the typed fields.
     """
     keep = [F.col(c) for c in df.columns if c != value]
     names = [c for c in df.columns if c != value]
@@ -50,16 +55,25 @@ def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
         "date_time_str", "method", "url", "tail", *[c.alias(n) for n, c in typed.items()],
     )
     final = final_columns()
-    return stage2.select(
-        *names,
-        "visitor", "client_identity", "remote_user", "date_time_str",
+    fields = [
+        F.col("visitor"), F.col("client_identity"), F.col("remote_user"), F.col("date_time_str"),
         final["day"].alias("day"),
-        "method", "url", "status_code", "bytes_sent",
-        "epoch_day", "second_of_day", "offset_seconds", "tail",
+        F.col("method"), F.col("url"), F.col("status_code"), F.col("bytes_sent"),
+        F.col("epoch_day"), F.col("second_of_day"), F.col("offset_seconds"), F.col("tail"),
         final["bytes_ok"].alias("bytes_ok"),
-        "matched",
-        "value",
+        F.col("matched"),
         final["reject_reason"].alias("reject_reason"),
+    ]
+    # A second generator: later filters on any field read the finished struct
+    # instead of re-deriving the day and reason from the regex groups.
+    stage3 = stage2.select(*names, "value", F.explode(F.array(F.struct(*fields))).alias(_RECORD))
+    return stage3.select(
+        *names,
+        *[F.col(f"{_RECORD}.{name}").alias(name) for name in _PARSED_FIELDS[:13]],
+        F.col(f"{_RECORD}.bytes_ok").alias("bytes_ok"),
+        F.col(f"{_RECORD}.matched").alias("matched"),
+        "value",
+        F.col(f"{_RECORD}.reject_reason").alias("reject_reason"),
     )
 
 
