@@ -30,9 +30,6 @@ STAMP_FIELDS = ("epoch_day", "second_of_day", "offset_seconds", "tail", "bytes_o
 
 _PARTS = "__line_parts"
 _RECORD = "__record"
-_PARSED_FIELDS = (
-    *RECORD_FIELDS, "epoch_day", "second_of_day", "offset_seconds", "tail", "bytes_ok", "matched", "reject_reason"
-)
 
 
 def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
@@ -67,11 +64,10 @@ def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
     # A second generator: later filters on any field read the finished struct
     # instead of re-deriving the day and reason from the regex groups.
     stage3 = stage2.select(*names, "value", F.explode(F.array(F.struct(*fields))).alias(_RECORD))
+    out = [*RECORD_FIELDS, *STAMP_FIELDS]
     return stage3.select(
         *names,
-        *[F.col(f"{_RECORD}.{name}").alias(name) for name in _PARSED_FIELDS[:13]],
-        F.col(f"{_RECORD}.bytes_ok").alias("bytes_ok"),
-        F.col(f"{_RECORD}.matched").alias("matched"),
+        *[F.col(f"{_RECORD}.{name}").alias(name) for name in out],
         "value",
         F.col(f"{_RECORD}.reject_reason").alias("reject_reason"),
     )

@@ -17,7 +17,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     return reduced[reduced > 0]
 
 
-def _summaries(k: int, key: str, spill_keys: int) -> callable:
+def _summaries(k: int, key: str, spill_keys: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict[str, pd.Series] = {}
         totals: dict[str, int] = {}
