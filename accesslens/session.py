@@ -40,17 +40,38 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "accesslens", f"{name}-{uuid.uuid4().hex}")
 
 
+def _parquet_can_hold(data_type) -> bool:
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, T.NullType):
+        return False
+    if isinstance(data_type, T.StructType):
+        return all(_parquet_can_hold(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return _parquet_can_hold(data_type.elementType)
+    if isinstance(data_type, T.MapType):
+        return _parquet_can_hold(data_type.keyType) and _parquet_can_hold(data_type.valueType)
+    return True
+
+
 def materialize(df):
     """Compute ``df`` once into the checkpoint folder and return a DataFrame reading it back.
 
     Used where one intermediate result feeds two branches of a plan (for
     example counts that are both summarised and joined back).  Spark would
     otherwise compute the branch twice, parsing the raw lines twice.  The
-    checkpoint is reliable storage, so a lost executor does not force a
-    recomputation from the raw input.
+    result is written as a Parquet table in a new folder under
+    ``spark.checkpoint.dir`` (shared, reliable storage), so later reads prune
+    columns and a lost executor does not force a recomputation from the raw
+    input.  Column types Parquet cannot hold fall back to a reliable checkpoint.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    if not _parquet_can_hold(df.schema):
+        return df.checkpoint(eager=True)
+    path = scratch_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 SPREAD_LIMIT_BYTES = 1 << 30
