@@ -357,3 +357,18 @@ ERROR_RATE_BY_SERVER_HOUR_SQL = _with_parsed(
     "(count(*) FILTER (WHERE v.status_code BETWEEN 500 AND 599)) / count(*) AS error_share "
     "FROM valid v JOIN log_files f ON v.file_id = f.file_id GROUP BY f.server_id, v.day, v.hour"
 )
+AGENT_FAMILIES_PER_DAY_SQL = _with_parsed(
+    """
+, a AS (SELECT day, visitor, regexp_extract(tail, '^[\t\n\x0B\f\r ]+"[^"]*"[\t\n\x0B\f\r ]+"(.*)"[\t\n\x0B\f\r ]*$', 1) AS agent,
+               regexp_matches(tail, '^[\t\n\x0B\f\r ]+"[^"]*"[\t\n\x0B\f\r ]+"(.*)"[\t\n\x0B\f\r ]*$') AS has_agent
+        FROM valid)
+SELECT day,
+  CASE WHEN agent = '' OR agent = '-' THEN 'none'
+       WHEN regexp_matches(agent, '(?i)(bot|spider|crawl|slurp|archive|\+https?://)') THEN 'crawler'
+       WHEN regexp_matches(agent, '(?i)(^(curl|wget|python|java|go-http|fetchtool|httpie|okhttp)|libwww)') THEN 'tool'
+       WHEN regexp_matches(agent, '(?i)^mozilla/') THEN 'browser'
+       ELSE 'other' END AS family,
+  count(*) AS requests, count(DISTINCT visitor) AS visitors
+FROM a WHERE has_agent GROUP BY 1, 2
+"""
+)

@@ -175,6 +175,11 @@ def top_referrer_sites_per_day(spark: SparkSession, tables_dir: str, n: int = 10
     return traffic.top_referrer_sites_per_day(_stamped(spark, tables_dir), n)
 
 
+def agent_families_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combined-format requests and visitors per day and user-agent family."""
+    return traffic.agent_families_per_day(_stamped(spark, tables_dir))
+
+
 def error_rate_by_server_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of 5xx responses per server, day and hour."""
     return traffic.error_rate_by_server_hour(_stamped(spark, tables_dir), tables.log_files(spark, tables_dir))

@@ -183,3 +183,33 @@ def error_rate_by_server_hour(records_with_stamp: DataFrame, manifest: DataFrame
         F.sum("requests").alias("requests"), F.sum("errors").alias("errors")
     )
     return agg.withColumn("error_share", F.col("errors").cast("double") / F.col("requests"))
+
+
+# The quoted user agent: the second quoted field after the bytes token (combined format).
+AGENT_PATTERN = r'^\s+"[^"]*"\s+"(.*)"\s*$'
+# Family rules, tried in this order on the agent text (case-insensitive):
+CRAWLER_PATTERN = r"(?i)(bot|spider|crawl|slurp|archive|\+https?://)"
+TOOL_PATTERN = r"(?i)(^(curl|wget|python|java|go-http|fetchtool|httpie|okhttp)|libwww)"
+BROWSER_PATTERN = r"(?i)^mozilla/"
+
+
+def agent_families_per_day(records_with_stamp: DataFrame) -> DataFrame:
+    """``day, family, requests, visitors``: combined-format requests by user-agent family.
+
+    Families: ``none`` (agent empty or ``-``), ``crawler``, ``tool``, ``browser``
+    and ``other``, tested in that order with the patterns above.  Lines of
+    common-format servers carry no agent and are left out.
+    """
+    has_agent = F.col("tail").rlike(AGENT_PATTERN)
+    agent = F.regexp_extract("tail", AGENT_PATTERN, 1)
+    family = (
+        F.when((agent == "") | (agent == "-"), F.lit("none"))
+        .when(agent.rlike(CRAWLER_PATTERN), F.lit("crawler"))
+        .when(agent.rlike(TOOL_PATTERN), F.lit("tool"))
+        .when(agent.rlike(BROWSER_PATTERN), F.lit("browser"))
+        .otherwise(F.lit("other"))
+    )
+    rows = records_with_stamp.where(has_agent).select("day", "visitor", family.alias("family"))
+    return rows.groupBy("day", "family").agg(
+        F.count(F.lit(1)).alias("requests"), F.countDistinct("visitor").alias("visitors")
+    )

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from accesslens.operators.parse import valid_records
@@ -51,8 +52,7 @@ def test_report_upsert_after_a_stop(spark, data_dir, scratch):
 def test_merge_is_order_independent(spark, data_dir, scratch):
     path = f"{data_dir}/sf0.01"
     lines, manifest = access_lines(spark, path), log_files(spark, path)
-    order = manifest.select("file_id", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at", "file_id")).alias("i"))
+    order = manifest.select("file_id", F.row_number().over(Window.orderBy("received_at", "file_id")).alias("i"))
     m = manifest.join(order, "file_id")
     forward, backward = os.path.join(scratch, "fwd"), os.path.join(scratch, "bwd")
     for lo, hi in ((1, 40), (41, 1000)):
