@@ -358,7 +358,7 @@ ERROR_RATE_BY_SERVER_HOUR_SQL = _with_parsed(
     "FROM valid v JOIN log_files f ON v.file_id = f.file_id GROUP BY f.server_id, v.day, v.hour"
 )
 AGENT_FAMILIES_PER_DAY_SQL = _with_parsed(
-    """
+    r"""
 , a AS (SELECT day, visitor, regexp_extract(tail, '^[\t\n\x0B\f\r ]+"[^"]*"[\t\n\x0B\f\r ]+"(.*)"[\t\n\x0B\f\r ]*$', 1) AS agent,
                regexp_matches(tail, '^[\t\n\x0B\f\r ]+"[^"]*"[\t\n\x0B\f\r ]+"(.*)"[\t\n\x0B\f\r ]*$') AS has_agent
         FROM valid)
