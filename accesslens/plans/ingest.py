@@ -70,9 +70,21 @@ RECORD_COLUMNS = ["file_id", "line_no", *RECORD_FIELDS, "server_id"]
 _PARSED_COLUMNS = [f.name for f in RECORD_SCHEMA.fields if f.name != "day"] + ["value", "reject_reason"]
 
 
-def _parsed_with_server(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Lines of listed files, parsed, with the file's server and an ``outcome`` column."""
+# Largest manifest slice broadcast to the lines (rows of file_id and server_id).
+BROADCAST_FILES = 1_000_000
+
+
+def _parsed_with_server(lines: DataFrame, manifest: DataFrame, manifest_rows: int | None = None) -> DataFrame:
+    """Lines of listed files, parsed, with the file's server and an ``outcome`` column.
+
+    ``manifest_rows`` is a proven upper bound on the manifest's rows (a run's
+    file count); when it is small the manifest is broadcast, so the lines
+    are never shuffled to meet it.  Without a bound the runtime decides
+    after measuring the manifest.
+    """
     files = manifest.select("file_id", "server_id")
+    if manifest_rows is not None and manifest_rows <= BROADCAST_FILES:
+        files = F.broadcast(files)
     listed = lines.select("file_id", "line_no", "value").join(files, on="file_id", how="inner")
     parsed = parse_access_log(listed)
     valid = F.col("reject_reason").isNull()
@@ -170,7 +182,8 @@ def ingest_run(
     batch = next_files(manifest, committed, files_per_run).checkpoint()
     if batch.isEmpty():
         return None
-    output = _write_parsed(_parsed_with_server(lines, batch), os.path.join(state, "runs", f"run_id={run}"))
+    parsed = _parsed_with_server(lines, batch, manifest_rows=files_per_run)
+    output = _write_parsed(parsed, os.path.join(state, "runs", f"run_id={run}"))
     progress = batch.select("file_id", F.lit(run).alias("run_id"), F.lit(os.path.basename(output)).alias("output"))
     write_version(progress.coalesce(1), os.path.join(state, "progress"), order=run)
     return run
