@@ -30,3 +30,12 @@ def test_top_n_cut_uses_window_group_limit(spark, data_dir):
 def test_manifest_join_reads_only_needed_columns(spark, data_dir):
     plan = _plan(jobs.late_lines(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<file_id:bigint,server_id:int,period_start:timestamp>" in plan
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark, data_dir):
+    from accesslens.session import spread_small_input
+
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/access_lines.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_small_input(raw).rdd.getNumPartitions() == max(cores, raw.rdd.getNumPartitions())
+    assert spread_small_input(raw, limit_bytes=1).rdd.getNumPartitions() == raw.rdd.getNumPartitions()

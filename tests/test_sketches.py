@@ -7,9 +7,17 @@ from accesslens import jobs
 from accesslens.operators.sketches import approx_bytes_quantiles_per_day, approx_heavy_hitters_per_day
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def records(spark, data_dir):
-    return jobs.valid_records(spark, f"{data_dir}/sf0.01").toPandas()
+def records(spark, folder):
+    return jobs.valid_records(spark, folder).toPandas()
 
 
 def _check_heavy_hitters(found: pd.DataFrame, recs: pd.DataFrame, key: str, phi=0.01, eps=0.001):
@@ -27,9 +35,9 @@ def _check_heavy_hitters(found: pd.DataFrame, recs: pd.DataFrame, key: str, phi=
 
 
 @pytest.mark.parametrize("key", ["url", "visitor"])
-def test_heavy_hitters_bounds(spark, data_dir, records, key):
+def test_heavy_hitters_bounds(spark, folder, records, key):
     name = f"approx_heavy_hitter_{key}s_per_day"
-    _check_heavy_hitters(getattr(jobs, name)(spark, f"{data_dir}/sf0.01").toPandas(), records, key)
+    _check_heavy_hitters(getattr(jobs, name)(spark, folder).toPandas(), records, key)
 
 
 def test_heavy_hitters_with_hot_key_and_long_tail(spark):
@@ -43,15 +51,15 @@ def test_heavy_hitters_with_hot_key_and_long_tail(spark):
 
 
 @pytest.mark.parametrize("key,col", [("visitor", "est_visitors"), ("url", "est_urls")])
-def test_distinct_within_five_percent(spark, data_dir, records, key, col):
-    est = getattr(jobs, f"approx_distinct_{key}s_per_day")(spark, f"{data_dir}/sf0.01").toPandas().set_index("day")[col]
+def test_distinct_within_five_percent(spark, folder, records, key, col):
+    est = getattr(jobs, f"approx_distinct_{key}s_per_day")(spark, folder).toPandas().set_index("day")[col]
     exact = records.groupby("day")[key].nunique()
     assert set(est.index) == set(exact.index)
     assert (((est - exact).abs() / exact) <= 0.05).all()
 
 
-def test_quantiles_rank_error(spark, data_dir, records):
-    q = approx_bytes_quantiles_per_day(jobs.valid_records(spark, f"{data_dir}/sf0.01")).toPandas()
+def test_quantiles_rank_error(spark, folder, records):
+    q = approx_bytes_quantiles_per_day(jobs.valid_records(spark, folder)).toPandas()
     for _, r in q.iterrows():
         v = records[records.day == r.day].bytes_sent.values
         for level, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
