@@ -20,6 +20,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,27 +52,52 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     return reduced[reduced > 0]
 
 
-def _summaries(k: int, key: str, spill_keys: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, pd.Series] = {}
-        totals: dict[str, int] = {}
+def _reduce_table(table: pa.Table, key: str, k: int) -> pa.Table:
+    """Add up counts per (day, key), then keep at most ``k`` counters per day."""
+    summed = table.group_by(["day", key]).aggregate([("est", "sum")]).rename_columns(["day", key, "est"])
+    if summed.num_rows <= k:
+        return summed
+    frame = summed.to_pandas()
+    parts = []
+    for day, group in frame.groupby("day", sort=False):
+        kept = _reduce(group.set_index(key)["est"], k)
+        parts.append(pd.DataFrame({"day": day, key: kept.index.astype(object), "est": kept.values.astype("int64")}))
+    out = pd.concat(parts, ignore_index=True) if parts else frame.iloc[0:0]
+    return pa.Table.from_pandas(out, schema=summed.schema, preserve_index=False)
+
+
+def _summaries(k: int, key: str, spill_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.Table] = []
+        pending_rows = 0
+        totals: list[pa.Table] = []
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            grouped = batch.groupby(["day", key], sort=False, dropna=False).size()
-            for day, part in grouped.groupby(level=0, sort=False):
-                part = part.droplevel(0)
-                totals[day] = totals.get(day, 0) + int(part.sum())
-                merged = part if day not in counters else counters[day].add(part, fill_value=0)
-                if len(merged) > spill_keys:
-                    merged = _reduce(merged, k)
-                counters[day] = merged
-        for day, series in counters.items():
-            series = _reduce(series, k)
-            yield pd.DataFrame(
-                {"day": day, key: series.index.astype(object), "est": series.values.astype("int64"), "is_total": False}
-            )
-            yield pd.DataFrame({"day": [day], key: [None], "est": [totals[day]], "is_total": [True]})
+            table = pa.Table.from_batches([batch])
+            counted = table.group_by(["day", key]).aggregate([([], "count_all")])
+            counted = counted.rename_columns(["day", key, "est"])
+            totals.append(table.group_by(["day"]).aggregate([([], "count_all")]).rename_columns(["day", "est"]))
+            pending.append(counted)
+            pending_rows += counted.num_rows
+            if pending_rows > spill_rows:
+                merged = _reduce_table(pa.concat_tables(pending), key, k)
+                pending, pending_rows = [merged], merged.num_rows
+        if not pending:
+            return
+        final = _reduce_table(pa.concat_tables(pending), key, k)
+        day_totals = pa.concat_tables(totals).group_by(["day"]).aggregate([("est", "sum")])
+        n = day_totals.num_rows
+        yield from pa.table(
+            {
+                "day": pa.concat_arrays([final.column("day").combine_chunks(), day_totals.column("day").combine_chunks()]),
+                key: pa.concat_arrays(
+                    [final.column(key).combine_chunks(), pa.nulls(n, pa.string())]
+                ),
+                "est": pa.concat_arrays([final.column("est").combine_chunks(), day_totals.column("est_sum").combine_chunks()]),
+                "is_total": pa.array([False] * final.num_rows + [True] * n),
+            }
+        ).to_batches()
 
     return summarize
 
@@ -83,13 +109,14 @@ def approx_heavy_hitters_per_day(
 
     Keys with a share below ``phi - eps`` never appear; ``est_count`` is within
     ``eps`` times the day's rows of the true count.  ``spill_keys`` bounds the
-    counters a task keeps before reducing early.
+    counters a task keeps before reducing early.  Each task counts its Arrow
+    batches with Arrow's own group-by; pandas is used only to reduce counters.
     """
     if not 0 < eps <= phi:
         raise ValueError("need 0 < eps <= phi")
     k = int(math.ceil(1.0 / eps)) + 1
     schema = f"day string, {key} string, est long, is_total boolean"
-    partial = records.select("day", key).mapInPandas(_summaries(k, key, max(spill_keys, k)), schema)
+    partial = records.select("day", key).mapInArrow(_summaries(k, key, max(spill_keys, k)), schema)
     # Summaries are small (k rows per day and task); keep them once for both uses.
     merged = materialize(partial.groupBy("day", key, "is_total").agg(F.sum("est").alias("est")))
     totals = merged.where(F.col("is_total")).select("day", F.col("est").alias("__n"))
