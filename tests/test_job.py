@@ -36,3 +36,17 @@ def test_job_writes_report_and_quarantine(spark, scratch):
     parsed = latest_version(spark, os.path.join(scratch, "out", "parsed"))
     rejected = spark.read.parquet(parsed).where("outcome = 'rejected'")
     assert sorted(r.reject_reason for r in rejected.collect()) == ["no_match", "no_match"]
+
+
+def test_command_line(spark, scratch, capsys):
+    from accesslens.__main__ import main
+    from accesslens.sources.text import REPORT_SCHEMA, read_written_table
+
+    src = os.path.join(scratch, "cli.log")
+    with open(src, "w") as f:
+        f.write("\n".join(LINES) + "\n")
+    out = os.path.join(scratch, "cli-out")
+    main(["--output", out, "--n", "2", "--show", src])
+    report = read_written_table(spark, os.path.join(out, "report"), REPORT_SCHEMA)
+    assert report.count() == daily_top_n_report(valid_records(spark.createDataFrame([(x,) for x in LINES], "value string")), 2).count()
+    assert "daily_rank" in capsys.readouterr().out
