@@ -8,12 +8,14 @@ the result lazily; nothing is collected.  Jobs that keep tables between runs
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import delivery, labels, linkgraph, parse, ranking, sessions, sketches, traffic
 from accesslens.plans import ingest, report
-from accesslens.session import scratch_dir
+from accesslens.session import is_directory, scratch_dir
 from accesslens.sources import tables, text
 from accesslens.streaming import jobs as streaming
 
@@ -395,6 +397,10 @@ def write_report(
 
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # The table may be one Parquet file in the folder or a folder of part files.
+    table = os.path.join(tables_dir, "access_lines.parquet")
+    if is_directory(spark, table):
+        return streaming.read_line_stream(spark, table)
     return streaming.read_line_stream(spark, tables_dir, file_glob="access_lines.parquet")
 
 

@@ -40,6 +40,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "accesslens", f"{name}-{uuid.uuid4().hex}")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on whatever file system Hadoop resolves it to."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def _parquet_can_hold(data_type) -> bool:
     from pyspark.sql import types as T
 
