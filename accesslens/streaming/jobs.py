@@ -17,7 +17,10 @@ where it left off without losing or double-counting lines:
   from the counts table.
 
 For large state, set ``spark.sql.streaming.stateStore.providerClass`` to the
-RocksDB provider so state lives on local disk instead of the JVM heap.
+RocksDB provider so state lives on local disk instead of the JVM heap.  The
+number of state partitions is fixed by ``spark.sql.shuffle.partitions`` when a
+query's checkpoint is first created, so size that setting for the state
+expected at full volume before the first start.
 """
 
 from __future__ import annotations
