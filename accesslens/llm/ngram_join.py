@@ -19,14 +19,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
 from accesslens.llm.hashing import BASE, LOWER, gram_hashes, mix, word_hashes
-from accesslens.llm.url_filter import build_filter, may_contain
+from accesslens.llm.url_filter import membership_test
 from accesslens.session import materialize
 
 BAND_GROWTH = 1.25
@@ -126,7 +125,6 @@ def similar_documents(
     without words are linked with nothing.  Identifiers are integers; a row
     without one gets its group's smallest, if any.  Repeated rows stay.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +151,17 @@ def similar_documents(
     entered = materialize(rows.mapInArrow(sketches, "id bigint, n bigint, name bigint, keys array<bigint>"))
     groups = entered.where("name IS NOT NULL").groupBy("name").agg(F.min("id").alias("first_id"), F.max("n").alias("n"))
 
-    # Sets that share a part meet under the least name among them.
+    # Sets that share a part meet under the least name among them.  Most parts belong to one set only: a Bloom filter
+    # of the shared ones keeps the others out of the join.
     parts = entered.select("name", F.explode("keys").alias("key"))
-    hubs = parts.groupBy("key").agg(F.min("name").alias("hub"), F.max("name").alias("top")).where("hub <> top")
-    meet = parts.join(hubs, "key").select("hub", "name").distinct()
+    hubs = materialize(
+        parts.groupBy("key").agg(F.min("name").alias("hub"), F.max("name").alias("top")).where("hub <> top").select("key", "hub")
+    )
+    shared = membership_test(hubs.select("key"))
+    meet = materialize(parts.where(shared(F.col("key"))).join(hubs, "key").select("hub", "name").distinct())
+    # A hub that itself meets a lesser one brings its sets along, so most sets travel to one place only.
+    above = meet.groupBy(F.col("name").alias("hub")).agg(F.min("hub").alias("above"))
+    meet = meet.join(above, "hub").select(F.col("above").alias("hub"), "name").distinct()
     meet = materialize(meet.join(groups, "name").select("hub", "first_id", "n"))
     blocks = meet.groupBy("hub").agg(F.ceil(F.sum(F.col("n") + 150) / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     dealt = (
@@ -167,13 +172,8 @@ def similar_documents(
     )
 
     # Only texts that met another are shuffled: a Bloom filter over their identifiers thins out the scan.
-    table = spark.sparkContext.broadcast(build_filter(meet.select(F.col("first_id").alias("key")).distinct()))
-
-    @F.pandas_udf("boolean")
-    def may_meet(keys: pd.Series, hashes: pd.Series) -> pd.Series:
-        return pd.Series(may_contain(table.value, keys.to_numpy(np.int64), hashes.to_numpy(np.int64)))
-
-    texts = rows.where("id IS NOT NULL").where(may_meet("id", F.xxhash64("id"))).dropDuplicates(["id"])
+    may_meet = membership_test(meet.select(F.col("first_id").alias("key")).distinct())
+    texts = rows.where("id IS NOT NULL").where(may_meet(F.col("id"))).dropDuplicates(["id"])
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("id").to_pylist()

@@ -9,10 +9,8 @@ join, which removes the filter's false positives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +73,17 @@ def may_contain(table: np.ndarray, keys: np.ndarray, hashes: np.ndarray) -> np.n
     return ok
 
 
+def membership_test(keys: DataFrame):
+    """A function that tells of a bigint column whether column ``key`` of ``keys`` may hold its value."""
+    table = keys.sparkSession.sparkContext.broadcast(build_filter(keys))  # at most MAX_FILTER_BYTES
+
+    @F.pandas_udf("boolean")
+    def test(values: pd.Series, hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(table.value, values.to_numpy(np.int64), hashes.to_numpy(np.int64)))
+
+    return lambda column: test(column, F.xxhash64(column))
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow"
 ) -> DataFrame:
@@ -93,7 +102,7 @@ def judge_urls(
     )
     lengths = sorted(r[0] for r in rules.select(F.length("rule_path")).distinct().collect())
     key = F.xxhash64("rule_host", "rule_path")
-    table = spark.sparkContext.broadcast(build_filter(rules.select(key.alias("key"))))
+    possible = membership_test(rules.select(key.alias("key")))
 
     urls = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     paths = F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]) if lengths else F.expr(
@@ -107,16 +116,10 @@ def judge_urls(
         .withColumn("rule_host", F.expr("array_join(slice(labels, from_label, size(labels)), '.')"))
         .withColumn("rule_path", F.explode(F.array_compact(paths)))
         .select("id", "host", "path", "rule_host", "rule_path", key.alias("key"))
-        .withColumn("hash", F.xxhash64("key"))
     )
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, hashes = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "hash"))
-            yield batch.filter(pa.array(may_contain(table.value, keys, hashes)))
-
     hits = (
-        candidates.mapInArrow(possible, candidates.schema)
+        candidates.where(possible(F.col("key")))
         .join(rules, ["rule_host", "rule_path"])
         .groupBy("id", "host", "path")
         .agg(
