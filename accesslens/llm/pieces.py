@@ -50,7 +50,7 @@ class PieceEncoder:
     the number of ids of each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000) -> None:
         self.encode, self.most = encode, most
         self._forget()
 

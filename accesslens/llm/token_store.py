@@ -16,7 +16,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -92,19 +91,23 @@ class Codes:
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> PieceEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
+    """Encodes by the definition's own pre-tokenizer and model, without the library's per-text records."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    shown = {ord(c): split(c)[0][0] for c in map(chr, range(128)) if c.isalpha()} | {32: split(" ")[0][0]}
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, np.uint32)], []
-        for i in range(0, len(pieces), 10_000):
-            some = [e.ids for e in tokenizer.encode_batch_fast(pieces[i : i + 10_000], add_special_tokens=False)]
-            counts += map(len, some)
-            ids.append(np.fromiter(chain.from_iterable(some), np.uint32))
-        return np.concatenate(ids), np.array(counts, dtype=np.int64)
+        ids, counts = [], []
+        for piece in pieces:
+            if piece.isascii() and piece[:1] == " " and piece[1:].isalpha():
+                found = [t.id for t in merge(piece.translate(shown))]  # one word, not split further
+            else:
+                found = [t.id for word, _ in split(piece) for t in merge(word)]
+            ids += found
+            counts.append(len(found))
+        return np.array(ids, np.uint32), np.array(counts, np.int64)
 
     return PieceEncoder(encode)
 
