@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from accesslens.plans.job import run_daily_top_n_job
+from accesslens.session import remove_staged
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     report = run_daily_top_n_job(spark, args.inputs, args.output, args.n, args.format)
     if args.show:
         report.show(report.count(), truncate=False)
+    remove_staged(spark)
 
 
 if __name__ == "__main__":

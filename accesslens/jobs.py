@@ -2,8 +2,9 @@
 
 Each job reads the tables it needs from ``tables_dir`` (see
 :mod:`accesslens.sources.tables`), runs the library's operators and returns
-the result lazily; nothing is collected.  Jobs that keep tables between runs
-(ingest, merges, streaming) write them under the session's checkpoint folder.
+the result as a DataFrame.  Many run Spark work when called: they stage
+intermediate tables, and jobs that keep tables between runs (ingest, merges,
+streaming) write them, under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import delivery, labels, linkgraph, parse, ranking, sessions, sketches, traffic
 from accesslens.plans import ingest, report
+from accesslens.plans.job import run_daily_top_n_job
 from accesslens.session import is_directory, scratch_dir
 from accesslens.sources import tables, text
 from accesslens.streaming import jobs as streaming
@@ -108,8 +110,12 @@ def top_n_sql(spark: SparkSession, tables_dir: str, n: int = 10, view: str = "pa
 
 
 def daily_top_n_report(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
-    """The project's report: each day's top N URLs and visitors paired by rank (N from config, default 10)."""
-    return report.daily_top_n_report(_records(spark, tables_dir), report.configured_top_n(spark, n))
+    """The whole daily job over the raw lines: records, rejected lines and report written, the report returned.
+
+    The report pairs each day's top N URLs and visitors by rank, N from the
+    configuration unless given (default 10).
+    """
+    return run_daily_top_n_job(spark, _lines(spark, tables_dir), scratch_dir(spark, "daily-top-n"), n)
 
 
 def top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -197,9 +203,9 @@ def visitor_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.visitor_activity_span(_records(spark, tables_dir))
 
 
-def visitor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Each visitor's sessions, split at gaps longer than ``gap_minutes``."""
-    return sessions.visitor_sessions(_stamped(spark, tables_dir), gap_seconds=gap_minutes * 60)
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap: int = 30) -> DataFrame:
+    """Each visitor's sessions, split at gaps longer than ``gap`` minutes."""
+    return sessions.visitor_sessions(_stamped(spark, tables_dir), gap_seconds=gap * 60)
 
 
 # Approximate statistics ---------------------------------------------------------
@@ -385,12 +391,12 @@ def daily_top_n_after_merge(
 
 
 def write_report(
-    spark: SparkSession, tables_dir: str, n: int = 10, fmt: str = "parquet", path: str | None = None
+    spark: SparkSession, tables_dir: str, n: int = 10, format: str = "parquet", path: str | None = None
 ) -> DataFrame:
     """Write the daily report to a folder as Parquet or CSV, replacing any earlier one; returns it read back."""
     path = _folder(spark, path, "report")
-    text.write_table(report.daily_top_n_report(_records(spark, tables_dir), n), path, fmt)
-    return text.read_written_table(spark, path, text.REPORT_SCHEMA, fmt)
+    text.write_table(report.daily_top_n_report(_records(spark, tables_dir), n), path, format)
+    return text.read_written_table(spark, path, text.REPORT_SCHEMA, format)
 
 
 # Streaming jobs -----------------------------------------------------------------------------------

@@ -25,11 +25,10 @@ def files_with_local_time(manifest: DataFrame, servers: DataFrame) -> DataFrame:
     """Manifest rows of known servers with ``local_seconds``: period start in the server's local time.
 
     ``local_seconds`` counts seconds since 1970-01-01 00:00 of the local wall
-    clock, so day and hour follow without any session time zone.  The servers
-    table is one row per server and is broadcast.
+    clock, so day and hour follow without any session time zone.
     """
     srv = servers.select("server_id", "utc_offset", "active")
-    return manifest.join(F.broadcast(srv), on="server_id", how="inner").withColumn(
+    return manifest.join(srv, on="server_id", how="inner").withColumn(
         "local_seconds", F.unix_seconds("period_start") + _offset_seconds()
     )
 

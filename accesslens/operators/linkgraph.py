@@ -32,7 +32,7 @@ def referer_edges(records_with_stamp: DataFrame, servers: DataFrame) -> DataFram
     per_pair = refs.groupBy("referer", "dst").agg(F.count(F.lit(1)).alias("weight"))
     host = F.lower(F.regexp_extract("referer", _URL_HOST, 1))
     with_host = per_pair.withColumn("host", host).withColumn("domain", F.substring_index("host", ".", -2))
-    local = with_host.join(F.broadcast(domains.withColumn("own", F.lit(True))), on="domain", how="left")
+    local = with_host.join(domains.withColumn("own", F.lit(True)), on="domain", how="left")
     path = F.regexp_replace("referer", _URL_HOST, "")
     src = F.when(F.col("own") & (F.col("host") != ""), F.when(path == "", F.lit("/")).otherwise(path)).otherwise(
         F.col("referer")
@@ -45,6 +45,8 @@ def page_rank(
 ) -> DataFrame:
     """``page, rank, in_links``: PageRank of every page of a weighted edge list, ranks summing to 1.
 
+    Raises ``RuntimeError`` if ``max_iter`` iterations do not reach the tolerance.
+
     Each iteration is one distributed job: contributions flow along the edges
     (a join on the source page and a sum per target page), and a single
     aggregate returns both the change since the last iteration and the rank
@@ -68,6 +70,7 @@ def page_rank(
     )
     ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    held = None  # the cached ranks that the next iteration reads
     for i in range(1, max_iter + 1):
         contrib = (
             links.join(ranks.select(F.col("page").alias("src"), "rank"), on="src")
@@ -78,16 +81,21 @@ def page_rank(
         new = ranks.select("page", "has_out", F.col("rank").alias("old")).join(contrib, on="page", how="left").select(
             "page", "has_out", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
-        new = materialize(new) if i % checkpoint_every == 0 else new.cache()
+        staged = i % checkpoint_every == 0
+        new = materialize(new) if staged else new.cache()
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
-        ranks.unpersist()
+        if held is not None:
+            held.unpersist()
+        held = None if staged else new
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still moved by {stats['delta']} after {max_iter} iterations; raise max_iter or tol")
     in_links = edges.groupBy(F.col("dst").alias("page")).agg(F.sum("weight").alias("in_links"))
     return ranks.join(in_links, on="page", how="left").select(
         "page", "rank", F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links")

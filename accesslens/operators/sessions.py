@@ -22,8 +22,6 @@ def visitor_sessions(records_with_stamp: DataFrame, gap_seconds: int = 1800, buc
     the previous request exceeds ``gap_seconds``; a gap of exactly
     ``gap_seconds`` continues the session.  Instants are UTC.
     """
-    if bucket_seconds < gap_seconds:
-        raise ValueError("bucket_seconds must be at least gap_seconds")
     instants = (
         records_with_stamp.select("visitor", F.unix_seconds("instant").alias("t"))
         .groupBy("visitor", "t")

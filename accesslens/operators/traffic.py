@@ -16,13 +16,18 @@ from accesslens.operators.ranking import rank_by_day, rank_within
 from accesslens.session import materialize
 
 
+def total_bytes():
+    """The sum of ``bytes_sent``; null if it does not fit 64 bits."""
+    return F.sum(F.col("bytes_sent").cast("decimal(38,0)")).try_cast("bigint")
+
+
 def daily_request_totals(records: DataFrame) -> DataFrame:
     """``day, requests, visitors, urls, bytes``: exact daily volume, strings compared exactly."""
     return records.groupBy("day").agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("visitor").alias("visitors"),
         F.countDistinct("url").alias("urls"),
-        F.sum("bytes_sent").alias("bytes"),
+        total_bytes().alias("bytes"),
     )
 
 
@@ -63,7 +68,7 @@ def top_paths_per_day(records: DataFrame, n: int = 10) -> DataFrame:
 
 def top_urls_by_bytes_per_day(records: DataFrame, n: int = 10) -> DataFrame:
     """``day, url, bytes, bytes_rank``: where each day's bandwidth goes."""
-    sums = records.groupBy("day", "url").agg(F.sum("bytes_sent").alias("bytes"))
+    sums = records.groupBy("day", "url").agg(total_bytes().alias("bytes"))
     return rank_within(sums, ["day"], "bytes", "bytes_rank", n).select("day", "url", "bytes", "bytes_rank")
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from accesslens.operators.parse import RECORD_FIELDS, parse_access_log
 from accesslens.plans.report import daily_top_n_report
-from accesslens.session import ensure_checkpoint_dir
+from accesslens.session import ensure_checkpoint_dir, materialize
 from accesslens.sources.text import REPORT_SCHEMA
 from accesslens.sources.versioned import (
     latest_version,
@@ -70,21 +70,10 @@ RECORD_COLUMNS = ["file_id", "line_no", *RECORD_FIELDS, "server_id"]
 _PARSED_COLUMNS = [f.name for f in RECORD_SCHEMA.fields if f.name != "day"] + ["value", "reject_reason"]
 
 
-# Largest manifest slice broadcast to the lines (rows of file_id and server_id).
-BROADCAST_FILES = 1_000_000
-
-
-def _parsed_with_server(lines: DataFrame, manifest: DataFrame, manifest_rows: int | None = None) -> DataFrame:
+def _parsed_with_server(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of listed files, parsed, with the file's server and an ``outcome`` column.
-
-    ``manifest_rows`` is a proven upper bound on the manifest's rows (a run's
-    file count); when it is small the manifest is broadcast, so the lines
-    are never shuffled to meet it.  Without a bound the runtime decides
-    after measuring the manifest.
     """
     files = manifest.select("file_id", "server_id")
-    if manifest_rows is not None and manifest_rows <= BROADCAST_FILES:
-        files = F.broadcast(files)
     listed = lines.select("file_id", "line_no", "value").join(files, on="file_id", how="inner")
     parsed = parse_access_log(listed)
     valid = F.col("reject_reason").isNull()
@@ -179,10 +168,10 @@ def ingest_run(
     ensure_checkpoint_dir(spark)
     committed = _committed(spark, state)
     run = _next_run(committed)
-    batch = next_files(manifest, committed, files_per_run).checkpoint()
+    batch = materialize(next_files(manifest, committed, files_per_run))  # a table, so that Spark knows its size
     if batch.isEmpty():
         return None
-    parsed = _parsed_with_server(lines, batch, manifest_rows=files_per_run)
+    parsed = _parsed_with_server(lines, batch)
     output = _write_parsed(parsed, os.path.join(state, "runs", f"run_id={run}"))
     progress = batch.select("file_id", F.lit(run).alias("run_id"), F.lit(os.path.basename(output)).alias("output"))
     write_version(progress.coalesce(1), os.path.join(state, "progress"), order=run)
@@ -296,52 +285,42 @@ def merge_redelivered_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["path", "line_no"]).select("path", "line_no", "file_id", "value", "reject_reason")
 
 
-MERGED_SCHEMA = T.StructType(
+_MERGED_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("file_id", T.LongType()),
         T.StructField("value", T.StringType()),
         T.StructField("reject_reason", T.StringType()),
+    ]
+)
+_DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("file_id", T.LongType()),
         T.StructField("received_at", T.TimestampType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
 
-def merge_into_table(
-    spark: SparkSession, table: str, lines: DataFrame, deliveries: DataFrame, buckets: int = 64
-) -> None:
-    """Upsert the lines of ``deliveries`` into the merged records table at ``table``.
+def merge_into_table(spark: SparkSession, table: str, lines: DataFrame, deliveries: DataFrame) -> None:
+    """Merge the lines of ``deliveries`` into the table at ``table``, keyed by (path, line_no).
 
-    The table is keyed by (path, line_no) and partitioned by a hash bucket of
-    the path.  For every path in the batch, the newer of the stored delivery
-    and the batch's latest delivery wins and all rows of the other are
-    dropped.  Only the buckets holding batch paths are written, as a new
-    version; readers take every bucket from its newest version.
+    The lines of each path's latest delivery are added once and never
+    rewritten.  The list of deliveries, added last, decides which lines count:
+    a later delivery replaces an earlier one whatever the order of merging,
+    also if it has no lines.
     """
-    latest = latest_deliveries(deliveries)
-    incoming = (
-        merge_redelivered_files(lines, deliveries)
-        .join(latest.select("path", "received_at"), on="path", how="inner")
-        .withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int"))
-        .select(*MERGED_SCHEMA.fieldNames())
-    )
-    stored = read_latest_partitions(spark, table, MERGED_SCHEMA, "bucket")
-    touched = incoming.select("bucket").distinct()
-    old = stored.join(touched, on="bucket", how="left_semi").select(*MERGED_SCHEMA.fieldNames())
-    both = old.unionByName(incoming)
-    winner = both.groupBy("path").agg(F.max(F.struct("received_at", "file_id")).alias("w")).select(
-        "path", F.col("w.file_id").alias("file_id")
-    )
-    merged = both.join(winner, on=["path", "file_id"], how="left_semi").dropDuplicates(["path", "line_no"])
-    write_version(merged, table, partition_by=("bucket",))
+    write_version(merge_redelivered_files(lines, deliveries), os.path.join(table, "lines"))
+    write_version(latest_deliveries(deliveries), os.path.join(table, "deliveries"))
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The merged records table in its documented column order."""
-    return read_latest_partitions(spark, table, MERGED_SCHEMA, "bucket").select(
-        "path", "line_no", "file_id", "value", "reject_reason"
+    """``path, line_no, file_id, value, reject_reason`` of every path's latest delivery merged so far."""
+    latest = latest_deliveries(read_all_versions(spark, os.path.join(table, "deliveries"), _DELIVERY_SCHEMA))
+    stored = read_all_versions(spark, os.path.join(table, "lines"), _MERGED_SCHEMA)
+    return stored.join(latest, on=["path", "file_id"], how="left_semi").dropDuplicates(["path", "line_no"]).select(
+        *_MERGED_SCHEMA.fieldNames()
     )
 
 

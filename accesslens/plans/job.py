@@ -26,25 +26,26 @@ from accesslens.sources.versioned import write_version
 
 def run_daily_top_n_job(
     spark: SparkSession,
-    inputs: str | Sequence[str],
+    inputs: str | Sequence[str] | DataFrame,
     output: str,
     n: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Run the job; returns the written report as read back.
+    """Run the job; returns the written report as read back, in order of day and rank.
 
+    ``inputs`` are files or folders of raw log files, or a DataFrame with their
+    lines in a column ``value``.  Of a valid line only the typed fields are kept.
     ``output`` receives ``parsed/`` (records and quarantine, split by an
-    ``outcome`` partition) and ``report/``, each as a new version of an
-    append-only folder (see :mod:`accesslens.sources.versioned`).
+    ``outcome`` partition), as a new version of an append-only folder (see
+    :mod:`accesslens.sources.versioned`), and ``report/``, which is replaced.
     """
     top = configured_top_n(spark, n)
-    lines = read_log_lines(spark, inputs).withColumn("source_file", F.input_file_name())
+    lines = inputs.select("value") if isinstance(inputs, DataFrame) else read_log_lines(spark, inputs)
     parsed = parse_access_log(lines)
     valid = F.col("reject_reason").isNull()
     staged = parsed.select(
         *[F.col(c) for c in RECORD_FIELDS if c != "day"],
-        "source_file",
-        "value",
+        F.when(~valid, F.col("value")).alias("value"),
         "reject_reason",
         F.when(valid, F.lit("record")).otherwise(F.lit("rejected")).alias("outcome"),
         "day",
@@ -57,4 +58,4 @@ def run_daily_top_n_job(
     )
     report_path = os.path.join(output, "report")
     write_table(daily_top_n_report(records, top), report_path, fmt)
-    return read_written_table(spark, report_path, REPORT_SCHEMA, fmt)
+    return read_written_table(spark, report_path, REPORT_SCHEMA, fmt).orderBy("day", "daily_rank", "url", "visitor")

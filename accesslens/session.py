@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders that ``materialize`` made in this process.
+_STAGED: list[str] = []
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, registering it with the context if needed."""
@@ -48,6 +51,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def remove_staged(spark: SparkSession) -> int:
+    """Delete the intermediate tables staged by this process so far; returns how many.
+
+    Results are lazy and may still read them: call this once results have been
+    written or collected.
+    """
+    removed = 0
+    while _STAGED:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        removed += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
+
+
 def _parquet_can_hold(data_type) -> bool:
     from pyspark.sql import types as T
 
@@ -78,26 +94,19 @@ def materialize(df):
     if not _parquet_can_hold(df.schema):
         return df.checkpoint(eager=True)
     path = scratch_dir(spark, "stage")
+    _STAGED.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-SPREAD_LIMIT_BYTES = 1 << 30
+SCAN_PARTITIONS_CONF = "spark.accesslens.scanPartitions"
 
 
-def spread_small_input(df, limit_bytes: int = SPREAD_LIMIT_BYTES):
-    """Spread a small input over all cores when its scan yields fewer partitions than cores.
+def spread_scan(df):
+    """Deal the rows of a scan into as many partitions as ``spark.accesslens.scanPartitions`` says, if it is set.
 
-    A small table stored as one Parquet row group would otherwise be parsed by
-    a single task.  Only inputs whose planned size is below ``limit_bytes``
-    (1 GiB) are redistributed, so the extra shuffle is always cheap; larger
-    inputs keep their scan partitioning, which already gives every task a
-    full split of work.
+    For tables stored as a few large row groups, which too few tasks would
+    parse.  Without the setting the scan keeps its own partitions.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < limit_bytes:
-        return df.repartition(cores)
-    return df
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(wanted)) if wanted else df

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.session import spread_small_input
+from accesslens.session import spread_scan
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,11 +22,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_id, line_no, value``: every delivered line, repeats included.
 
-    A table stored in fewer Parquet row groups than the session has cores is
-    spread over all cores, so parsing never runs in a single task.
+    ``spark.accesslens.scanPartitions`` spreads a table stored as few row groups.
     """
     lines = read_table(spark, tables_dir, "access_lines").select("file_id", "line_no", "value")
-    return spread_small_input(lines)
+    return spread_scan(lines)
 
 
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:

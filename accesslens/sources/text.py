@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from accesslens.sources.versioned import read_latest, write_version
-
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("day", T.StringType()),
@@ -50,24 +48,30 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths)).select("value")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` to the table folder ``path`` as its new current version.
+def _options(fmt: str, csv: dict[str, str]) -> dict[str, str]:
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+    return csv if fmt == "csv" else {}
+
+
+def _holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has anything but the part files and markers of a written table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(not f.getPath().getName().startswith(("part-", "_", ".")) for f in fs.listStatus(folder))
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to the folder ``path`` as Parquet or CSV with a header, replacing the table that it holds.
 
-    Earlier versions stay on disk untouched; readers of the folder
-    (:func:`read_written_table`) see only the newest committed one, so
-    writing again replaces the table for every reader.  Returns the version path.
+    A folder with anything else in it is refused, so a mistaken path loses nothing.
     """
-    if fmt == "parquet":
-        return write_version(df, path, "parquet", partition_by)
-    if fmt == "csv":
-        return write_version(df, path, "csv", partition_by, _CSV_WRITE)
-    raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+    options = _options(fmt, _CSV_WRITE)
+    if _holds_other_files(df.sparkSession, path):
+        raise ValueError(f"{path} holds files other than a table's; choose another folder")
+    df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
 def read_written_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read the current version of a table written by :func:`write_table`, with its fixed schema."""
-    if fmt == "parquet":
-        return read_latest(spark, path, schema, "parquet")
-    if fmt == "csv":
-        return read_latest(spark, path, schema, "csv", _CSV_READ)
-    raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+    """Read a table written by :func:`write_table`, with its fixed schema."""
+    return spark.read.schema(schema).format(fmt).options(**_options(fmt, _CSV_READ)).load(path)

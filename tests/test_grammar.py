@@ -43,9 +43,9 @@ VALID = [
 REJECTED = [
     (BASE.replace("GET", "PUT"), "no_match"),
     (BASE.replace("GET", "get"), "no_match"),
-    (BASE.replace("GET /a HTTP/1.0", "\x05\x01"), "no_match"),
-    (BASE.replace("GET /a HTTP/1.0", "1/docs/"), "no_match"),
-    ("h1.exam", "no_match"),
+    (BASE.replace("GET /a HTTP/1.0", "\x16\x03\x03\x7f{"), "no_match"),
+    (BASE.replace("GET /a", "/catalogue?page=2"), "no_match"),
+    ("reader17.shop", "no_match"),
     ("", "no_match"),
     (BASE.replace(" -0400", ""), "no_match"),
     (BASE.replace("200", "20"), "no_match"),
@@ -90,11 +90,10 @@ def test_rejected_lines(parsed, i):
 
 
 def test_full_record_of_one_line(spark):
-    line = 'in24.inetnebr.example - - [01/Aug/1995:00:00:01 -0400] "GET /shuttle/missions/sts-68/news/sts-68-mcc-05.txt HTTP/1.0" 200 1839'
+    line = 'kiosk-7.library.example - anna [14/Feb/2022:16:20:09 +0100] "POST /loans/renew?item=88 HTTP/1.1" 302 451'
     rec = valid_records(spark.createDataFrame([(line,)], "value string")).collect()
     assert [tuple(r) for r in rec] == [
-        ("in24.inetnebr.example", "-", "-", "01/Aug/1995:00:00:01", "19950801", "GET",
-         "/shuttle/missions/sts-68/news/sts-68-mcc-05.txt", 200, 1839)
+        ("kiosk-7.library.example", "-", "anna", "14/Feb/2022:16:20:09", "20220214", "POST", "/loans/renew?item=88", 302, 451)
     ]
 
 

@@ -30,12 +30,14 @@ def test_job_writes_report_and_quarantine(spark, scratch):
         report = run_daily_top_n_job(spark, [src], os.path.join(scratch, "out"), fmt="csv")
     finally:
         spark.conf.unset("spark.accesslens.topN")
-    lines = spark.createDataFrame([(x,) for x in LINES], "value string")
-    want = daily_top_n_report(valid_records(lines), 1)
-    assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert list(map(tuple, report.collect())) == [
+        ("20250601", 1, "/x", 2, "a.example", 2),
+        ("20250602", 1, "/z", 1, "b.example", 1),
+    ]
     parsed = latest_version(spark, os.path.join(scratch, "out", "parsed"))
     rejected = spark.read.parquet(parsed).where("outcome = 'rejected'")
-    assert sorted(r.reject_reason for r in rejected.collect()) == ["no_match", "no_match"]
+    assert sorted((r.value, r.reject_reason) for r in rejected.collect()) == [(LINES[5], "no_match"), (LINES[4], "no_match")]
+    assert spark.read.parquet(parsed).where("outcome = 'record' AND value IS NOT NULL").count() == 0
 
 
 def test_command_line(spark, scratch, capsys):

@@ -1,6 +1,7 @@
 """PageRank against a dense power iteration, and referer edges from made-up combined-format lines."""
 
 import numpy as np
+import pytest
 
 from accesslens.operators.linkgraph import page_rank, referer_edges
 from accesslens.operators.parse import valid_records_with_stamp
@@ -39,3 +40,9 @@ def test_referer_edges_map_own_sites_to_paths(spark):
     servers = spark.createDataFrame([("web01.www.shop.example",)], "host_name string")
     got = {(r.src, r.dst, r.weight) for r in referer_edges(valid_records_with_stamp(lines), servers).collect()}
     assert got == {("/a?x=1", "/b", 1), ("https://search.elsewhere.example/?q=z", "/b", 1), ("/", "/b", 1)}
+
+
+def test_page_rank_says_when_it_does_not_converge(spark):
+    df = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("a", "c", 1)], "src string, dst string, weight long")
+    with pytest.raises(RuntimeError):
+        page_rank(df, damping=0.99, max_iter=3)

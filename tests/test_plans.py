@@ -32,10 +32,23 @@ def test_manifest_join_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<file_id:bigint,server_id:int,period_start:timestamp>" in plan
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark, data_dir):
-    from accesslens.session import spread_small_input
+def test_scan_is_spread_only_when_asked(spark, data_dir):
+    from accesslens.sources.tables import access_lines
 
-    raw = spark.read.parquet(f"{data_dir}/sf0.01/access_lines.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_small_input(raw).rdd.getNumPartitions() == max(cores, raw.rdd.getNumPartitions())
-    assert spread_small_input(raw, limit_bytes=1).rdd.getNumPartitions() == raw.rdd.getNumPartitions()
+    plain = access_lines(spark, f"{data_dir}/sf0.001").rdd.getNumPartitions()
+    spark.conf.set("spark.accesslens.scanPartitions", plain + 2)
+    try:
+        assert access_lines(spark, f"{data_dir}/sf0.001").rdd.getNumPartitions() == plain + 2
+    finally:
+        spark.conf.unset("spark.accesslens.scanPartitions")
+
+
+def test_staged_tables_can_be_removed(spark):
+    import os
+
+    from accesslens.session import materialize, remove_staged
+
+    staged = materialize(spark.range(3))
+    path = staged.inputFiles()[0].removeprefix("file://")
+    assert os.path.exists(path)
+    assert remove_staged(spark) >= 1 and not os.path.exists(os.path.dirname(path))

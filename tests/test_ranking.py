@@ -10,13 +10,13 @@ from accesslens.plans.report import daily_top_n_report, paired_rankings
 
 # day, visitor and the urls it requested (one row each)
 RECORDS = [
-    ("d1", "v1", ["/p1", "/p1", "/p2", "/p3"]),
-    ("d1", "v2", ["/p1", "/p1", "/p2"]),
-    ("d1", "v3", ["/p1", "/p4"]),
-    ("d1", "v4", ["/p5"]),
-    ("d1", "v5", ["/p6"]),
-    ("d1", "v6", ["/p6"]),
-    ("d2", "v6", ["/p3"]),
+    ("mon", "amy", ["/home", "/home", "/news"]),
+    ("mon", "ben", ["/faq", "/home", "/news"]),
+    ("mon", "cho", ["/cart", "/cart"]),
+    ("mon", "dee", ["/map"]),
+    ("tue", "dee", ["/cart", "/cart"]),
+    ("tue", "eli", ["/cart", "/home"]),
+    ("wed", "amy", ["/faq"]),
 ]
 
 
@@ -30,8 +30,8 @@ def test_url_ranking_ties_share_rank_and_leave_gaps(records):
     got = Counter(tuple(r) for r in rank_by_day(records, "url").collect())
     assert got == Counter(
         [
-            ("d1", "/p1", 5, 1), ("d1", "/p2", 2, 2), ("d1", "/p6", 2, 2),
-            ("d1", "/p3", 1, 4), ("d1", "/p4", 1, 4), ("d1", "/p5", 1, 4), ("d2", "/p3", 1, 1),
+            ("mon", "/home", 3, 1), ("mon", "/news", 2, 2), ("mon", "/cart", 2, 2), ("mon", "/faq", 1, 4), ("mon", "/map", 1, 4),
+            ("tue", "/cart", 3, 1), ("tue", "/home", 1, 2), ("wed", "/faq", 1, 1),
         ]
     )
 
@@ -40,25 +40,25 @@ def test_visitor_ranking(records):
     got = Counter(tuple(r) for r in rank_by_day(records, "visitor").collect())
     assert got == Counter(
         [
-            ("d1", "v1", 4, 1), ("d1", "v2", 3, 2), ("d1", "v3", 2, 3),
-            ("d1", "v4", 1, 4), ("d1", "v5", 1, 4), ("d1", "v6", 1, 4), ("d2", "v6", 1, 1),
+            ("mon", "amy", 3, 1), ("mon", "ben", 3, 1), ("mon", "cho", 2, 3), ("mon", "dee", 1, 4),
+            ("tue", "dee", 2, 1), ("tue", "eli", 2, 1), ("wed", "amy", 1, 1),
         ]
     )
 
 
 def test_rank_one_per_day(records):
     top = {(r.day, r.url) for r in rank_by_day(records, "url", n=1).collect()}
-    assert top == {("d1", "/p1"), ("d2", "/p3")}
+    assert top == {("mon", "/home"), ("tue", "/cart"), ("wed", "/faq")}
 
 
-@pytest.mark.parametrize("n,rows", [(0, 0), (1, 2), (2, 4), (3, 5), (4, 14), (5, 14), (-1, 0)])
+@pytest.mark.parametrize("n,rows", [(0, 0), (1, 5), (2, 8), (3, 9), (4, 11), (5, 11), (-1, 0)])
 def test_report_sizes_multiply_ties(records, n, rows):
     assert daily_top_n_report(records, n).count() == rows
 
 
 def test_report_one_sided_rank_has_nulls(records):
     rank3 = [r for r in daily_top_n_report(records, 3).collect() if r.daily_rank == 3]
-    assert [(r.url, r.url_count, r.visitor, r.visitor_count) for r in rank3] == [(None, None, "v3", 2)]
+    assert [(r.url, r.url_count, r.visitor, r.visitor_count) for r in rank3] == [(None, None, "cho", 2)]
 
 
 def test_report_is_ordered_by_day_and_rank(records):
@@ -110,7 +110,7 @@ def test_top_n_sql_with_unusual_names(spark, records):
     paired.createOrReplaceTempView("paired_odd_names")
     got = top_n_sql(spark, "paired_odd_names", "url", "the.visitor`s", 3)
     assert got.columns == ["day", "daily_rank", "url", "url_count", "the.visitor`s", "the.visitor`s_count"]
-    assert got.count() == 5
+    assert got.count() == 9
     assert [tuple(r) for r in top_n(paired, 3).select("day", "daily_rank").collect()] == [
         tuple(r) for r in got.select("day", "daily_rank").collect()
     ]

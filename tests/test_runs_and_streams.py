@@ -1,5 +1,6 @@
 """Jobs that keep tables: restarts never lose or double-count, merges ignore order."""
 
+import datetime
 import os
 from collections import Counter
 
@@ -118,3 +119,13 @@ def test_streaming_ingest_and_hourly_counts_restart(spark, data_dir, scratch):
 
     want = valid_records_with_stamp(lines).groupBy("day", "hour", "url").count()
     assert _rows(streaming.read_hourly_url_counts(spark, counts)) == _rows(want)
+
+
+def test_empty_redelivery_removes_the_old_lines_in_either_order(spark, scratch):
+    at = lambda h: datetime.datetime(2025, 6, 1, h)
+    lines = spark.createDataFrame([(1, 1, "x"), (1, 2, "y"), (3, 1, "z")], "file_id bigint, line_no bigint, value string")
+    files = spark.createDataFrame([(1, "p", at(1)), (2, "p", at(2)), (3, "q", at(1))], "file_id bigint, path string, received_at timestamp")
+    for name, order in (("forward", (1, 2, 3)), ("back", (3, 2, 1))):
+        for file_id in order:
+            ingest.merge_into_table(spark, f"{scratch}/{name}", lines, files.where(F.col("file_id") == file_id))
+        assert [(r.path, r.value) for r in ingest.read_merged(spark, f"{scratch}/{name}").collect()] == [("q", "z")]

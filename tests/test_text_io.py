@@ -46,3 +46,13 @@ def test_report_round_trip_and_replace(spark, scratch, fmt):
     write_table(df, path, fmt)
     back = read_written_table(spark, path, REPORT_SCHEMA, fmt)
     assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
+    plain = spark.read.format(fmt).options(header="true", escape='"').load(path)
+    assert plain.count() == len(rows) and plain.columns == REPORT_SCHEMA.fieldNames()
+
+
+def test_folder_with_other_files_is_refused(spark, scratch):
+    with open(os.path.join(scratch, "notes.txt"), "w") as f:
+        f.write("keep")
+    with pytest.raises(ValueError):
+        write_table(spark.range(1), scratch)
+    assert os.listdir(scratch) == ["notes.txt"]
