@@ -1,8 +1,9 @@
 """Toxicity by class-conditional Kneser-Ney models.
 
 Two models, of toxic and of ordinary texts, give each word a probability from
-the class's own discounted counts, and hand the discounted mass to a
-distribution that both share: the number of different words that a word follows.
+the number of different words that it follows in the class's own texts, less a
+discount, and hand the discounted mass to a distribution that both share: the
+same number over all texts.
 A word that is rare in both classes therefore speaks for neither.  Log-likelihoods
 are compared per word over short passages, as an insult of one word would vanish
 in the mean of a long text, and a document is as toxic as its worst passage.
@@ -63,12 +64,10 @@ def _fit_curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and middle of a logistic curve, by Newton steps with a weak pull towards slope 1."""
     if not len(x) or toxic.min() == toxic.max():
         return 2.0, 3.0
-    # Both classes weigh the same, so the curve does not depend on how many of each were sampled.
-    weight = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     a, b = 1.0, -float(x.mean())
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30)))
-        error, curve = weight * (p - toxic), weight * p * (1 - p)
+        error, curve = p - toxic, p * (1 - p)
         slope = np.array([(error * x).sum() + 0.1 * (a - 1), error.sum()])
         bend = np.array([[(curve * x * x).sum() + 0.1, (curve * x).sum()], [(curve * x).sum(), curve.sum() + 1e-6]])
         step = np.linalg.solve(bend, slope)
@@ -108,18 +107,17 @@ def train_toxicity(
     )
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each distinct (word, word before) of a text; ``first`` marks one row for each distinct word."""
+        """Each distinct (word, word before) of a text."""
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1)):
                 words = _words(text.as_py())
                 both = np.unique(np.stack([words, np.append(np.uint64(0), words[:-1])], axis=1), axis=0) if len(words) else np.zeros((0, 2), np.uint64)
-                first = np.append(True, both[1:, 0] != both[:-1, 0])[: len(both)]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "word": pa.array(both[:, 0].view(np.int64)),
                         "before": pa.array(np.ascontiguousarray(both[:, 1]).view(np.int64)),
-                        "toxic": pa.array(np.where(first, toxic.as_py(), 0)),
-                        "ordinary": pa.array(np.where(first, 1 - toxic.as_py(), 0)),
+                        "toxic": pa.array(np.full(len(both), toxic.as_py())),
+                        "ordinary": pa.array(np.full(len(both), 1 - toxic.as_py())),
                     }
                 )
 
@@ -127,8 +125,8 @@ def train_toxicity(
         sample.where("NOT for_curve")
         .select("text", "toxic")
         .mapInArrow(pairs, "word bigint, before bigint, toxic bigint, ordinary bigint")
-        .groupBy("word", "before")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .groupBy("word", "before")  # a passage that many texts repeat counts once
+        .agg(F.max("toxic").alias("toxic"), F.max("ordinary").alias("ordinary"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count(F.lit(1)).alias("follows"))
     )
