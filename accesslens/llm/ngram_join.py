@@ -39,12 +39,22 @@ def shingle_set(text: str | None, k: int) -> np.ndarray:
     return np.unique(gram_hashes(words, min(k, len(words)))) if len(words) else words
 
 
-def size_bands(percent: int, most: int) -> list[tuple[int, int, int]]:
-    """Size bands up to ``most``: first size, last size and the largest symmetric difference of a similar pair."""
+def size_bands(percent: int, most: int) -> list[tuple[int, int, int, int]]:
+    """Size bands up to ``most``.
+
+    Each has its first size, its last size, the largest symmetric difference of
+    a similar pair, and the number of spare parts: rather more than the parts
+    that a set of the band leaves empty by chance.
+    """
     bands, first = [], 1
     while first <= most:
         last = max(first, int(first * BAND_GROWTH))
-        bands.append((first, last, 2 * last * (100 - percent) // (100 + percent)))
+        differ = 2 * last * (100 - percent) // (100 + percent)
+        spare = 0
+        for _ in range(8):  # more parts leave more of them empty; the smallest sets that enter the band count
+            empty = (differ + 1 + spare) * np.exp(-first * percent / 100 / (differ + 1 + spare))
+            spare = int(np.ceil(empty + 4 * np.sqrt(empty)))
+        bands.append((first, last, differ, spare))
         first = last + 1
     return bands
 
@@ -61,24 +71,28 @@ def _parts(grams: np.ndarray, n_parts: int, salt: int) -> np.ndarray:
     return out
 
 
-def bucket_keys(grams: np.ndarray, percent: int, bands: list[tuple[int, int, int]]) -> np.ndarray:
+def bucket_keys(grams: np.ndarray, percent: int, bands: list[tuple[int, int, int, int]]) -> np.ndarray:
     """One key for each band and part that the set enters; similar sets that differ have a key in common.
 
-    Parts without a bit set would bring unlike sets together, so they are
-    entered under the parts of a second, independent deal.
+    Parts without a bit set would bring unlike sets together and are not
+    entered.  Of the parts that two similar sets have in common, one more than
+    the spare ones at least, some part has a bit set unless both sets leave more
+    than the spare ones empty.  Such sets also enter their empty parts, under
+    the parts of a second, independent deal.
     """
     n, keys = len(grams), []
-    for i, (first, last, differ) in enumerate(bands):
+    for i, (first, last, differ, spare) in enumerate(bands):
         # In its own band, and in the one above if a similar set there may be large enough.
         if not differ or not (first <= n <= last or last >= n and n * 100 >= first * percent):
             continue
-        sketch = _parts(grams, differ + 1, i)
-        place = np.arange(differ + 1, dtype=np.uint64) + np.uint64((i + 1) << 32)
+        n_parts = differ + 1 + spare
+        sketch = _parts(grams, n_parts, i)
+        place = np.arange(n_parts, dtype=np.uint64) + np.uint64((i + 1) << 32)
         own = mix(mix(place) + sketch * np.uint64(BASE))
         keys.append(own[sketch != 0])
-        if (empty := own[sketch == 0]).size:
+        if (empty := own[sketch == 0]).size > spare:
             again = _parts(grams, differ + 1, i + 1_000_003)
-            second = mix(mix(place ^ np.uint64(1 << 63)) + again * np.uint64(BASE))
+            second = mix(mix(place[: differ + 1] ^ np.uint64(1 << 63)) + again * np.uint64(BASE))
             keys.append(mix(empty[:, None] * np.uint64(3) + second).ravel())
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
@@ -130,7 +144,7 @@ def similar_documents(
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         bands = size_bands(percent, 1 << 12)
-        for batch in batches:
+        for batch in (b.slice(i, 1_000) for b in batches for i in range(0, b.num_rows, 1_000)):
             sizes, names, keys = [], [], []
             for text in batch.column(1):
                 grams = shingle_set(text.as_py(), shingle_words)
