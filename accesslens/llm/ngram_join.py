@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
 from accesslens.llm.hashing import BASE, LOWER, gram_hashes, mix, word_hashes
-from accesslens.llm.url_filter import membership_test
+from accesslens.llm.url_filter import membership_test, without_ids
 from accesslens.session import materialize
 
 BAND_GROWTH = 1.25
@@ -213,4 +213,4 @@ def similar_documents(
 def drop_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """``docs`` with one document, the smallest identifier, of each group of near duplicates."""
     dropped = similar_documents(docs, id_col, text_col, **settings).where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    return without_ids(docs, dropped, id_col)

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.session import materialize
+
 BLOCK_WORDS = 4
 BITS_PER_KEY = 16
 PROBES = 6
@@ -84,6 +86,19 @@ def membership_test(keys: DataFrame):
     return lambda column: test(column, F.xxhash64(column))
 
 
+def without_ids(rows: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` whose identifier is not in ``dropped``; a null one stays.
+
+    Most rows are kept by the filter where they are read; only those that it may
+    hold are shuffled to an exact join.
+    """
+    dropped = materialize(dropped.select(F.col(id_col).cast("bigint").alias(id_col)).distinct())
+    may_drop = membership_test(dropped.select(F.col(id_col).alias("key")))
+    maybe = F.when(F.col(id_col).isNull(), False).otherwise(may_drop(F.coalesce(F.col(id_col).cast("bigint"), F.lit(0))))
+    kept = rows.where(maybe).join(dropped, id_col, "left_anti").select(rows.columns)
+    return rows.where(~maybe).unionByName(kept)
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow"
 ) -> DataFrame:
