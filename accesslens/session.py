@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Folders that ``materialize`` made in this process.
 _STAGED: list[str] = []
@@ -95,7 +96,12 @@ def materialize(df):
         return df.checkpoint(eager=True)
     path = scratch_dir(spark, "stage")
     _STAGED.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")  # nothing reads them once the table is written
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
