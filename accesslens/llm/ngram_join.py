@@ -9,9 +9,12 @@ shingles, and at least one of the D + 1 parts is equal: a join on equal parts
 finds every similar pair.  Sizes fall into bands so that D suits the documents;
 a set that can be similar to one in the next band is entered there too.
 
-Sets that share a part are compared exactly.  Nothing emits all pairs of a group:
-a task gets a bounded block of sets, passes over pairs that are linked already or
-whose sketches differ too much, and returns one link per set at most.
+Sets that share a part meet first as sketches of the whole set, whose distance also
+never exceeds the number of shingles that only one set has.  This parts unlike
+sets that have a common passage before any text moves.  What stays together is
+then compared exactly.  Nothing emits all pairs of a group: a task gets a bounded
+block of sets, passes over pairs that are linked already, and returns one link
+per set at most.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from accesslens.session import materialize
 
 BAND_GROWTH = 1.25
 BLOCK_SHINGLES = 400_000
+BLOCK_SKETCHES = 8_000
 SKETCH_WORDS = 32
 
 
@@ -97,6 +101,44 @@ def bucket_keys(grams: np.ndarray, percent: int, bands: list[tuple[int, int, int
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def whole_sketch(grams: np.ndarray) -> np.ndarray:
+    """The parity sketch of a whole set: a power of two of bits, at least one for each shingle."""
+    width = 1 << max(6, (len(grams) - 1).bit_length())
+    ones = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(ones.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def fold(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same set has in ``words`` 64-bit words."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
+def sketch_links(sizes: np.ndarray, sketches: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets whose sketches are near enough for similar sets; pairs are left out as in ``link_block``."""
+    order = np.argsort(sizes, kind="stable")
+    size, side, words = sizes[order], blocks[order], np.array([len(sketches[i]) for i in order])
+    across = len(set(blocks.tolist())) > 1
+    root, links = np.arange(len(order)), []
+    for width in np.unique(words):  # larger sets have sketches as wide or wider
+        rows = np.flatnonzero(words == width)
+        end = np.searchsorted(size, size[rows[-1]] * 100 // percent, side="right")
+        table = np.stack([fold(sketches[i], width) for i in order[rows[0] : end]], axis=1)
+        for row in rows:
+            later = slice(row + 1, np.searchsorted(size, size[row] * 100 // percent, side="right"))
+            unlinked = (root[later] != root[row]) & ((side[later] != side[row]) | (not across))
+            if not unlinked.any():
+                continue
+            at = row - rows[0]
+            differ = table[:, at + 1 : at + 1 + len(unlinked)] ^ table[:, at : at + 1]
+            apart = np.bitwise_count(differ).sum(axis=0, dtype=np.uint32)
+            near = row + 1 + np.flatnonzero(unlinked & (apart <= (size[later] + size[row]) * (100 - percent) // (100 + percent)))
+            if len(near):
+                joined, first = np.unique(root[near], return_index=True)
+                links += [(int(order[row]), int(order[other])) for other in near[first]]
+                root[np.isin(root, joined)] = root[row]
+    return links
+
+
 def link_block(sets: list[np.ndarray], blocks: list[int], percent: int) -> list[tuple[int, int]]:
     """Links that join all similar sets of a block, or of two blocks if ``blocks`` has two numbers.
 
@@ -128,6 +170,17 @@ def link_block(sets: list[np.ndarray], blocks: list[int], percent: int) -> list[
     return links
 
 
+def _in_block_pairs(rows: DataFrame, group: str, weight, most: int) -> DataFrame:
+    """``rows`` dealt into blocks of about ``most`` of ``weight``, once for each pair ``i``, ``j`` of blocks that theirs is in."""
+    blocks = rows.groupBy(group).agg(F.ceil(F.sum(weight) / most).cast("int").alias("n_blocks"))
+    return (
+        rows.join(blocks, group)
+        .withColumn("block", F.pmod(F.xxhash64("first_id"), "n_blocks").cast("int"))
+        .withColumn("with_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select(group, "first_id", "block", F.least("block", "with_block").alias("i"), F.greatest("block", "with_block").alias("j"))
+    )
+
+
 def similar_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -145,7 +198,7 @@ def similar_documents(
         seen: set[int] = set()
         bands = size_bands(percent, 1 << 12)
         for batch in (b.slice(i, 1_000) for b in batches for i in range(0, b.num_rows, 1_000)):
-            sizes, names, keys = [], [], []
+            sizes, names, keys, whole = [], [], [], []
             for text in batch.column(1):
                 grams = shingle_set(text.as_py(), shingle_words)
                 while len(grams) * 100 // percent + 1 > bands[-1][1]:
@@ -157,13 +210,24 @@ def similar_documents(
                 sizes.append(len(grams))
                 names.append(name if name is None else int(np.uint64(name).astype(np.int64)))
                 keys.append(bucket_keys(grams, percent, bands).view(np.int64) if new else np.zeros(0, np.int64))
+                whole.append(whole_sketch(grams).tobytes() if new else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "n", "name", "keys"],
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(names, pa.int64()),
+                    pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(whole, pa.binary()),
+                ],
+                names=["id", "n", "name", "keys", "sketch"],
             )
 
-    entered = materialize(rows.mapInArrow(sketches, "id bigint, n bigint, name bigint, keys array<bigint>"))
-    groups = entered.where("name IS NOT NULL").groupBy("name").agg(F.min("id").alias("first_id"), F.max("n").alias("n"))
+    entered = materialize(rows.mapInArrow(sketches, "id bigint, n bigint, name bigint, keys array<bigint>, sketch binary"))
+    groups = materialize(
+        entered.where("name IS NOT NULL")
+        .groupBy("name")
+        .agg(F.min("id").alias("first_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
+    )
 
     # Sets that share a part meet under the least name among them.  Most parts belong to one set only: a Bloom filter
     # of the shared ones keeps the others out of the join.
@@ -176,18 +240,25 @@ def similar_documents(
     # A hub that itself meets a lesser one brings its sets along, so most sets travel to one place only.
     above = meet.groupBy(F.col("name").alias("hub")).agg(F.min("hub").alias("above"))
     meet = meet.join(above, "hub").select(F.col("above").alias("hub"), "name").distinct()
-    meet = materialize(meet.join(groups, "name").select("hub", "first_id", "n"))
-    blocks = meet.groupBy("hub").agg(F.ceil(F.sum(F.col("n") + 150) / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
-    dealt = (
-        meet.join(blocks, "hub")
-        .withColumn("block", F.pmod(F.xxhash64("first_id"), "n_blocks").cast("int"))
-        .withColumn("with_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select("hub", "first_id", "block", F.least("block", "with_block").alias("i"), F.greatest("block", "with_block").alias("j"))
-    )
+    meet = materialize(meet.join(groups.select("name", "first_id"), "name").where("first_id IS NOT NULL").select("hub", "first_id"))
 
-    # Only texts that met another are shuffled: a Bloom filter over their identifiers thins out the scan.
-    may_meet = membership_test(meet.select(F.col("first_id").alias("key")).distinct())
-    texts = rows.where("id IS NOT NULL").where(may_meet(F.col("id"))).dropDuplicates(["id"])
+    def compare_sketches(group: pa.Table) -> pa.Table:
+        ids = group.column("first_id").to_pylist()
+        whole = [np.frombuffer(s.as_py(), np.uint64) for s in group.column("sketch")]
+        near = sketch_links(group.column("n").to_numpy(), whole, group.column("block").to_numpy(), percent)
+        return pa.table({c: pa.array([ids[x[k]] for x in near], pa.int64()) for k, c in enumerate("ab")})
+
+    near = connected_components(
+        _in_block_pairs(meet, "hub", F.lit(1), BLOCK_SKETCHES)
+        .join(groups.select("first_id", "n", "sketch"), "first_id")
+        .groupBy("hub", "i", "j")
+        .applyInArrow(compare_sketches, "a bigint, b bigint")
+    )
+    # Each text goes to one place now: where all sets are that it may be linked with, directly or not.
+    near = near.union(near.select("component", "component").distinct()).toDF("first_id", "near")
+    near = materialize(near.join(groups.select("first_id", "n"), "first_id"))
+    may_link = membership_test(near.select(F.col("first_id").alias("key")))
+    texts = rows.where("id IS NOT NULL").where(may_link(F.col("id"))).dropDuplicates(["id"])
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("id").to_pylist()
@@ -195,10 +266,11 @@ def similar_documents(
         links = link_block(sets, group.column("block").to_pylist(), percent)
         return pa.table({c: pa.array([ids[x[k]] for x in links], pa.int64()) for k, c in enumerate("ab")})
 
+    dealt = _in_block_pairs(near, "near", F.col("n") + 150, BLOCK_SHINGLES)
     links = (
         dealt.join(texts, dealt["first_id"] == texts["id"])
-        .select("hub", "i", "j", "block", "id", "text")
-        .groupBy("hub", "i", "j")
+        .select("near", "i", "j", "block", "id", "text")
+        .groupBy("near", "i", "j")
         .applyInArrow(compare, "a bigint, b bigint")
     )
     components = connected_components(links)

@@ -64,8 +64,9 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
             sets.append({tuple(w[i : i + k]) for i in range(len(w) - k + 1)} or ({tuple(w)} if w else set()))
         linked = [(i, j) for i in range(len(made)) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
         want = _components(len(made), linked)
-        for block in (400_000, 3_000):
+        for block, sketches in ((400_000, 8_000), (3_000, 4)):
             monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
+            monkeypatch.setattr(ngram_join, "BLOCK_SKETCHES", sketches)
             rows = {r["doc_id"]: r for r in ngram_join.similar_documents(docs, shingle_words=k, percent=percent).collect()}
             assert [rows[i]["n_shingles"] for i in range(len(made))] == [len(s) for s in sets]
             assert [rows[i]["component_id"] for i in range(len(made))] == want
@@ -86,6 +87,20 @@ def test_similar_sets_share_a_bucket():
             assert set(ngram_join.bucket_keys(own, percent, bands)) & set(ngram_join.bucket_keys(other, percent, bands)) or len(own) == len(other)
 
 
+def test_whole_sketches_never_part_similar_sets():
+    """Sets around powers of two, where the sketches of a similar pair differ in width."""
+    rng = np.random.default_rng(3)
+    for n in (1, 9, 60, 64, 120, 128, 500, 1020):
+        base = rng.integers(0, 1 << 63, 2 * n).astype(np.uint64)
+        sets = [np.unique(base[:n]), np.unique(base[: n * 100 // 80]), rng.integers(0, 1 << 63, n).astype(np.uint64)]
+        sizes, sketches = np.array([len(s) for s in sets]), [ngram_join.whole_sketch(s) for s in sets]
+        for blocks in ([0, 0, 0], [0, 1, 1]):
+            links = ngram_join.sketch_links(sizes, sketches, np.array(blocks), 80)
+            assert {0, 1} in [set(x) for x in links]
+            assert n < 60 or len(links) == 1
+        assert {0, 1} not in [set(x) for x in ngram_join.sketch_links(sizes, sketches, np.array([0, 0, 1]), 80)]
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert ngram_join.similar_documents(no_docs).count() == 0
     rows = ngram_join.similar_documents(odd_docs).collect()
