@@ -372,3 +372,21 @@ SELECT day,
 FROM a WHERE has_agent GROUP BY 1, 2
 """
 )
+BROKEN_LINKS_SQL = _with_parsed(
+    """
+, r AS (SELECT regexp_extract(tail, '(?s)^ "(.*?)" "', 1) AS referer, url, status_code, day FROM valid)
+SELECT referer, url, count(*) FILTER (WHERE status_code = 404) AS not_found, count(*) AS requests,
+       max(day) FILTER (WHERE status_code = 404) AS last_not_found_day
+FROM r WHERE referer NOT IN ('', '-') GROUP BY referer, url HAVING count(*) FILTER (WHERE status_code = 404) > 0
+"""
+)
+VISITOR_RETURN_COHORTS_SQL = _with_parsed(
+    """
+, v AS (SELECT DISTINCT visitor, day,
+          make_date(CAST(day[1:4] AS INTEGER), CAST(day[5:6] AS INTEGER), CAST(day[7:8] AS INTEGER)) AS d FROM valid)
+, c AS (SELECT visitor, min(day) AS first_day, min(d) AS first_d FROM v GROUP BY visitor)
+, n AS (SELECT first_day, count(*) AS size FROM c GROUP BY first_day)
+SELECT c.first_day, CAST(v.d - c.first_d AS INTEGER) AS days_later, count(*) AS visitors, count(*) / any_value(n.size) AS share
+FROM v JOIN c USING (visitor) JOIN n ON n.first_day = c.first_day GROUP BY c.first_day, v.d - c.first_d
+"""
+)

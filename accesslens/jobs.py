@@ -9,6 +9,7 @@ streaming) write them, under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from accesslens.operators import delivery, labels, linkgraph, parse, ranking, sessions, sketches, traffic
 from accesslens.plans import ingest, report
 from accesslens.plans.job import run_daily_top_n_job
-from accesslens.session import is_directory, scratch_dir
+from accesslens.session import is_directory, materialize, scratch_dir
 from accesslens.sources import tables, text
 from accesslens.streaming import jobs as streaming
 
@@ -183,6 +184,16 @@ def top_referrer_sites_per_day(spark: SparkSession, tables_dir: str, n: int = 10
     return traffic.top_referrer_sites_per_day(_stamped(spark, tables_dir), n)
 
 
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, own or foreign, that led visitors to missing pages."""
+    return traffic.broken_links(_stamped(spark, tables_dir))
+
+
+def visitor_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen on a day, how many are back so many days later."""
+    return traffic.visitor_return_cohorts(_stamped(spark, tables_dir))
+
+
 def agent_families_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combined-format requests and visitors per day and user-agent family."""
     return traffic.agent_families_per_day(_stamped(spark, tables_dir))
@@ -298,6 +309,13 @@ def crawler_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.crawler_classifier(_stamped(spark, tables_dir), tables.visitor_labels(spark, tables_dir))
 
 
+def crawler_classifier_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawler scores whose quality is logged from labels held out from training."""
+    scores = materialize(labels.crawler_classifier_holdout(_stamped(spark, tables_dir), tables.visitor_labels(spark, tables_dir)))
+    logging.getLogger(__name__).info("crawler scores on held-out visitors: %s", labels.holdout_quality(scores))
+    return scores
+
+
 def referer_page_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """PageRank of pages over the referer-to-URL graph."""
     edges = linkgraph.referer_edges(_stamped(spark, tables_dir), tables.servers(spark, tables_dir))

@@ -126,3 +126,31 @@ def crawler_classifier(records_with_stamp: DataFrame, labels: DataFrame, seed: i
     ).fit(train)
     scored = model.transform(features)
     return scored.select("visitor", vector_to_array("probability")[1].alias("crawler_score"))
+
+
+def held_out(visitor):
+    """Whether a visitor's label is kept from training: a fifth of all, by checksum of the name."""
+    return F.crc32(visitor.cast("binary")) % 5 == 0
+
+
+def crawler_classifier_holdout(records_with_stamp: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
+    """``visitor, held_out, is_crawler, crawler_score``: scores by a model that never saw the held-out labels.
+
+    ``is_crawler`` is the visitor's current label, null if it has none.
+    ``holdout_quality`` sums up how well the scores fit the held-out labels.
+    """
+    scores = crawler_classifier(records_with_stamp, labels.where(~held_out(F.col("visitor"))), seed)
+    current = current_visitor_labels(labels).select("visitor", "is_crawler")
+    return scores.join(current, "visitor", "left").select(
+        "visitor", held_out(F.col("visitor")).alias("held_out"), "is_crawler", "crawler_score"
+    )
+
+
+def holdout_quality(scores: DataFrame) -> dict[str, float]:
+    """Area under the ROC curve, and agreement at 0.5, on labelled held-out visitors."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = scores.where("held_out AND is_crawler IS NOT NULL").select(F.col("is_crawler").cast("double").alias("label"), "crawler_score")
+    agree = F.avg(((F.col("crawler_score") >= 0.5) == (F.col("label") == 1)).cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="crawler_score", labelCol="label", numBins=0).evaluate(rows)
+    return {"area_under_roc": area, "agreement": rows.agg(agree).first()[0]}

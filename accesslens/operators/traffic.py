@@ -154,6 +154,50 @@ def not_found_spikes(records_with_stamp: DataFrame, min_count: int = 20, factor:
     ).select(day_string(F.col("epoch_day")).alias("day"), "url", "not_found_count", "baseline")
 
 
+# The referer as written, quotes inside it included: up to the quote that ends it before the quoted agent.
+WHOLE_REFERER_PATTERN = r'(?s)^ "(.*?)" "'
+
+
+def broken_links(records_with_stamp: DataFrame) -> DataFrame:
+    """``referer, url, not_found, requests, last_not_found_day``: links that led visitors to a missing page.
+
+    One row per referer and URL with at least one 404 response; ``requests``
+    counts responses of any status.  Both compare exactly as written.  Lines
+    without a referer (none, empty or ``-``) are left out.
+    """
+    missing = F.col("status_code") == 404
+    links = records_with_stamp.select(
+        F.regexp_extract("tail", WHOLE_REFERER_PATTERN, 1).alias("referer"), "url", "status_code", "day"
+    ).where(~F.col("referer").isin("", "-"))
+    return (
+        links.groupBy("referer", "url")
+        .agg(
+            F.count_if(missing).alias("not_found"),
+            F.count(F.lit(1)).alias("requests"),
+            F.max(F.when(missing, F.col("day"))).alias("last_not_found_day"),
+        )
+        .where("not_found > 0")
+    )
+
+
+def visitor_return_cohorts(records_with_stamp: DataFrame) -> DataFrame:
+    """``first_day, days_later, visitors, share``: how many of a day's new visitors come back later.
+
+    A visitor belongs to the day of its first record and counts once for each
+    day with a record.  A visitor's days are collected as a set, so however
+    many requests it makes, it is as large as the log has days.
+    """
+    days = records_with_stamp.groupBy("visitor").agg(F.collect_set("epoch_day").alias("days"))
+    seen = days.select(F.array_min("days").alias("first"), F.explode("days").alias("seen"))
+    counts = seen.groupBy("first", (F.col("seen") - F.col("first")).cast("int").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("visitors")
+    )
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first"))
+    return counts.select(
+        day_string(F.col("first")).alias("first_day"), "days_later", "visitors", (F.col("visitors") / cohort).alias("share")
+    )
+
+
 # The quoted referer right after the bytes token of a combined-format line.
 REFERER_PATTERN = r'^\s+"([^"]*)"'
 # Host of an absolute URL: after the scheme, up to a slash, query, fragment or port.

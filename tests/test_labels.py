@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from accesslens import jobs
-from accesslens.operators.labels import crawler_classifier, current_visitor_labels
+from accesslens.operators.labels import crawler_classifier, current_visitor_labels, holdout_quality
 from accesslens.sources.tables import visitor_labels
 
 
@@ -41,3 +41,10 @@ def test_classifier_on_held_out_visitors(spark, data_dir):
     assert len(every) == len({r.visitor for r in every}) == jobs.valid_records(spark, path).select("visitor").distinct().count()
     assert scores.where((F.col("crawler_score") < 0) | (F.col("crawler_score") > 1)).count() == 0
     assert Counter(type(r.crawler_score) for r in rows) == Counter({float: len(rows)})
+
+
+def test_held_out_labels_prove_the_scores(spark, data_dir):
+    scores = jobs.crawler_classifier_holdout(spark, f"{data_dir}/sf0.1")
+    assert scores.where("crawler_score IS NULL OR crawler_score NOT BETWEEN 0 AND 1").count() == 0
+    quality = holdout_quality(scores)
+    assert quality["area_under_roc"] >= 0.85 and quality["agreement"] >= 0.9, quality

@@ -3,7 +3,13 @@
 import datetime
 
 from accesslens.operators.sessions import visitor_sessions
-from accesslens.operators.traffic import daily_request_totals, status_counts_by_day, top_urls_by_bytes_per_day
+from accesslens.operators.traffic import (
+    broken_links,
+    daily_request_totals,
+    status_counts_by_day,
+    top_urls_by_bytes_per_day,
+    visitor_return_cohorts,
+)
 
 LARGEST = 9223372036854775807
 
@@ -36,3 +42,22 @@ def test_sessions_with_a_gap_of_days(spark):
     rows = [("v", at(1, 5)), ("v", at(2, 20)), ("v", at(4, 21)), ("v", at(4, 22))]
     found = visitor_sessions(spark.createDataFrame(rows, "visitor string, instant timestamp"), gap_seconds=48 * 3600)
     assert sorted(r["requests"] for r in found.collect()) == [2, 2]
+
+
+def test_broken_links(spark):
+    """Made-up tails: a quote inside the referer, no referer, and a line of the common format."""
+    rows = [
+        ("/x", 404, "20250602", ' "http://a.example/"q"" "agent"'), ("/x", 404, "20250601", ' "http://a.example/"q"" "agent"'),
+        ("/x", 200, "20250603", ' "http://a.example/"q"" "agent"'), ("/y", 200, "20250601", ' "/home" "agent"'),
+        ("/x", 404, "20250601", ' "-" "agent"'), ("/x", 404, "20250601", ' "" "agent"'), ("/x", 404, "20250601", ""),
+    ]
+    found = broken_links(spark.createDataFrame(rows, "url string, status_code int, day string, tail string"))
+    assert [tuple(r) for r in found.collect()] == [('http://a.example/"q"', "/x", 2, 3, "20250602")]
+
+
+def test_return_cohorts(spark):
+    rows = [("ann", 0), ("ann", 0), ("ann", 2), ("bob", 0), ("cat", 1), ("cat", 2)]
+    found = visitor_return_cohorts(spark.createDataFrame(rows, "visitor string, epoch_day int"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("19700101", 0, 2, 1.0), ("19700101", 2, 1, 0.5), ("19700102", 0, 1, 1.0), ("19700102", 1, 1, 1.0)
+    }
