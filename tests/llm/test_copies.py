@@ -32,6 +32,18 @@ def test_dropping_exact_copies(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 5]
 
 
+def test_dropping_copies_keeps_one_row_of_each_text(spark, odd_docs, no_docs, texts):
+    """Repeated rows, an identifier with two texts, and rows without an identifier."""
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "c "), (None, "d"), (None, "d"), (None, "e"), (4, "e")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a"), (2, "b"), (3, "c "), (4, "e"), (None, "d")]
+    plain = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
+    found = [plain(r["text"]) for r in exact_dedup.drop_exact_duplicates(odd_docs).collect()]
+    assert sorted(found) == sorted({plain(t) for t in texts})
+    assert exact_dedup.drop_exact_duplicates(no_docs).count() == 0
+
+
 def _components(n, linked):
     root = list(range(n))
     for _ in range(n):
