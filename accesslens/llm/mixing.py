@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.session import materialize
@@ -108,6 +108,7 @@ def mix_sources(
     total_share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 17,
+    row_col: str | None = None,
 ) -> DataFrame:
     """How often each document is taken so that every source meets its target.
 
@@ -120,6 +121,8 @@ def mix_sources(
     ``taken`` (words, repeats counted).  The same seed gives the same mix.  An
     empty table gives an empty result; documents of size 0 take no part.
     The sets of sources, not documents, are summed up on the driver.
+    Identifiers may repeat or be null, as every row is taken on its own;
+    ``row_col``, a number that no two rows share, is passed on to the result.
     """
     spark = docs.sparkSession
     rows = materialize(
@@ -128,6 +131,7 @@ def mix_sources(
             F.coalesce(F.col(size_col), F.lit(0)).cast("bigint").alias("size"),
             F.array_sort(F.array_distinct(sources_col)).alias("sources"),
             F.xxhash64(F.lit(seed), id_col).alias("draw"),
+            (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
         )
     )
     groups = rows.groupBy("sources").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
@@ -161,7 +165,7 @@ def mix_sources(
         .agg(F.sum("size").alias("words"))
         .select("g", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before"))
     )
-    within = Window.partitionBy("g", "bucket").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("g", "bucket").orderBy("draw", "id", "size", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = drawn.join(sums, ["g", "bucket"]).withColumn("upto", F.col("before") + F.sum("size").over(within))
     placed = materialize(placed.withColumn("extra", F.col("upto") <= F.col("more")))
     # One more document, the one nearest in size, closes what is left of the quota.
@@ -170,10 +174,10 @@ def mix_sources(
         placed.where("NOT extra AND size > 0")
         .join(F.broadcast(gap), "g")  # one row per set
         .groupBy("g", "gap")
-        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "draw", "id")).alias("best"))
-        .select("g", F.when(F.col("best.off") < F.col("gap"), F.col("best.id")).alias("last_id"))
+        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "draw", "row")).alias("best"))
+        .select("g", F.when(F.col("best.off") < F.col("gap"), F.col("best.row")).alias("last_row"))
     )
-    copies = F.col("whole") + (F.col("extra") | F.coalesce(F.col("id") == F.col("last_id"), F.lit(False))).cast("bigint")
+    copies = F.col("whole") + (F.col("extra") | F.coalesce(F.col("row") == F.col("last_row"), F.lit(False))).cast("bigint")
     return (
         placed.join(F.broadcast(last), "g", "left")  # one row per set
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)))
@@ -185,12 +189,20 @@ def mix_sources(
             "target",
             "copies",
             (F.col("copies") * F.col("size")).alias("taken"),
+            *([F.col("row").alias(row_col)] if row_col else []),
         )
     )
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with each row as many times as ``mix_sources`` takes it; rows that it leaves out are gone."""
-    copies = mix.where("copies > 0").select(id_col, F.col("copies").alias("__copies"))
-    repeated = docs.join(copies, id_col).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+def repeat_documents(docs: DataFrame, size: Column, sources: Column, id_col: str = "doc_id", **settings) -> DataFrame:
+    """``docs`` with each row as many times as ``mix_sources`` takes it; rows that it leaves out are gone.
+
+    ``size`` and ``sources`` are expressions over ``docs``.  Rows are told apart by a
+    number that is written with them, so identifiers may repeat or be null.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    sizes = rows.select(id_col, "__row", size.alias("size"), sources.alias("sources"))
+    mix = mix_sources(sizes, id_col, row_col="__row", **settings)
+    copies = mix.where("copies > 0").select("__row", F.col("copies").alias("__copies"))
+    repeated = rows.join(copies, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     return repeated.select(docs.columns)

@@ -34,8 +34,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out so that every source meets its target."""
-    sizes = docs.select("doc_id", F.regexp_count("text", F.lit(WORD)).alias("size"), F.array("source").alias("sources"))
-    return mixing.repeat_documents(docs, mixing.mix_sources(sizes))
+    return mixing.repeat_documents(docs, F.regexp_count("text", F.lit(WORD)), F.array("source"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

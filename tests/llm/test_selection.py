@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from accesslens.llm import licenses, line_dedup, mixing, toxicity, url_filter
 from accesslens.llm.queries import URL_RULES
@@ -108,6 +110,20 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 
+def test_repeating_documents_by_row(spark):
+    """Repeated and missing identifiers: every row is taken on its own, twice at most."""
+    rows = [(i, f"t{i}", "s1") for i in range(40)] + [(7, "again", "s1")] * 3 + [(None, f"n{i}", "s2") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3)
+    mixed = mixing.repeat_documents(docs, F.lit(10), F.array("source"))
+    assert mixed.columns == docs.columns
+    taken, given = Counter(map(tuple, mixed.collect())), Counter(rows)
+    assert all(n <= 2 * given[row] for row, n in taken.items())
+    # One and a half times all words, shared 3 to 1.
+    by_source = Counter(source for (_, _, source), n in taken.items() for _ in range(n))
+    assert abs(by_source["s1"] - 1.5 * 73 * 3 / 4) <= 1 and abs(by_source["s2"] - 1.5 * 73 / 4) <= 1
+    assert mixing.repeat_documents(docs.where("false"), F.lit(10), F.array("source")).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     """Made-up words: a few stand for insults and appear in toxic texts only."""
     random.seed(13)
