@@ -30,13 +30,12 @@ def drop_site_boilerplate(
     url_col: str = "url",
     html_col: str = "html",
     max_ratio: float = 0.2,
-    min_pages: int = 5,
 ) -> DataFrame:
     """Each page's text without the lines that its host repeats.
 
-    A line goes if more than ``max_ratio`` of the host's pages have it and at
-    least ``min_pages`` do, so a site of few pages keeps its text.  A line
-    counts once per page.  Columns: ``id_col``, ``host``, ``host_pages``,
+    A line goes if more than ``max_ratio`` of the host's pages have it, and two
+    pages at least: on a single page nothing is repeated.  A line counts once
+    per page.  Columns: ``id_col``, ``host``, ``host_pages``,
     ``n_lines``, ``n_dropped`` and ``text`` (kept lines, joined by line feeds).
     Pages without a URL share the empty host; null markup has no lines;
     repeated rows count as pages of their own.
@@ -49,7 +48,7 @@ def drop_site_boilerplate(
         lines.select("host", F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy("host", F.sha2("line", 256).alias("digest"))
         .agg(F.count(F.lit(1)).alias("with_line"))
-        .where(F.col("with_line") >= min_pages)
+        .where(F.col("with_line") >= 2)
     )
     # A host has at most (mean lines of its pages) / max_ratio such lines, so its set stays small.
     repeated = (

@@ -77,9 +77,11 @@ def test_boilerplate_lines(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, lines string")
     found = {r["page_id"]: r for r in line_dedup.drop_site_boilerplate(pages).collect()}
     assert (found[3]["host"], found[3]["host_pages"], found[3]["n_lines"], found[3]["n_dropped"], found[3]["text"]) == ("a.org", 9, 4, 3, "Text 3")
-    assert found[10]["text"] == "Home\nText 10\nTerms apply\nHome"  # three pages are too few to tell
+    assert (found[10]["host_pages"], found[10]["n_dropped"], found[10]["text"]) == (3, 3, "Text 10")
     assert (found[12]["host"], found[12]["n_lines"], found[12]["text"]) == ("", 0, "")
     assert line_dedup.drop_site_boilerplate(pages.where("false")).count() == 0
+    single = line_dedup.drop_site_boilerplate(pages.where("page_id = 10")).first()
+    assert single["text"] == "Home\nText 10\nTerms apply\nHome"  # one page repeats nothing
 
 
 def test_water_fill():
