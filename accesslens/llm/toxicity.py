@@ -3,7 +3,7 @@
 Two models, of toxic and of ordinary texts, give each word a probability from
 the number of different words that it follows in the class's own texts, less a
 discount, and hand the discounted mass to a distribution that both share: the
-same number over all texts.
+same number over the whole corpus, or over the labelled texts where that is a larger share.
 A word that is rare in both classes therefore speaks for neither.  Log-likelihoods
 are compared per word over short passages, as an insult of one word would vanish
 in the mean of a long text, and a document is as toxic as its worst passage.
@@ -27,6 +27,7 @@ from accesslens.session import materialize
 
 DISCOUNT = 0.75
 SAMPLE_PER_CLASS = 5_000
+PAIRS_HELD = 2_000_000
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -78,6 +79,33 @@ def _fit_curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return a, -b / a
 
 
+def _words_followed(docs: DataFrame, text_col: str, words: np.ndarray) -> np.ndarray:
+    """After how many different words each of ``words`` stands in all of ``docs``."""
+    sent = docs.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each (word, word before) as one number: the word's place above 40 bits of the other's hash."""
+        table, keys, held = HashTable(sent.value, np.arange(len(sent.value))), [], 0
+        found = lambda: pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(keys)))], names=["pair"])
+        for batch in batches:
+            for text in batch.column(0):
+                own = _words(text.as_py())
+                at, before = table.get(own, -1), np.append(np.uint64(0), own[:-1])[: len(own)]
+                keys.append((at << 40 | (before >> np.uint64(24)).astype(np.int64))[at >= 0])
+                held += len(keys[-1])
+                if held > PAIRS_HELD:
+                    yield found()
+                    keys, held = [], 0
+        if held:
+            yield found()
+
+    pairs = docs.select(text_col).mapInArrow(run, "pair bigint").distinct()
+    counts = pairs.groupBy(F.shiftright("pair", 40).alias("at")).count().toPandas()  # one row per word given
+    out = np.zeros(len(words))
+    out[counts["at"].to_numpy(np.int64)] = counts["count"].to_numpy(float)
+    return out
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -90,8 +118,9 @@ def train_toxicity(
     """Fit the models on up to ``sample_per_class`` labelled documents of each class.
 
     The sample is the rows whose hashed identifier comes first; a quarter of it
-    fits the curve, the rest the counts.  Equal texts count once.  The bound
-    keeps the model, which every task gets, at some ten megabytes.  Rows with a
+    fits the curve, the rest the counts of each class.  Equal texts count once.
+    The bound keeps the model, which every task gets, at some ten megabytes.
+    The counts that both classes share come from all of ``docs``.  Rows with a
     null label or identifier are not used; without any the score is constant.
     """
     known = labels.where(F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("toxic"))
@@ -138,12 +167,16 @@ def train_toxicity(
     ).first()
     often = counts.where("toxic + ordinary >= 2").toPandas()  # bounded by the sample
     rest = {c: (DISCOUNT * total[f"{c}_words"] + 1) / (total[c] + 1) for c in ("toxic", "ordinary")}
-    shared = (often["follows"].to_numpy(float) + 1) / (total["follows"] + total["words"] + 1)
+    words = often["word"].to_numpy(np.int64).view(np.uint64)
+    # The larger share holds: a word is common if the corpus has it often, or if the labelled texts do.
+    own = (often["follows"].to_numpy(float) + 1) / (total["follows"] + total["words"] + 1)
+    followed = _words_followed(docs, text_col, words) + 1
+    shared = np.maximum(own, followed * (own.sum() / max(followed.sum(), 1)))
     level = {
         c: np.maximum(often[c].to_numpy(float) - DISCOUNT, 0) / (total[c] + 1) + rest[c] * shared for c in ("toxic", "ordinary")
     }
     model = ToxicityModel(
-        often["word"].to_numpy(np.int64).view(np.uint64),
+        words,
         np.log(level["toxic"]) - np.log(level["ordinary"]),
         float(np.log(rest["toxic"] / rest["ordinary"])),
         passage_words,

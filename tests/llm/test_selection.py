@@ -143,6 +143,11 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     assert all(0 <= s <= 1 for s in scores.values())
     right = sum((scores[i] >= 0.7) == bool(y) for i, _, y in rows if i >= 600)
     assert right >= 0.97 * 300
+    # A word's evidence shrinks when texts without a label use it in many places.
+    more = spark.createDataFrame([(20_000 + i, f"word{i} grobul " * 2, "x") for i in range(3000)], docs.schema)
+    grobul = spark.createDataFrame([(1, "grobul")], "doc_id bigint, text string")
+    few, many = (toxicity.score_toxicity(grobul, m).first()["difference"] for m in (model, toxicity.train_toxicity(docs.union(more), labels)))
+    assert many < few - 0.5
     odd = toxicity.score_toxicity(odd_docs, model).collect()
     assert len(odd) == odd_docs.count() and all(r["score"] < 0.7 for r in odd)
     assert toxicity.score_toxicity(no_docs, model).count() == 0
