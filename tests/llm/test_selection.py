@@ -38,6 +38,26 @@ def test_changed_notice_is_found_on_neighbouring_diagonals(spark):
     assert rows[2]["labels"] == "" and 0 < rows[2]["score"] < 0.5
 
 
+def test_usual_wordings_and_one_changed_word(spark):
+    wordings = {
+        "Licensed under the MIT License.": "mit",
+        "Released under an MIT License": "mit",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Licensed under the Foo License": "",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+        "Licensed under CC BY 4.0": "cc-by,cc-by-4.0",
+        "Licensed under the GNU Affero General Public License, version 3": "agpl-3.0,gpl",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or later": "gpl,lgpl-2.1",
+        "Released under CC0 1.0 Universal": "cc0-1.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "isc",
+    }
+    docs = spark.createDataFrame(list(enumerate(wordings)), "doc_id bigint, text string")
+    rows = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert {w: rows[i] for i, w in enumerate(wordings)} == wordings
+
+
 def test_url_rules(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
