@@ -283,6 +283,16 @@ def similar_documents(
 
 
 def drop_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``docs`` with one document, the smallest identifier, of each group of near duplicates."""
-    dropped = similar_documents(docs, id_col, text_col, **settings).where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return without_ids(docs, dropped, id_col)
+    """``docs`` with one row, that with the smallest identifier, of each group of near duplicates.
+
+    Identifiers may repeat or be null (a null one counts as the largest): rows
+    are told apart by a number, ``__row``, that is written with them.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = similar_documents(rows, "__row", text_col, **settings).where("__row <> component_id").select("__row", "component_id")
+    groups = materialize(groups)
+    linked = groups.union(groups.select("component_id", "component_id").distinct())
+    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    best = linked.join(rows.select("__row", id_col), "__row").groupBy("component_id").agg(F.min(order).alias("best"))
+    dropped = linked.join(best.select(F.col("best.row").alias("__row")), "__row", "left_anti")
+    return without_ids(rows, dropped, "__row").select(docs.columns)

@@ -121,6 +121,20 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert [r["component_id"] for r in rows if r["doc_id"] is None] == [5]
 
 
+def test_dropping_near_duplicates_by_row(spark, odd_docs, no_docs):
+    """An identifier with a near copy and an unlike text, repeated rows, and near copies without an identifier."""
+    base = [f"w{i}" for i in range(60)]
+    near = lambda i: " ".join(base[:i] + ["other"] + base[i + 1 :])
+    rows = [(3, near(0)), (2, near(59)), (2, "something else entirely, in other words"), (None, near(0)), (7, "one more text"), (7, "one more text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = ngram_join.drop_similar_documents(docs)
+    assert sorted(map(tuple, kept.collect())) == [rows[2], rows[1], rows[4]]
+    assert kept.columns == docs.columns
+    assert ngram_join.drop_similar_documents(no_docs).count() == 0
+    left = ngram_join.drop_similar_documents(odd_docs)
+    assert sorted(r["doc_id"] for r in left.collect()) == [0, *range(2, 13)]  # texts 0 and 1 differ in white space only
+
+
 def test_components(spark):
     chain = [(i + 1, i) for i in range(100, 140)] + [(7, 9), (9, 8), (3, 3), (None, 1)]
     random.seed(1)

@@ -171,5 +171,8 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     odd = toxicity.score_toxicity(odd_docs, model).collect()
     assert len(odd) == odd_docs.count() and all(r["score"] < 0.7 for r in odd)
     assert toxicity.score_toxicity(no_docs, model).count() == 0
+    kept = toxicity.drop_toxic(docs.select("text", "doc_id"), model, 0.7)
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, s in scores.items() if s < 0.7} and kept.columns == ["text", "doc_id"]
+    assert toxicity.drop_toxic(odd_docs, model, 0.7).count() == odd_docs.count()
     blank = toxicity.train_toxicity(docs, labels.where("false"))
     assert len({r["score"] for r in toxicity.score_toxicity(docs, blank).collect()}) == 1
