@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import bpe, exact_dedup, mixing, ngram_join, toxicity
 from accesslens.llm.queries import TOXIC_FROM, WORD, held_out
-from accesslens.session import scratch_dir
+from accesslens.session import remove_staged, scratch_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,4 +58,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         path = scratch_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        remove_staged(spark)  # the stage's own intermediate tables
     return docs
