@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder with the tables ``documents``, ``labels`` and ``pages``.
 
-Each takes ``(spark, tables_dir)``, runs one operator of this package over the
-whole table and returns one row for each input row, with digests where the
-operator's own output is long.
+Each takes ``(spark, tables_dir)`` and runs one operator of this package over the
+whole table.  All but ``source_audit`` return one row for each input row, with
+digests where the operator's own output is long.
 """
 
 from __future__ import annotations
@@ -10,8 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import bpe, exact_dedup, fingerprints, licenses, line_dedup, mixing, ngram_join, token_store, toxicity, url_filter
-from accesslens.session import scratch_dir
+from accesslens.llm import (
+    alignment,
+    bpe,
+    divergence,
+    exact_dedup,
+    fingerprints,
+    licenses,
+    line_dedup,
+    mixing,
+    ngram_join,
+    personal_data,
+    token_store,
+    toxicity,
+    url_filter,
+)
+from accesslens.session import materialize, scratch_dir
 
 TOXIC_FROM = 0.7
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,3 +108,31 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages' text without the lines that their sites repeat."""
     return line_dedup.drop_site_boilerplate(_table(spark, tables_dir, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    model = alignment.read_piece_model()
+    aligned = alignment.align_documents(_table(spark, tables_dir, "documents"), token_store.read_tokenizer(), model)
+    return alignment.rate_links(materialize(aligned), alignment.vocabulary_size(model)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark them."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data stand in all documents; ``n_`` columns and ``base_sha256`` tell of base spans only."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    shown = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("bigint")
+    return found.select(
+        "doc_id",
+        *[count(r.kind).alias(f"n_{r.kind}") for r in personal_data.BASE_RULES],
+        F.sha2(shown(base), 256).alias("base_sha256"),
+        shown(F.col("spans")).alias("spans"),
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -90,8 +90,21 @@ class Codes:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> PieceEncoder:
-    """Encodes by the definition's own pre-tokenizer and model, without the library's per-text records."""
+def added_tokens_encoder(definition: str) -> Callable[[str], list[int] | None]:
+    """Encodes texts that contain an added token of the definition, such as ``<|endoftext|>``; None for other texts."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids if any(a in text for a in added) else None
+
+
+@lru_cache(maxsize=2)
+def plain_encoder(definition: str) -> PieceEncoder:
+    """Encodes by the definition's own pre-tokenizer and model, without the library's per-text records.
+
+    Added tokens are ordinary text to it.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
@@ -131,7 +144,8 @@ def write_tokens(
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, start = _encoder(definition.value), TaskContext.get().partitionId(), 0
+        encode, part, start = plain_encoder(definition.value), TaskContext.get().partitionId(), 0
+        encode_added = added_tokens_encoder(definition.value)
         keys, ends, held, count = [], [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -151,7 +165,9 @@ def write_tokens(
         for batch in batches:
             for group in in_groups(((k.as_py(), t.as_py()) for k, t in zip(batch.column(0), batch.column(1))), SEGMENT_IDS):
                 ids, until = encode([t for _, t in group])
-                for (key, _), own in zip(group, np.split(ids, until[:-1])):
+                for (key, text), own in zip(group, np.split(ids, until[:-1])):
+                    if (whole := encode_added(text)) is not None:
+                        own = np.array(whole, np.uint32)
                     held += [own, np.array([end_id], np.uint32)]
                     count += len(own) + 1
                     keys.append(key)

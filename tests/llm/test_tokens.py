@@ -43,7 +43,6 @@ def test_bpe_on_random_parts(exact):
 
 def test_stored_tokens(spark, odd_docs, texts, scratch):
     library = Tokenizer.from_str(token_store.read_tokenizer())
-    library.encode_special_tokens = True
     token_store.write_tokens(odd_docs.where("doc_id IS NOT NULL").distinct(), f"{scratch}/t", token_store.read_tokenizer())
     start = 0
     for row in token_store.read_tokens(spark, f"{scratch}/t").orderBy("doc_id").collect():
