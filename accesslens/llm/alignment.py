@@ -41,7 +41,7 @@ _NOT_SIMPLE = re.compile(f"[{WHITE}] |^ ")
 
 @dataclass
 class Groups:
-    """Closed groups in order: how many tokens, groups and links, their text form, and a key for each link."""
+    """Closed groups in order: how many tokens, groups and links, their text form (each ends in a semicolon), and a key for each link."""
 
     n_a: int = 0
     n_b: int = 0
@@ -76,31 +76,45 @@ class Aligner:
 
     def __init__(self, a_sizes: np.ndarray, b_sizes: np.ndarray) -> None:
         self.a_sizes, self.b_sizes = a_sizes, b_sizes
+        # A token is shown with what stands behind it: a comma, or the mark that ends its side of the group.
+        self.shown = [[f"{i}{mark}".encode() for i in range(len(sizes))] for sizes, marks in ((a_sizes, ",|"), (b_sizes, ",;")) for mark in marks]
+        self.shown_sizes = [np.array(list(map(len, own)), np.int64) for own in self.shown]
+
+    def close_all(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Tokens of several texts that begin and end at the same bytes; ``ends`` are the texts' last bytes.
+
+        Returns the number of groups of each text, a key for each link with the
+        number of links of each text, and the groups' text forms, each group ending in a semicolon.
+        """
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_starts, b_starts = a_ends - self.a_sizes[a], b_ends - self.b_sizes[b]
+        common = a_ends[np.isin(a_ends, b_ends, assume_unique=True)]
+        first, last = np.searchsorted(b_ends, a_starts, side="right"), np.searchsorted(b_starts, a_ends)
+        n = last - first
+        upto = np.cumsum(n)
+        links = np.repeat(a * len(self.b_sizes), n) + b[np.repeat(first - (upto - n), n) + np.arange(upto[-1] if len(n) else 0)]
+        n_links = np.diff(np.append(0, upto)[np.searchsorted(a_ends, ends, side="right")], prepend=0)
+        n_groups = np.diff(np.searchsorted(common, ends, side="right"), prepend=0)
+        # Tokens in the order of their groups, a's before b's.
+        group = np.concatenate([np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)])
+        side = np.repeat([0, 1], [len(a), len(b)])
+        order = np.argsort(2 * group + side, kind="stable")
+        closing = np.concatenate([np.isin(a_ends, common), np.isin(b_ends, common)])
+        table, ids = (2 * side + closing)[order], np.concatenate([a, b])[order]
+        data = b"".join([self.shown[t][i] for t, i in zip(table.tolist(), ids.tolist())])
+        sizes = np.choose(table, [own[np.minimum(ids, len(own) - 1)] for own in self.shown_sizes])
+        places = np.append(0, np.cumsum(sizes))[np.searchsorted(group[order], np.searchsorted(common, ends), side="right")].tolist()
+        return n_groups, links, n_links, [data[x:y] for x, y in zip([0, *places], places)]
 
     def close(self, a: list[int], b: list[int]) -> Groups:
         """The groups of tokens that begin and end at the same bytes."""
-        if not a and not b:
+        if not len(a):
             return Groups()
-        n_b, links, texts, i, j, start_i, start_j = len(self.b_sizes), [], [], 0, 0, 0, 0
-        left, right = int(self.a_sizes[a[0]]), int(self.b_sizes[b[0]])
-        while True:
-            links.append(a[i] * n_b + b[j])
-            if ahead := left - right:
-                if ahead < 0:
-                    i += 1
-                    left += int(self.a_sizes[a[i]])
-                else:
-                    j += 1
-                    right += int(self.b_sizes[b[j]])
-                continue
-            i, j = i + 1, j + 1
-            texts.append(f"{','.join(map(str, a[start_i:i]))}|{','.join(map(str, b[start_j:j]))}")
-            if i == len(a):
-                return Groups(len(a), len(b), len(texts), [";".join(texts).encode()], [np.array(links, np.int64)])
-            start_i, start_j = i, j
-            left, right = int(self.a_sizes[a[i]]), int(self.b_sizes[b[j]])
-
-    def fragment(self, a: list[int], b: list[int], a_from: int = 0, b_from: int = 0) -> Fragment:
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        n_groups, links, _, texts = self.close_all(a, b, np.array([self.a_sizes[a].sum()]))
+        return Groups(len(a), len(b), int(n_groups[0]), texts, [links])
+
+    def fragment(self, a: np.ndarray, b: np.ndarray, a_from: int = 0, b_from: int = 0) -> Fragment:
         """Sum up a range whose first tokens begin at bytes ``a_from`` and ``b_from``."""
         a_ends, b_ends = a_from + np.cumsum(self.a_sizes[a]), b_from + np.cumsum(self.b_sizes[b])
         common = np.intersect1d(a_ends, b_ends)
@@ -157,27 +171,40 @@ class TextAligner(Aligner):
         self.sizes = np.zeros((0, 4), np.int64)  # tokens of both, groups, links; links are -1 if bytes are lost
         self.links, self.starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def tokens(self, pieces: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
-        """Ids of both tokenizers for pieces given without the space before them; None if either loses bytes."""
-        ids, counts = self.encode_a([" " + p for p in pieces])
-        ends = np.cumsum(counts)
-        for piece, end, n, b in zip(pieces, ends.tolist(), counts.tolist(), self.b.encode(pieces, num_threads=1)):
-            a, b, data = ids[end - n : end].tolist(), b if piece else [self.space], b" " + piece.encode()
-            same = b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b))
-            yield (a, b) if same else None
+    def tokens(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for pieces given without the space before them, and how many each piece has.
+
+        Pieces of which either loses bytes have none.
+        """
+        a, n_a = self.encode_a([" " + p for p in pieces])
+        found = [ids if piece else [self.space] for piece, ids in zip(pieces, self.b.encode(pieces, num_threads=1))]
+        b, n_b = np.array([i for ids in found for i in ids], np.int64), np.array(list(map(len, found)))
+        data = [b" " + p.encode() for p in pieces]
+        owner = [np.repeat(np.arange(len(pieces)), n) for n in (n_a, n_b)]
+        size = np.array(list(map(len, data)))
+        good = np.ones(len(pieces), bool)
+        for own, ids, sizes in zip(owner, (a, b), (self.a_sizes, self.b_sizes)):
+            good &= np.bincount(own, weights=sizes[ids], minlength=len(pieces)) == size
+        for own, ids, names in zip(owner, (a, b), (self.a_bytes, self.b_bytes)):
+            given = np.frombuffer(b"".join([names[i] for i in ids[good[own]].tolist()]), np.uint8)
+            wanted = np.frombuffer(b"".join([d for d, g in zip(data, good.tolist()) if g]), np.uint8)
+            kept = np.flatnonzero(good)
+            good[kept[np.searchsorted(np.cumsum(size[kept]), np.flatnonzero(given != wanted), side="right")]] = False
+        return a[good[owner[0]]].astype(np.int64), n_a * good, b[good[owner[1]]], n_b * good
 
     def _learn(self, pieces: list[str]) -> None:
-        sizes, links = [], []
-        for piece, both in zip(pieces, self.tokens(pieces)):
-            own = self.close(*both) if both else Groups()
-            self.numbers[piece] = len(self.texts)
-            self.texts.append(own.texts[0] if both else b"")
-            sizes.append((own.n_a, own.n_b, own.n_groups, len(own.links[0]) if both else -1))
-            links += own.links
-        new = np.array(sizes, np.int64)
-        n = np.maximum(new[:, 3], 0)
+        a, n_a, b, n_b = self.tokens(pieces)
+        good = n_a > 0
+        ends = np.cumsum(self.a_sizes[a])[np.cumsum(n_a[good]) - 1]
+        n_groups, links, n_links, texts = self.close_all(a, b, ends)
+        sizes = np.stack([n_a, n_b, n_a, np.full(len(pieces), -1)], axis=1)
+        sizes[good, 2], sizes[good, 3] = n_groups, n_links
+        self.numbers.update(zip(pieces, range(len(self.texts), len(self.texts) + len(pieces))))
+        shown = iter(texts)
+        self.texts += [next(shown) if g else b"" for g in good.tolist()]
+        n = np.maximum(sizes[:, 3], 0)
         self.starts = np.append(self.starts, len(self.links) + np.cumsum(n) - n)
-        self.links, self.sizes = np.concatenate([self.links, *links]), np.concatenate([self.sizes, new])
+        self.links, self.sizes = np.append(self.links, links), np.concatenate([self.sizes, sizes])
 
     def align(self, texts: list[list[str]]) -> Iterator[Groups | None]:
         """The groups of each text, given as pieces; None if bytes are lost."""
@@ -230,7 +257,7 @@ def _summary(groups: Groups | None) -> tuple:
     if groups is None or not groups.n_a:
         return 0, 0, 0, 0, "", [], []
     links, times = np.unique(np.concatenate(groups.links), return_counts=True)
-    digest = hashlib.sha256(b";".join(groups.texts)).hexdigest()
+    digest = hashlib.sha256(b"".join(groups.texts)[:-1]).hexdigest()
     return groups.n_a, groups.n_b, groups.n_groups, int(times.sum()), digest, links, times
 
 
@@ -285,17 +312,17 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, id_col: str
         if fragment is None:
             return False, [], [], 0, 0, 0, b"", []
         own = fragment.groups + aligner.close(*fragment.tail)
-        return True, *fragment.head, own.n_a, own.n_b, own.n_groups, b";".join(own.texts), np.concatenate([np.zeros(0, np.int64), *own.links])
+        return True, *fragment.head, own.n_a, own.n_b, own.n_groups, b"".join(own.texts), np.concatenate([np.zeros(0, np.int64), *own.links])
 
     def align_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*sent.value)
         for batch in batches:
             for i, (number, text) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
                 first, *rest = pieces_of(text[1:] if number else text)  # the space at a cut belongs to the next piece
-                both, (groups,) = next(aligner.tokens([first])), aligner.align([rest])
+                (a, _, b, _), (groups,) = aligner.tokens([first]), aligner.align([rest])
                 found = None
-                if both and groups:
-                    found = aligner.fragment(*both)
+                if len(a) and groups:
+                    found = aligner.fragment(a, b)
                     found.groups = found.groups + groups
                 yield _batch(batch.slice(i, 1).columns[:3], [packed(aligner, found)], fragments)
 
@@ -303,7 +330,7 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, id_col: str
         aligner, table = _aligner(*sent.value), table.sort_by("number")
         parts = []
         for r in table.drop_columns(["row", "id", "number"]).to_pylist():
-            groups = Groups(r["n_a"], r["n_b"], r["n_groups"], [r["groups"]] if r["groups"] else [], [np.array(r["links"], np.int64)])
+            groups = Groups(r["n_a"], r["n_b"], r["n_groups"], [r["groups"]], [np.array(r["links"], np.int64)])
             parts.append(Fragment((r["head_a"], r["head_b"]), groups) if r["whole"] else None)
         joined = None if None in parts else reduce(aligner.join, parts)
         first = table.slice(0, 1).combine_chunks()
@@ -316,7 +343,7 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, id_col: str
         for batch in batches:
             found = []
             for r in batch.select(batch.schema.names[3:]).to_pylist():
-                own = Groups(r["n_a"], r["n_b"], r["n_groups"], [r["groups"]] if r["groups"] else [], [np.array(r["links"], np.int64)])
+                own = Groups(r["n_a"], r["n_b"], r["n_groups"], [r["groups"]], [np.array(r["links"], np.int64)])
                 found.append(_summary(aligner.whole(Fragment((r["head_a"], r["head_b"]), own)) if r["whole"] else None))
             yield _batch(batch.columns[:2], found, counted)
 

@@ -86,7 +86,7 @@ def test_fragments_join_in_any_order():
         right = reduce(lambda x, y: aligner.join(y, x), reversed(parts))
         for joined in map(aligner.whole, (left, right)):
             assert (joined.n_a, joined.n_b, joined.n_groups) == (whole.n_a, whole.n_b, whole.n_groups)
-            assert b";".join(joined.texts) == b";".join(whole.texts)
+            assert b"".join(joined.texts) == b"".join(whole.texts)
             assert np.concatenate(joined.links).tolist() == np.concatenate(whole.links).tolist()
 
 
