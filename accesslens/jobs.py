@@ -337,42 +337,21 @@ def ingest_access_log(spark: SparkSession, tables_dir: str, path: str | None = N
     return records
 
 
-def _run_size(manifest: DataFrame, runs: int, files_per_run: int | None) -> int:
-    if files_per_run:
-        return int(files_per_run)
-    return max(1, -(-manifest.count() // max(int(runs), 1)))
-
-
 def incremental_ingest(
-    spark: SparkSession, tables_dir: str, state: str | None = None, files_per_run: int | None = None, runs: int = 4
+    spark: SparkSession, tables_dir: str, state: str | None = None, files_per_run: int = ingest.FILES_PER_RUN
 ) -> DataFrame:
-    """Ingest listed files run after run until all are in; returns the committed records.
-
-    Each run takes ``files_per_run`` files, by default a quarter of the manifest.
-    """
+    """Ingest listed files run after run until all are in; returns the committed records."""
     state = _folder(spark, state, "incremental")
-    manifest = tables.log_files(spark, tables_dir)
-    size = _run_size(manifest, runs, files_per_run)
-    ingest.incremental_ingest(spark, _lines(spark, tables_dir), manifest, state, size)
+    ingest.incremental_ingest(spark, _lines(spark, tables_dir), tables.log_files(spark, tables_dir), state, files_per_run)
     return ingest.incremental_records(spark, state).select(*ingest.RECORD_COLUMNS)
 
 
 def daily_report_upsert(
-    spark: SparkSession,
-    tables_dir: str,
-    n: int = 10,
-    state: str | None = None,
-    files_per_run: int | None = None,
-    runs: int = 4,
+    spark: SparkSession, tables_dir: str, n: int = 10, state: str | None = None, files_per_run: int = ingest.FILES_PER_RUN
 ) -> DataFrame:
-    """Keep the daily report current as files arrive, replacing only touched days; returns the final report.
-
-    Each run takes ``files_per_run`` files, by default a quarter of the manifest.
-    """
-    manifest = tables.log_files(spark, tables_dir)
+    """Keep the daily report current as files arrive, replacing only touched days; returns the final report."""
     return ingest.daily_report_upsert(
-        spark, _lines(spark, tables_dir), manifest,
-        _folder(spark, state, "report-upsert"), n, _run_size(manifest, runs, files_per_run),
+        spark, _lines(spark, tables_dir), tables.log_files(spark, tables_dir), _folder(spark, state, "report-upsert"), n, files_per_run
     )
 
 
@@ -431,10 +410,8 @@ def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the lines into records and quarantine; returns the records once the stream is drained."""
     folder = _folder(spark, folder, "stream-ingest")
-    streaming.streaming_ingest(
-        spark, _line_stream(spark, tables_dir), tables.log_files(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint"
-    )
-    return streaming.streamed_records(spark, f"{folder}/sink")
+    streaming.streaming_ingest(spark, _line_stream(spark, tables_dir), f"{folder}/sink", f"{folder}/checkpoint")
+    return streaming.streamed_records(spark, f"{folder}/sink", tables.log_files(spark, tables_dir))
 
 
 def streaming_daily_top_n(spark: SparkSession, tables_dir: str, n: int = 10, folder: str | None = None) -> DataFrame:

@@ -12,35 +12,28 @@ parsed rows carry an ``outcome`` partition column, so records land under
 ``outcome=record`` (partitioned by day) and rejects under
 ``outcome=rejected``.
 
-Every folder written here is append-only (see
-:mod:`accesslens.sources.versioned`): a write adds a committed version and
-nothing is deleted.  Incremental ingest handles files in ``received_at``
-order (ties by ``file_id``).  Run ``r`` writes its output as a new version of
-``runs/run_id=r``, then records the run's file ids and that version's name in
-the progress log; recording progress is the commit.  Readers only see
-committed versions, so a run stopped before its commit is simply done again
-with the same files and the same run number, and its unfinished output is
-ignored.  No file is ingested twice or skipped.
+Tables only grow (see :mod:`accesslens.sources.batches`).  Incremental ingest
+handles files in ``received_at`` order (ties by ``file_id``).  A run appends its
+output as one batch, then adds its files and the batch's number to the progress
+table: that is its commit.  Readers take the batches that the progress table
+names, so a run stopped before its commit is simply done again with the same
+files, and its first output is ignored.  No file is ingested twice or skipped.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accesslens.operators.parse import RECORD_FIELDS, parse_access_log
+from accesslens.operators.parse import RECORD_FIELDS, parse_access_log, valid_records_with_stamp
 from accesslens.plans.report import daily_top_n_report
 from accesslens.session import ensure_checkpoint_dir, materialize
+from accesslens.sources.batches import append_batch, newest, read_batches
 from accesslens.sources.text import REPORT_SCHEMA
-from accesslens.sources.versioned import (
-    latest_version,
-    read_all_versions,
-    read_latest_partitions,
-    write_version,
-)
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -67,57 +60,47 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 RECORD_COLUMNS = ["file_id", "line_no", *RECORD_FIELDS, "server_id"]
-_PARSED_COLUMNS = [f.name for f in RECORD_SCHEMA.fields if f.name != "day"] + ["value", "reject_reason"]
+PARSED_SCHEMA = T.StructType(
+    [
+        *RECORD_SCHEMA.fields[:-1],
+        *QUARANTINE_SCHEMA.fields[2:],
+        T.StructField("outcome", T.StringType()),
+        RECORD_SCHEMA["day"],
+    ]
+)
+FILES_PER_RUN = 250
 
 
 def _parsed_with_server(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Lines of listed files, parsed, with the file's server and an ``outcome`` column.
-    """
+    """Lines of listed files, parsed, with the file's server and an ``outcome`` column; records drop the line itself."""
     files = manifest.select("file_id", "server_id")
     listed = lines.select("file_id", "line_no", "value").join(files, on="file_id", how="inner")
-    parsed = parse_access_log(listed)
-    valid = F.col("reject_reason").isNull()
-    return parsed.select(
-        *_PARSED_COLUMNS,
-        F.when(valid, F.lit("record")).otherwise(F.lit("rejected")).alias("outcome"),
-        "day",
-    )
+    return split_outcomes(parse_access_log(listed)).select(*PARSED_SCHEMA.fieldNames())
 
 
-def _write_parsed(parsed: DataFrame, path: str, order: int | None = None) -> str:
-    # Records keep their day partition; rejected rows have a null day and share one folder.
-    return write_version(parsed, path, partition_by=("outcome", "day"), order=order)
+def split_outcomes(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``outcome`` (record or rejected); only rejected ones keep the line in ``value``."""
+    valid = F.col("reject_reason").isNull()
+    outcome = F.when(valid, F.lit("record")).otherwise(F.lit("rejected"))
+    return parsed.withColumn("value", F.when(~valid, F.col("value"))).withColumn("outcome", outcome)
 
 
-_RECORD_READ = T.StructType([*RECORD_SCHEMA.fields, T.StructField("outcome", T.StringType())])
-_QUARANTINE_READ = T.StructType(
-    [*QUARANTINE_SCHEMA.fields, T.StructField("outcome", T.StringType()), T.StructField("day", T.StringType())]
-)
+def _records(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("outcome") == "record")
 
 
-def _read_outcome(spark: SparkSession, versions: list[str], base: str, schema: T.StructType, outcome: str) -> DataFrame:
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return (
-        spark.read.schema(schema)
-        .option("basePath", base)
-        .parquet(*versions)
-        .where(F.col("outcome") == outcome)
-    )
+def _quarantine(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("outcome") == "rejected").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records table of an ingest folder (its newest version), columns in documented order."""
-    version = latest_version(spark, path)
-    df = _read_outcome(spark, [version] if version else [], version or path, _RECORD_READ, "record")
-    return df.select(*RECORD_COLUMNS)
+    """The records table of an ingest folder (its last batch), columns in documented order."""
+    return _records(newest(read_batches(spark, path, PARSED_SCHEMA))).select(*RECORD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine table of an ingest folder (its newest version)."""
-    version = latest_version(spark, path)
-    df = _read_outcome(spark, [version] if version else [], version or path, _QUARANTINE_READ, "rejected")
-    return df.select(*QUARANTINE_SCHEMA.fieldNames())
+    """The quarantine table of an ingest folder (its last batch)."""
+    return _quarantine(newest(read_batches(spark, path, PARSED_SCHEMA)))
 
 
 def ingest_access_log(spark: SparkSession, lines: DataFrame, manifest: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +109,7 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, manifest: DataFrame
     Returns the two tables as read back.  Lines of files missing from the
     manifest are not ingested.  A bad line never fails the job.
     """
-    _write_parsed(_parsed_with_server(lines, manifest), path)
+    append_batch(_parsed_with_server(lines, manifest), path, ("outcome", "day"))
     return read_records(spark, path), read_quarantine(spark, path)
 
 
@@ -136,74 +119,76 @@ _PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
         T.StructField("run_id", T.IntegerType()),
-        T.StructField("output", T.StringType()),
+        T.StructField("output", T.LongType()),
     ]
 )
 
 
-def _committed(spark: SparkSession, state: str) -> DataFrame:
-    return read_all_versions(spark, os.path.join(state, "progress"), _PROGRESS_SCHEMA)
-
-
-def _next_run(committed: DataFrame) -> int:
-    last = committed.agg(F.max("run_id")).first()[0]
-    return 1 if last is None else int(last) + 1
+def read_progress(spark: SparkSession, state: str) -> DataFrame:
+    """``file_id, run_id, output``: every ingested file, its run and the batch that holds its lines."""
+    return read_batches(spark, os.path.join(state, "progress"), _PROGRESS_SCHEMA).drop("batch")
 
 
-def next_files(manifest: DataFrame, committed: DataFrame, files_per_run: int) -> DataFrame:
+def next_files(manifest: DataFrame, progress: DataFrame, files_per_run: int) -> DataFrame:
     """The next ``files_per_run`` manifest rows not yet ingested, in arrival order."""
-    pending = manifest.join(committed.select("file_id"), on="file_id", how="left_anti")
-    return pending.orderBy("received_at", "file_id").limit(files_per_run).select("file_id", "server_id")
+    pending = manifest.join(progress.select("file_id"), on="file_id", how="left_anti")
+    return pending.orderBy("received_at", "file_id").limit(files_per_run)
 
 
-def ingest_run(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, files_per_run: int
+def run_next_files(
+    spark: SparkSession,
+    manifest: DataFrame,
+    state: str,
+    files_per_run: int,
+    parse: Callable[[DataFrame], DataFrame],
 ) -> int | None:
     """Ingest the next files as one run; return its run number, or None when nothing is left.
 
-    Output goes to a new version of ``<state>/runs/run_id=<r>``; then the
-    run's file ids and that version's name are added to ``<state>/progress``:
-    the commit.
+    ``parse`` turns the run's manifest rows into rows with ``outcome`` and ``day``.  They are
+    appended to ``<state>/parsed``; then the run's files and the number of that
+    batch are added to ``<state>/progress``: the commit.
     """
     ensure_checkpoint_dir(spark)
-    committed = _committed(spark, state)
-    run = _next_run(committed)
-    batch = materialize(next_files(manifest, committed, files_per_run))  # a table, so that Spark knows its size
-    if batch.isEmpty():
+    progress = read_progress(spark, state)
+    run = (progress.agg(F.max("run_id")).first()[0] or 0) + 1
+    files = materialize(next_files(manifest, progress, files_per_run))  # a table, so that Spark knows its size
+    if files.isEmpty():
         return None
-    parsed = _parsed_with_server(lines, batch)
-    output = _write_parsed(parsed, os.path.join(state, "runs", f"run_id={run}"))
-    progress = batch.select("file_id", F.lit(run).alias("run_id"), F.lit(os.path.basename(output)).alias("output"))
-    write_version(progress.coalesce(1), os.path.join(state, "progress"), order=run)
+    output = append_batch(parse(files), os.path.join(state, "parsed"), ("outcome", "day"))
+    done = files.select("file_id", F.lit(run).alias("run_id"), F.lit(output).alias("output"))
+    append_batch(done.coalesce(1), os.path.join(state, "progress"))
     return run
 
 
-def committed_runs(spark: SparkSession, state: str) -> DataFrame:
-    """``run_id`` and ``v`` (output version) of every committed run."""
-    return _committed(spark, state).select("run_id", F.col("output").alias("v")).distinct()
+def ingest_run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, files_per_run: int) -> int | None:
+    """One run over a table of lines; see :func:`run_next_files`."""
 
+    def parse(files: DataFrame) -> DataFrame:
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        # The bounds reach the scan, which skips row groups without the run's files if lines are stored by file.
+        return _parsed_with_server(lines.where(F.col("file_id").between(first, last)), files)
 
-def _committed_outputs(spark: SparkSession, state: str) -> list[str]:
-    rows = committed_runs(spark, state).collect()
-    return [os.path.join(state, "runs", f"run_id={r.run_id}", r.v) for r in rows]
+    return run_next_files(spark, manifest, state, files_per_run, parse)
+
+
+def read_ingested(spark: SparkSession, state: str, schema: T.StructType = PARSED_SCHEMA) -> DataFrame:
+    """Parsed lines of all committed runs, with their ``run_id``."""
+    runs = read_progress(spark, state).select("run_id", F.col("output").alias("batch")).distinct()  # one row for each run
+    return read_batches(spark, os.path.join(state, "parsed"), schema).join(F.broadcast(runs), "batch").drop("batch")
 
 
 def incremental_records(spark: SparkSession, state: str) -> DataFrame:
     """Records of all committed runs, with their ``run_id``."""
-    schema = T.StructType([*_RECORD_READ.fields, T.StructField("run_id", T.IntegerType())])
-    df = _read_outcome(spark, _committed_outputs(spark, state), os.path.join(state, "runs"), schema, "record")
-    return df.select(*RECORD_COLUMNS, "run_id")
+    return _records(read_ingested(spark, state)).select(*RECORD_COLUMNS, "run_id")
 
 
 def incremental_quarantine(spark: SparkSession, state: str) -> DataFrame:
     """Rejected lines of all committed runs."""
-    schema = T.StructType([*_QUARANTINE_READ.fields, T.StructField("run_id", T.IntegerType())])
-    df = _read_outcome(spark, _committed_outputs(spark, state), os.path.join(state, "runs"), schema, "rejected")
-    return df.select(*QUARANTINE_SCHEMA.fieldNames())
+    return _quarantine(read_ingested(spark, state))
 
 
 def incremental_ingest(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, files_per_run: int = 25,
+    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, files_per_run: int = FILES_PER_RUN,
     max_runs: int | None = None,
 ) -> int:
     """Run :func:`ingest_run` until every listed file is ingested (or ``max_runs``); return runs done."""
@@ -218,42 +203,34 @@ def incremental_ingest(
 # Daily report kept current ----------------------------------------------------------
 
 
-def _report_done(spark: SparkSession, state: str) -> DataFrame:
-    return read_all_versions(spark, os.path.join(state, "report_progress"), T.StructType([T.StructField("run_id", T.IntegerType())]))
-
-
 def refresh_report(spark: SparkSession, state: str, n: int = 10) -> list[str]:
     """Recompute the report days touched by committed runs not yet reflected in the report.
 
     Touched days are recomputed from all committed records of those days and
-    written as a new version of ``<state>/report`` holding just those days;
-    readers take each day from its newest version, so other days stay as they
-    were.  Returns the refreshed days.
+    appended to ``<state>/report``; readers take each day from its newest
+    batch, so other days stay as they were.  Returns the refreshed days.
     """
     ensure_checkpoint_dir(spark)
-    pending = committed_runs(spark, state).select("run_id").join(_report_done(spark, state), on="run_id", how="left_anti")
-    pending_runs = sorted(r[0] for r in pending.collect())
-    if not pending_runs:
+    reported = read_batches(spark, os.path.join(state, "report_progress"), T.StructType([T.StructField("run_id", T.IntegerType())]))
+    pending = read_progress(spark, state).select("run_id").distinct().join(reported, on="run_id", how="left_anti")
+    runs = sorted(r[0] for r in pending.collect())
+    if not runs:
         return []
     records = incremental_records(spark, state)
-    touched = records.where(F.col("run_id").isin(pending_runs)).select("day").distinct()
-    days = sorted(r[0] for r in touched.collect())
+    days = sorted(r[0] for r in records.where(F.col("run_id").isin(runs)).select("day").distinct().collect())
     if days:
-        day_records = records.where(F.col("day").isin(days))
-        write_version(daily_top_n_report(day_records, n), os.path.join(state, "report"), partition_by=("day",),
-                      order=pending_runs[-1])
-    done = spark.createDataFrame([(r,) for r in pending_runs], "run_id int")
-    write_version(done.coalesce(1), os.path.join(state, "report_progress"), order=pending_runs[-1])
+        append_batch(daily_top_n_report(records.where(F.col("day").isin(days)), n), os.path.join(state, "report"), ("day",))
+    append_batch(spark.createDataFrame([(r,) for r in runs], "run_id int").coalesce(1), os.path.join(state, "report_progress"))
     return days
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A report table kept by day partitions: each day from its newest version, in report column order."""
-    return read_latest_partitions(spark, path, REPORT_SCHEMA, "day").select(*REPORT_SCHEMA.fieldNames())
+    """A report table kept by day: each day from its newest batch, in report column order."""
+    return newest(read_batches(spark, path, REPORT_SCHEMA), "day").select(*REPORT_SCHEMA.fieldNames())
 
 
 def daily_report_upsert(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, n: int = 10, files_per_run: int = 25
+    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, n: int = 10, files_per_run: int = FILES_PER_RUN
 ) -> DataFrame:
     """Ingest files run by run, refreshing the touched report days after each run; return the report."""
     refresh_report(spark, state, n)
@@ -277,21 +254,33 @@ def latest_deliveries(manifest: DataFrame) -> DataFrame:
     )
 
 
+def _latest_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Parsed lines of each path's latest delivery, one for each line number."""
+    rows = lines.select("file_id", "line_no", "value").join(latest_deliveries(manifest), on="file_id", how="inner")
+    return parse_access_log(rows.select("file_id", "line_no", "value", "path")).dropDuplicates(["path", "line_no"])
+
+
 def merge_redelivered_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """``path, line_no, file_id, value, reject_reason``: one row per line of each path's latest delivery."""
-    latest = latest_deliveries(manifest)
-    rows = lines.select("file_id", "line_no", "value").join(latest, on="file_id", how="inner")
-    parsed = parse_access_log(rows.select("file_id", "line_no", "value", "path"))
-    return parsed.dropDuplicates(["path", "line_no"]).select("path", "line_no", "file_id", "value", "reject_reason")
+    return _latest_lines(lines, manifest).select(*MERGED_COLUMNS)
+
 
+def latest_records_with_stamp(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``file_id, line_no, visitor, url, instant`` of the valid lines that :func:`merge_redelivered_files` keeps.
 
+    Repeated rows of a file go after parsing, when only these columns are left to shuffle.
+    """
+    files = latest_deliveries(manifest).select("file_id")
+    rows = lines.select("file_id", "line_no", "value").join(files, on="file_id", how="left_semi")
+    return valid_records_with_stamp(rows).select("file_id", "line_no", "visitor", "url", "instant").dropDuplicates(["file_id", "line_no"])
+
+
+MERGED_COLUMNS = ["path", "line_no", "file_id", "value", "reject_reason"]
 _MERGED_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("file_id", T.LongType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("reject_reason", T.StringType()),
+        *QUARANTINE_SCHEMA.fields,
+        *[RECORD_SCHEMA[c] for c in RECORD_FIELDS],
     ]
 )
 _DELIVERY_SCHEMA = T.StructType(
@@ -306,26 +295,26 @@ _DELIVERY_SCHEMA = T.StructType(
 def merge_into_table(spark: SparkSession, table: str, lines: DataFrame, deliveries: DataFrame) -> None:
     """Merge the lines of ``deliveries`` into the table at ``table``, keyed by (path, line_no).
 
-    The lines of each path's latest delivery are added once and never
+    The lines of each path's latest delivery are added once, parsed, and never
     rewritten.  The list of deliveries, added last, decides which lines count:
     a later delivery replaces an earlier one whatever the order of merging,
     also if it has no lines.
     """
-    write_version(merge_redelivered_files(lines, deliveries), os.path.join(table, "lines"))
-    write_version(latest_deliveries(deliveries), os.path.join(table, "deliveries"))
+    append_batch(_latest_lines(lines, deliveries).select(*_MERGED_SCHEMA.fieldNames()), os.path.join(table, "lines"))
+    append_batch(latest_deliveries(deliveries), os.path.join(table, "deliveries"))
+
+
+def _merged(spark: SparkSession, table: str) -> DataFrame:
+    latest = latest_deliveries(read_batches(spark, os.path.join(table, "deliveries"), _DELIVERY_SCHEMA))
+    stored = read_batches(spark, os.path.join(table, "lines"), _MERGED_SCHEMA)
+    return stored.join(latest, on=["path", "file_id"], how="left_semi").dropDuplicates(["path", "line_no"])
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """``path, line_no, file_id, value, reject_reason`` of every path's latest delivery merged so far."""
-    latest = latest_deliveries(read_all_versions(spark, os.path.join(table, "deliveries"), _DELIVERY_SCHEMA))
-    stored = read_all_versions(spark, os.path.join(table, "lines"), _MERGED_SCHEMA)
-    return stored.join(latest, on=["path", "file_id"], how="left_semi").dropDuplicates(["path", "line_no"]).select(
-        *_MERGED_SCHEMA.fieldNames()
-    )
+    return _merged(spark, table).select(*MERGED_COLUMNS)
 
 
 def merged_valid_records(spark: SparkSession, table: str) -> DataFrame:
-    """Valid records of the merged table, re-parsed from their stored lines."""
-    from accesslens.operators.parse import valid_records
-
-    return valid_records(read_merged(spark, table).where(F.col("reject_reason").isNull()).select("file_id", "line_no", "value"))
+    """Valid records of the merged table."""
+    return _merged(spark, table).where(F.col("reject_reason").isNull()).select("file_id", "line_no", *RECORD_FIELDS)

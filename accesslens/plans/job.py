@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators.parse import RECORD_FIELDS, parse_access_log
+from accesslens.plans.ingest import split_outcomes
 from accesslens.plans.report import configured_top_n, daily_top_n_report
+from accesslens.sources.batches import append_batch
 from accesslens.sources.text import REPORT_SCHEMA, read_log_lines, read_written_table, write_table
-from accesslens.sources.versioned import write_version
 
 
 def run_daily_top_n_job(
@@ -36,25 +37,19 @@ def run_daily_top_n_job(
     ``inputs`` are files or folders of raw log files, or a DataFrame with their
     lines in a column ``value``.  Of a valid line only the typed fields are kept.
     ``output`` receives ``parsed/`` (records and quarantine, split by an
-    ``outcome`` partition), as a new version of an append-only folder (see
-    :mod:`accesslens.sources.versioned`), and ``report/``, which is replaced.
+    ``outcome`` partition), as a new batch of a table that only grows (see
+    :mod:`accesslens.sources.batches`), and ``report/``, which is replaced.
     """
     top = configured_top_n(spark, n)
     lines = inputs.select("value") if isinstance(inputs, DataFrame) else read_log_lines(spark, inputs)
-    parsed = parse_access_log(lines)
-    valid = F.col("reject_reason").isNull()
-    staged = parsed.select(
-        *[F.col(c) for c in RECORD_FIELDS if c != "day"],
-        F.when(~valid, F.col("value")).alias("value"),
-        "reject_reason",
-        F.when(valid, F.lit("record")).otherwise(F.lit("rejected")).alias("outcome"),
-        "day",
-    )
-    parsed_path = write_version(staged, os.path.join(output, "parsed"), partition_by=("outcome", "day"))
+    parsed = split_outcomes(parse_access_log(lines))
+    fields = [c for c in RECORD_FIELDS if c != "day"]
+    table = os.path.join(output, "parsed")
+    batch = append_batch(parsed.select(*fields, "value", "reject_reason", "outcome", "day"), table, ("outcome", "day"))
     records = (
-        spark.read.schema("url string, visitor string, outcome string, day string")
-        .parquet(parsed_path)
-        .where(F.col("outcome") == "record")
+        spark.read.schema("url string, visitor string, batch bigint, outcome string, day string")
+        .parquet(table)
+        .where((F.col("batch") == batch) & (F.col("outcome") == "record"))
     )
     report_path = os.path.join(output, "report")
     write_table(daily_top_n_report(records, top), report_path, fmt)

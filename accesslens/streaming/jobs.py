@@ -9,12 +9,15 @@ where it left off without losing or double-counting lines:
   split by an ``outcome`` partition column, records further by ``day``.
 * **counting jobs** keep their counts in Spark's state store (no watermark:
   a line is counted in its own day and hour however late it comes) and emit
-  changed counts in ``update`` mode.  ``foreachBatch`` writes the touched day
-  (or bucket) partitions, with those absolute counts merged in, as a new
-  version of an append-only table (:mod:`accesslens.sources.versioned`);
-  replaying a micro-batch writes the same values again, so the table stays
-  exact after a restart.  The daily report is recomputed for touched days
-  from the counts table.
+  changed counts in ``update`` mode.  ``foreachBatch`` appends just those, as
+  absolute values, to a table that only grows (:mod:`accesslens.sources.batches`).
+  Counts never fall, so a key's largest value is its newest, and replaying a
+  micro-batch changes nothing.  The daily report is recomputed for touched
+  days from the counts table.
+
+A table of counts holds every value that a key ever had.  To compact it, write
+the counts as read to a new table while the query is stopped, and go on there
+with the same checkpoint: the state keeps the counts.
 
 For large state, set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider so state lives on local disk instead of the JVM heap.  The
@@ -26,17 +29,16 @@ expected at full volume before the first start.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accesslens.operators.parse import parse_access_log, parse_lines, valid_records_with_stamp
-from accesslens.plans.ingest import RECORD_COLUMNS, QUARANTINE_SCHEMA, RECORD_SCHEMA
+from accesslens.plans.ingest import PARSED_SCHEMA, QUARANTINE_SCHEMA, RECORD_COLUMNS, split_outcomes
 from accesslens.plans.report import report_from_counts, url_and_visitor_rows
-from accesslens.session import materialize
-from accesslens.sources.versioned import read_latest_partitions, write_version
+from accesslens.sources.batches import append_batch, read_batches
 
 LINE_SCHEMA = T.StructType(
     [
@@ -69,21 +71,16 @@ def _run(writer, available_now: bool = True, timeout_seconds: float | None = Non
 # Ingest ------------------------------------------------------------------------------
 
 
-def streaming_ingest(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, sink: str, checkpoint: str, available_now: bool = True
-):
-    """Append parsed lines of listed files to ``sink`` (records and rejects) as they arrive."""
-    files = manifest.select("file_id", "server_id")
-    parsed = parse_access_log(lines.join(files, on="file_id", how="inner"))
-    out = parsed.select(
-        *[c for c in RECORD_SCHEMA.fieldNames() if c != "day"],
-        "value",
-        "reject_reason",
-        F.when(F.col("reject_reason").isNull(), F.lit("record")).otherwise(F.lit("rejected")).alias("outcome"),
-        "day",
-    )
+def streaming_ingest(spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Append parsed lines to ``sink`` (records and rejects) as they arrive.
+
+    Lines meet the manifest when the sink is read, so those of files that are
+    listed later are not lost.
+    """
     writer = (
-        out.writeStream.format("parquet")
+        split_outcomes(parse_access_log(lines))
+        .select(*SINK_SCHEMA.fieldNames())
+        .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .partitionBy("outcome", "day")
@@ -92,15 +89,7 @@ def streaming_ingest(
     return _run(writer, available_now)
 
 
-SINK_SCHEMA = T.StructType(
-    [f for f in RECORD_SCHEMA.fields if f.name != "day"]
-    + [
-        T.StructField("value", T.StringType()),
-        T.StructField("reject_reason", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("day", T.StringType()),
-    ]
-)
+SINK_SCHEMA = T.StructType([f for f in PARSED_SCHEMA.fields if f.name != "server_id"])
 HOURLY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("hour", T.IntegerType()),
@@ -114,7 +103,6 @@ FILE_STATS_SCHEMA = T.StructType(
         T.StructField("file_id", T.LongType()),
         T.StructField("lines", T.LongType()),
         T.StructField("rejected", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 DAY_COUNTS_SCHEMA = T.StructType(
@@ -127,48 +115,22 @@ DAY_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def streamed_records(spark: SparkSession, sink: str) -> DataFrame:
-    """Committed records of a streaming ingest sink (read through its commit log)."""
-    return spark.read.schema(SINK_SCHEMA).parquet(sink).where(F.col("outcome") == "record").select(*RECORD_COLUMNS)
+def _streamed(spark: SparkSession, sink: str, manifest: DataFrame, outcome: str) -> DataFrame:
+    rows = spark.read.schema(SINK_SCHEMA).parquet(sink).where(F.col("outcome") == outcome)
+    return rows.join(manifest.select("file_id", "server_id"), on="file_id", how="inner")
 
 
-def streamed_quarantine(spark: SparkSession, sink: str) -> DataFrame:
-    """Committed rejected lines of a streaming ingest sink."""
-    return (
-        spark.read.schema(SINK_SCHEMA)
-        .parquet(sink)
-        .where(F.col("outcome") == "rejected")
-        .select(*QUARANTINE_SCHEMA.fieldNames())
-    )
+def streamed_records(spark: SparkSession, sink: str, manifest: DataFrame) -> DataFrame:
+    """Committed records of a streaming ingest sink (read through its commit log) whose files are listed."""
+    return _streamed(spark, sink, manifest, "record").select(*RECORD_COLUMNS)
 
 
-# Upserting absolute counts -------------------------------------------------------------------
+def streamed_quarantine(spark: SparkSession, sink: str, manifest: DataFrame) -> DataFrame:
+    """Committed rejected lines of a streaming ingest sink whose files are listed."""
+    return _streamed(spark, sink, manifest, "rejected").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
-def upsert_partitions(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: str,
-    keys: Sequence[str],
-    partition: str,
-    schema: T.StructType,
-    order: int,
-) -> list:
-    """Replace rows of ``table`` by ``updates`` on ``keys``, in the partitions the updates touch.
-
-    The touched partitions are written as a new version of ``table`` (ordered
-    by ``order``, the micro-batch number); readers take each partition from
-    its newest version.  ``updates`` carries absolute values, so applying a
-    micro-batch twice gives the same table.  Returns the touched partition values.
-    """
-    updates = materialize(updates.select(*schema.fieldNames()))
-    touched = [r[0] for r in updates.select(partition).distinct().collect()]
-    if not touched:
-        return []
-    old = read_latest_partitions(spark, table, schema, partition).where(F.col(partition).isin(touched))
-    merged = old.join(updates.select(*keys), on=list(keys), how="left_anti").unionByName(updates)
-    write_version(merged, table, partition_by=(partition,), order=order)
-    return touched
+# Counts ---------------------------------------------------------------------------------------
 
 
 def _update_counts(
@@ -192,13 +154,15 @@ def streaming_hourly_url_counts(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.sparkSession, batch, table, ["day", "hour", "url"], "day", HOURLY_COUNTS_SCHEMA, batch_id)
+        append_batch(batch, table, ("day",))
 
     return _update_counts(counts, on_batch, checkpoint, available_now)
 
 
 def read_hourly_url_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest_partitions(spark, table, HOURLY_COUNTS_SCHEMA, "day").select("day", "hour", "url", "count")
+    """``day, hour, url, count`` as of the last micro-batch."""
+    counts = read_batches(spark, table, HOURLY_COUNTS_SCHEMA)
+    return counts.groupBy("day", "hour", "url").agg(F.max("count").alias("count"))
 
 
 # Daily top-N report ---------------------------------------------------------------------------
@@ -210,8 +174,8 @@ def streaming_daily_top_n(
     """Keep per-day URL and visitor counts as state and the daily report current in ``folder``.
 
     ``<folder>/counts`` holds ``day, is_url, item, count``; ``<folder>/report``
-    the report, both partitioned by day.  After each micro-batch the touched
-    days' report rows are recomputed from the counts table and replaced.
+    the report, both by batch and day.  After each micro-batch the touched
+    days' report rows are recomputed from the counts table and appended.
     """
     from accesslens.operators.parse import valid_records
 
@@ -223,15 +187,12 @@ def streaming_daily_top_n(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        days = upsert_partitions(
-            session, batch, counts_table, ["day", "is_url", "item"], "day", DAY_COUNTS_SCHEMA, batch_id
-        )
-        if not days:
-            return
-        day_counts = read_latest_partitions(session, counts_table, DAY_COUNTS_SCHEMA, "day").where(
-            F.col("day").isin(days)
-        )
-        write_version(report_from_counts(day_counts, n), report_table, partition_by=("day",), order=batch_id)
+        added = append_batch(batch, counts_table, ("day",))
+        stored = read_batches(session, counts_table, DAY_COUNTS_SCHEMA)
+        days = [r[0] for r in stored.where(F.col("batch") == added).select("day").distinct().collect()]
+        if days:
+            touched = stored.where(F.col("day").isin(days)).groupBy("day", "is_url", "item").agg(F.max("count").alias("count"))
+            append_batch(report_from_counts(touched, n), report_table, ("day",))
 
     return _update_counts(counts, on_batch, checkpoint, available_now)
 
@@ -240,25 +201,26 @@ def streaming_daily_top_n(
 
 
 def streaming_reject_monitor(
-    spark: SparkSession, lines: DataFrame, table: str, checkpoint: str, buckets: int = 64, available_now: bool = True
+    spark: SparkSession, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ):
     """Keep ``file_id, lines, rejected`` per file current in ``table`` as lines arrive."""
     stats = (
         parse_lines(lines.select("file_id", "value"))
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
-        .withColumn("bucket", F.pmod(F.col("file_id"), F.lit(buckets)).cast("int"))
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.sparkSession, batch, table, ["file_id"], "bucket", FILE_STATS_SCHEMA, batch_id)
+        append_batch(batch, table)
 
     return _update_counts(stats, on_batch, checkpoint, available_now)
 
 
 def flagged_files(spark: SparkSession, table: str, threshold: float = 0.05) -> DataFrame:
     """``file_id, lines, rejected, reject_share`` of files at or above ``threshold``."""
-    stats = read_latest_partitions(spark, table, FILE_STATS_SCHEMA, "bucket")
+    stats = read_batches(spark, table, FILE_STATS_SCHEMA).groupBy("file_id").agg(
+        F.max("lines").alias("lines"), F.max("rejected").alias("rejected")
+    )
     share = F.col("rejected").cast("double") / F.col("lines")
     return stats.select("file_id", "lines", "rejected", share.alias("reject_share")).where(
         F.col("reject_share") >= threshold

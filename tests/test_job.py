@@ -6,7 +6,6 @@ import os
 from accesslens.operators.parse import valid_records
 from accesslens.plans.job import run_daily_top_n_job
 from accesslens.plans.report import daily_top_n_report
-from accesslens.sources.versioned import latest_version
 
 LINES = [
     'a.example - - [01/Jun/2025:10:00:00 +0000] "GET /x HTTP/1.1" 200 5',
@@ -34,7 +33,7 @@ def test_job_writes_report_and_quarantine(spark, scratch):
         ("20250601", 1, "/x", 2, "a.example", 2),
         ("20250602", 1, "/z", 1, "b.example", 1),
     ]
-    parsed = latest_version(spark, os.path.join(scratch, "out", "parsed"))
+    parsed = os.path.join(scratch, "out", "parsed")
     rejected = spark.read.parquet(parsed).where("outcome = 'rejected'")
     assert sorted((r.value, r.reject_reason) for r in rejected.collect()) == [(LINES[5], "no_match"), (LINES[4], "no_match")]
     assert spark.read.parquet(parsed).where("outcome = 'record' AND value IS NOT NULL").count() == 0

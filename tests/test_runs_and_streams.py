@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from accesslens.operators.parse import valid_records
 from accesslens.plans import ingest
 from accesslens.plans.report import daily_top_n_report
+from accesslens.sources.batches import append_batch, newest, read_batches
 from accesslens.sources.tables import access_lines, log_files
 from accesslens.streaming import jobs as streaming
 
@@ -29,14 +30,13 @@ def test_incremental_ingest_survives_a_stop_before_commit(spark, data_dir, scrat
     state = os.path.join(scratch, "state")
     assert ingest.incremental_ingest(spark, lines, manifest, state, files_per_run=3, max_runs=1) == 1
     # The next run writes its output and stops before recording progress.
-    committed = ingest._committed(spark, state)
-    batch = ingest.next_files(manifest, committed, 3)
-    ingest._write_parsed(ingest._parsed_with_server(lines, batch), os.path.join(state, "runs", "run_id=2"))
+    batch = ingest.next_files(manifest, ingest.read_progress(spark, state), 3)
+    append_batch(ingest._parsed_with_server(lines, batch), os.path.join(state, "parsed"), ("outcome", "day"))
     ingest.incremental_ingest(spark, lines, manifest, state, files_per_run=3)
     batch_records, batch_rejects = ingest.ingest_access_log(spark, lines, manifest, os.path.join(scratch, "batch"))
     assert _rows(ingest.incremental_records(spark, state).select(*ingest.RECORD_COLUMNS)) == _rows(batch_records)
     assert _rows(ingest.incremental_quarantine(spark, state)) == _rows(batch_rejects)
-    ids = [r.file_id for r in ingest._committed(spark, state).collect()]
+    ids = [r.file_id for r in ingest.read_progress(spark, state).collect()]
     assert len(ids) == len(set(ids)) == manifest.count()
 
 
@@ -109,12 +109,12 @@ def test_streaming_ingest_and_hourly_counts_restart(spark, data_dir, scratch):
         if f:
             _arrive(f)
         stream = streaming.read_line_stream(spark, src, file_glob="*.parquet", max_files_per_trigger=1)
-        streaming.streaming_ingest(spark, stream, manifest, sink, ck1)
+        streaming.streaming_ingest(spark, stream, sink, ck1)
         stream = streaming.read_line_stream(spark, src, file_glob="*.parquet", max_files_per_trigger=1)
         streaming.streaming_hourly_url_counts(spark, stream, counts, ck2)
     lines = spark.read.parquet(f"{data_dir}/sf0.001/access_lines.parquet")
     records, _ = ingest.ingest_access_log(spark, lines, manifest, os.path.join(scratch, "batch"))
-    assert _rows(streaming.streamed_records(spark, sink)) == _rows(records)
+    assert _rows(streaming.streamed_records(spark, sink, manifest)) == _rows(records)
     from accesslens.operators.parse import valid_records_with_stamp
 
     want = valid_records_with_stamp(lines).groupBy("day", "hour", "url").count()
@@ -129,3 +129,15 @@ def test_empty_redelivery_removes_the_old_lines_in_either_order(spark, scratch):
         for file_id in order:
             ingest.merge_into_table(spark, f"{scratch}/{name}", lines, files.where(F.col("file_id") == file_id))
         assert [(r.path, r.value) for r in ingest.read_merged(spark, f"{scratch}/{name}").collect()] == [("q", "z")]
+
+
+def test_newest_batch_of_each_key(spark, scratch):
+    table = os.path.join(scratch, "t")
+    one = spark.createDataFrame([("20250601", "a", 1), ("20250602", "b", 2)], "day string, k string, n long")
+    assert read_batches(spark, table, one.schema).count() == 0
+    append_batch(one, table, ("day",))
+    append_batch(spark.createDataFrame([("20250602", "b", 5), ("20250603", "c", 7)], one.schema), table, ("day",))
+    append_batch(one.where("false"), table, ("day",))
+    rows = read_batches(spark, table, one.schema)
+    assert _rows(newest(rows, "day")) == Counter([("20250601", "a", 1), ("20250602", "b", 5), ("20250603", "c", 7)])
+    assert _rows(newest(rows)) == Counter([("20250602", "b", 5), ("20250603", "c", 7)])
