@@ -34,8 +34,8 @@ WITH m AS (
   SELECT *, regexp_extract(g.stamp, '{_STAMP}', ['dd','mon','yy','hh','mi','ss']) AS t FROM m
 ), n AS (
   SELECT *,
-    CASE WHEN ok AND length(t.dd) BETWEEN 1 AND 4 AND length(t.yy) BETWEEN 1 AND 4
-          AND length(t.hh) BETWEEN 1 AND 4 AND length(t.mi) BETWEEN 1 AND 4 AND length(t.ss) BETWEEN 1 AND 4
+    CASE WHEN ok AND TRY_CAST(t.dd AS INTEGER) IS NOT NULL AND TRY_CAST(t.yy AS INTEGER) <= 9999
+          AND TRY_CAST(t.hh AS INTEGER) IS NOT NULL AND TRY_CAST(t.mi AS INTEGER) IS NOT NULL AND TRY_CAST(t.ss AS INTEGER) IS NOT NULL
          THEN list_position({_MONTHS}, lower(t.mon)) END AS mpos,
     CASE WHEN NOT ok THEN NULL WHEN g.bytes = '-' THEN 0::BIGINT
          WHEN regexp_full_match(g.bytes, '[+-]?[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) END AS b
@@ -52,7 +52,8 @@ WITH m AS (
         + CAST(TRY_CAST(t.dd AS BIGINT) - 1 + floor(secs / 86400) AS INTEGER) END AS dt
   FROM d
 ), f AS (
-  SELECT *, ok AND dt IS NOT NULL AND b IS NOT NULL AS valid FROM e
+  SELECT * REPLACE (CASE WHEN dt <= DATE '9999-12-31' THEN dt END AS dt),
+    ok AND dt <= DATE '9999-12-31' AND b IS NOT NULL AS valid FROM e
 )
 SELECT file_id, line_no,
   CASE WHEN valid THEN g.visitor END AS visitor,
@@ -390,3 +391,44 @@ SELECT c.first_day, CAST(v.d - c.first_d AS INTEGER) AS days_later, count(*) AS
 FROM v JOIN c USING (visitor) JOIN n ON n.first_day = c.first_day GROUP BY c.first_day, v.d - c.first_d
 """
 )
+
+_LATEST_VALID = (
+    "SELECT DISTINCT ON (p.file_id, p.line_no) p.*, split_part(p.url, '?', 1) AS page "
+    f"FROM parsed p JOIN ({_LATEST_DELIVERY}) l ON p.file_id = l.file_id WHERE p.reject_reason IS NULL"
+)
+PAGE_MOVES_SQL = _with_parsed(
+    f"""
+, r AS ({_LATEST_VALID})
+, o AS (SELECT visitor, page, instant_utc,
+          lag(page) OVER w AS last_page, lag(instant_utc) OVER w AS last_instant, lead(instant_utc) OVER w AS next_instant
+        FROM r WINDOW w AS (PARTITION BY visitor ORDER BY instant_utc, file_id, line_no))
+, m AS (
+  SELECT CASE WHEN instant_utc - last_instant <= INTERVAL 30 MINUTE THEN last_page END AS from_page, page AS to_page FROM o
+  UNION ALL
+  SELECT page, NULL FROM o WHERE next_instant IS NULL OR next_instant - instant_utc > INTERVAL 30 MINUTE
+)
+SELECT from_page, to_page, count(*) AS moves FROM m GROUP BY from_page, to_page
+"""
+)
+PEAK_REQUEST_RATE_SQL = _with_parsed(
+    f"""
+, r AS ({_LATEST_VALID})
+, l AS (SELECT visitor, instant_utc AS t, count(*) OVER (PARTITION BY visitor ORDER BY instant_utc
+          RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS load FROM r)
+, p AS (SELECT visitor, max(load) AS peak_requests FROM l GROUP BY visitor)
+SELECT visitor, peak_requests, min(t) AS peak_start FROM l JOIN p USING (visitor) WHERE load = peak_requests GROUP BY ALL
+"""
+)
+RELATED_PAGES_SQL = _with_parsed(
+    """
+, v AS (SELECT DISTINCT visitor, split_part(url, '?', 1) AS page FROM valid)
+, c AS (SELECT page, count(*) AS n FROM v GROUP BY page)
+, s AS (SELECT a.page, b.page AS related_page, count(*) AS shared_visitors
+        FROM v a JOIN v b ON a.visitor = b.visitor AND a.page <> b.page GROUP BY ALL)
+, j AS (SELECT s.*, s.shared_visitors / (x.n + y.n - s.shared_visitors) AS similarity
+        FROM s JOIN c x ON s.page = x.page JOIN c y ON s.related_page = y.page)
+SELECT page, related_page, CAST(row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page) AS INTEGER) AS position,
+       shared_visitors, similarity
+FROM j QUALIFY position <= 10
+"""
+)

@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 # The stamp is captured whole (group 4).  Its first alternative also splits a
 # well-formed ``dd/Mon/yyyy:HH:mm:ss`` prefix into groups 5-10; when that fails
 # the second alternative still accepts the stamp, and the day becomes null.
+# Digit runs are read whole, however long.
 # The bytes token is either a signed digit run (group 15) or anything else (16);
 # group 17 is the rest of the line (the referer and agent of the combined format).
 LINE_PATTERN = (
     r"(?s)^(\S+) (\S+) (\S+) "
-    r"\[((\d{1,4})/([A-Za-z]+)/(\d{1,4}):(\d{1,4}):(\d{1,4}):(\d{1,4})(?!\d)[\w:/]*|[\w:/]+)"
+    r"\[((\d++)/([A-Za-z]+)/(\d++):(\d++):(\d++):(\d++)[\w:/]*|[\w:/]+)"
     r"\s([+\-]\d{4})\] "
     r"\"(GET|HEAD|POST)\s(.+?)\s?(?:HTTP/[01|]\.[0-2])?\" "
     r"(\d{3}) (?:([+\-]?\d+)(?!\S)|(\S+))(.*)"
@@ -71,6 +72,9 @@ MONTH_NUMBERS = {
     "november": 11, "december": 12,
 }
 
+#: The day number of 9999-12-31.  Later days, and fields past 32 bits, give no date.
+LAST_EPOCH_DAY = 2932896
+
 REJECT_NO_MATCH = "no_match"
 REJECT_BAD_TIMESTAMP = "bad_timestamp"
 REJECT_BAD_BYTES = "bad_bytes"
@@ -94,15 +98,13 @@ def line_parts(line: Column) -> Column:
 
 
 def day_string(epoch_day: Column) -> Column:
-    """``yyyyMMdd`` text of a day number (days since 1970-01-01), year zero-padded to 4 digits.
+    """``yyyyMMdd`` text of a day number (days since 1970-01-01, up to the year 9999), year zero-padded to 4 digits.
 
     Works on a ``DATE`` built from the number, so the session time zone never matters.
     """
     date = F.date_from_unix_date(epoch_day.cast("int"))
-    year = F.year(date)
-    year_text = F.when(year < 10000, F.lpad(year.cast("string"), 4, "0")).otherwise(year.cast("string"))
     return F.concat(
-        year_text,
+        F.lpad(F.year(date).cast("string"), 4, "0"),
         F.lpad(F.month(date).cast("string"), 2, "0"),
         F.lpad(F.dayofmonth(date).cast("string"), 2, "0"),
     )
@@ -133,18 +135,11 @@ def typed_columns() -> dict[str, Column]:
     """Stage 2: numbers taken from the stage-1 text columns."""
     col = F.col
     month = F.try_element_at(_month_map(), F.lower(col("stamp_month")))
-    raw_seconds = (
-        col("stamp_hour").try_cast("bigint") * 3600
-        + col("stamp_minute").try_cast("bigint") * 60
-        + col("stamp_second").try_cast("bigint")
-    )
-    first_of_month = F.unix_date(F.make_date(col("stamp_year").try_cast("int"), month, F.lit(1)))
-    epoch_day = (
-        first_of_month.cast("bigint")
-        + col("stamp_day").try_cast("bigint")
-        - 1
-        + F.floor(raw_seconds / 86400).cast("bigint")
-    )
+    number = lambda name: col(name).try_cast("int").cast("bigint")
+    raw_seconds = number("stamp_hour") * 3600 + number("stamp_minute") * 60 + number("stamp_second")
+    year = F.when(number("stamp_year") <= 9999, number("stamp_year").cast("int"))
+    first_of_month = F.unix_date(F.make_date(year, month, F.lit(1)))
+    epoch_day = first_of_month.cast("bigint") + number("stamp_day") - 1 + F.floor(raw_seconds / 86400).cast("bigint")
     bytes_sent = F.when(col("bytes_digits") != "", col("bytes_digits").try_cast("bigint")).when(
         col("bytes_other") == "-", F.lit(0).cast("bigint")
     )
@@ -153,7 +148,7 @@ def typed_columns() -> dict[str, Column]:
         F.substring(offset, 2, 2).cast("int") * 3600 + F.substring(offset, 4, 2).cast("int") * 60
     )
     return {
-        "epoch_day": epoch_day,
+        "epoch_day": F.when(epoch_day <= LAST_EPOCH_DAY, epoch_day),
         "second_of_day": F.pmod(raw_seconds, F.lit(86400)),
         "status_code": col("status").cast("int"),
         "bytes_sent": bytes_sent,

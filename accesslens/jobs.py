@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.operators import delivery, labels, linkgraph, parse, ranking, sessions, sketches, traffic
+from accesslens.operators import delivery, labels, linkgraph, parse, ranking, sessions, sketches, traffic, visits
 from accesslens.plans import ingest, report
 from accesslens.plans.job import run_daily_top_n_job
 from accesslens.session import is_directory, materialize, scratch_dir
@@ -219,6 +219,25 @@ def visitor_sessions(spark: SparkSession, tables_dir: str, gap: int = 30) -> Dat
     return sessions.visitor_sessions(_stamped(spark, tables_dir), gap_seconds=gap * 60)
 
 
+def _latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.latest_records_with_stamp(_lines(spark, tables_dir), tables.log_files(spark, tables_dir))
+
+
+def page_moves(spark: SparkSession, tables_dir: str, gap: int = 30) -> DataFrame:
+    """Where sessions start, which page follows which, and where they end; re-delivered files count once."""
+    return visits.page_moves(_latest_records(spark, tables_dir), gap_seconds=gap * 60)
+
+
+def peak_request_rate(spark: SparkSession, tables_dir: str, window: int = 60) -> DataFrame:
+    """Each visitor's largest number of requests within ``window`` seconds; re-delivered files count once."""
+    return visits.peak_request_rate(_latest_records(spark, tables_dir), window)
+
+
+def related_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For each page the n pages whose visitors are most alike."""
+    return visits.related_pages(_records(spark, tables_dir), n)
+
+
 # Approximate statistics ---------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.grammar import day_string
-from accesslens.operators.ranking import rank_by_day, rank_within
+from accesslens.operators.ranking import LEVEL_KEYS, rank_by_day, rank_levels, rank_within
 from accesslens.session import materialize
 
 
@@ -67,9 +67,10 @@ def top_paths_per_day(records: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_urls_by_bytes_per_day(records: DataFrame, n: int = 10) -> DataFrame:
-    """``day, url, bytes, bytes_rank``: where each day's bandwidth goes."""
-    sums = records.groupBy("day", "url").agg(total_bytes().alias("bytes"))
-    return rank_within(sums, ["day"], "bytes", "bytes_rank", n).select("day", "url", "bytes", "bytes_rank")
+    """``day, url, bytes, bytes_rank``: where each day's bandwidth goes; sums past 64 bits rank right but show as null."""
+    sums = records.groupBy("day", "url").agg(F.sum(F.col("bytes_sent").cast("decimal(38,0)")).alias("bytes"))
+    ranked = rank_within(sums, ["day"], "bytes", "bytes_rank", n)
+    return ranked.select("day", "url", F.col("bytes").try_cast("bigint").alias("bytes"), "bytes_rank")
 
 
 def top_not_found_urls_per_day(records: DataFrame, n: int = 10) -> DataFrame:
@@ -119,10 +120,12 @@ def rank_changes_day_over_day(records_with_stamp: DataFrame, n: int = 10) -> Dat
     ``prev_rank - daily_rank``, positive when the URL moved up.
     """
     by_day = materialize(records_with_stamp.groupBy("epoch_day", "url").agg(F.count(F.lit(1)).alias("count")))
-    top = rank_within(by_day, ["epoch_day"], "count", "daily_rank", n, materialized=True)
-    full = rank_within(by_day, ["epoch_day"], "count", "prev_rank", materialized=True)
-    shifted = full.select((F.col("epoch_day") + 1).alias("epoch_day"), "url", "prev_rank")
-    joined = top.join(shifted, on=["epoch_day", "url"], how="left")
+    levels = rank_levels(by_day, ["epoch_day"], "count", "daily_rank").drop(LEVEL_KEYS)
+    top = by_day.join(levels.where(F.col("daily_rank") <= n), ["epoch_day", "count"]).select("epoch_day", "url", "daily_rank")
+    # Only the top URLs look up their count of the day before, and the count its rank.
+    before = by_day.select((F.col("epoch_day") + 1).alias("epoch_day"), "url", F.col("count").alias("prev_count"))
+    ranks = levels.select((F.col("epoch_day") + 1).alias("epoch_day"), F.col("count").alias("prev_count"), F.col("daily_rank").alias("prev_rank"))
+    joined = top.join(before, ["epoch_day", "url"], "left").join(ranks, ["epoch_day", "prev_count"], "left")
     return joined.select(
         day_string(F.col("epoch_day")).alias("day"),
         "url",

@@ -31,6 +31,10 @@ VALID = [
     (BASE.replace("10:00:00", "10:00:00xyz"), "20210305", "/a", 200, 10),
     (BASE.replace("10:00:00", "10:00:00Z"), "20210305", "/a", 200, 10),
     (BASE.replace("Mar", "MAR"), "20210305", "/a", 200, 10),
+    (BASE.replace("10:00:00", "10:00:00123"), "20210305", "/a", 200, 10),
+    (BASE.replace("10:00:00", "10:00:86400"), "20210306", "/a", 200, 10),
+    (BASE.replace("2021", "0" * 30 + "2021"), "20210305", "/a", 200, 10),
+    (BASE.replace("05/Mar/2021:10", "31/Dec/9999:23"), "99991231", "/a", 200, 10),
     (BASE.replace("05/Mar/2021", "29/Feb/2024"), "20240229", "/a", 200, 10),
     (BASE.replace("05/Mar/2021", "29/Feb/2023"), "20230301", "/a", 200, 10),
     (BASE.replace("h1 ", "Empty "), "20210305", "/a", 200, 10),
@@ -43,9 +47,8 @@ VALID = [
 REJECTED = [
     (BASE.replace("GET", "PUT"), "no_match"),
     (BASE.replace("GET", "get"), "no_match"),
-    (BASE.replace("GET /a HTTP/1.0", "\x16\x03\x03\x7f{"), "no_match"),
-    (BASE.replace("GET /a", "/catalogue?page=2"), "no_match"),
-    ("reader17.shop", "no_match"),
+    ("\x01\x02\x03", "no_match"),
+    (BASE.replace("GET", "DELETE"), "no_match"),
     ("", "no_match"),
     (BASE.replace(" -0400", ""), "no_match"),
     (BASE.replace("200", "20"), "no_match"),
@@ -55,7 +58,10 @@ REJECTED = [
     (BASE.replace("Mar", "Xxx"), "bad_timestamp"),
     (BASE.replace("Mar", "03"), "bad_timestamp"),
     (BASE.replace("Mar", "Sept"), "bad_timestamp"),
-    (BASE.replace("10:00:00", "10:00:00123"), "bad_timestamp"),
+    (BASE.replace("10:00:00", "10:00:2147483648"), "bad_timestamp"),
+    (BASE.replace("05/Mar", "99999999999999999999/Mar"), "bad_timestamp"),
+    (BASE.replace("05/Mar/2021:10", "31/Dec/9999:24"), "bad_timestamp"),
+    (BASE.replace("2021", "2147483647"), "bad_timestamp"),
     (BASE.replace("2021", "20211"), "bad_timestamp"),
     (BASE.replace(" 10", " 1.5"), "bad_bytes"),
     (BASE.replace(" 10", " n/a"), "bad_bytes"),
