@@ -8,9 +8,11 @@ character inside a line stays part of that line.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REPORT_SCHEMA = T.StructType(
@@ -48,6 +50,20 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths)).select("value")
 
 
+def read_log_files(spark: SparkSession, files: dict[int, str]) -> DataFrame:
+    """``file_id, value``: one row per line of the given files, each with the number it is listed under.
+
+    Only these files are opened.  Names are taken literally, also if they look like a pattern.
+    """
+    path = lambda location: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location).toUri().getPath()
+    named = [(i, path(location)) for i, location in files.items()]
+    listed = sorted({re.sub(r"([\\{}\[\]*?,])", r"\\\1", location) for location in files.values()})
+    # The path that Spark reports is a URL: without scheme and host, and decoded, it is the path given.
+    shown = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    lines = spark.read.option("lineSep", "\n").text(listed).select("value", F.url_decode(F.replace(shown, F.lit("+"), F.lit("%2B"))).alias("path"))
+    return lines.join(F.broadcast(spark.createDataFrame(named, "file_id bigint, path string")), "path").select("file_id", "value")
+
+
 def _options(fmt: str, csv: dict[str, str]) -> dict[str, str]:
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
