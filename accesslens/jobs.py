@@ -9,7 +9,6 @@ streaming) write them, under the session's checkpoint folder.
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -254,14 +253,14 @@ def approx_distinct_urls_per_day(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_heavy_hitter_urls_per_day(
     spark: SparkSession, tables_dir: str, phi: float = 0.01, eps: float = 0.001
 ) -> DataFrame:
-    """URLs with at least a ``phi`` share of a day's requests (Misra-Gries)."""
+    """URLs with at least a ``phi`` share of a day's requests (a sketch of frequent items)."""
     return sketches.approx_heavy_hitters_per_day(_records(spark, tables_dir), "url", phi, eps)
 
 
 def approx_heavy_hitter_visitors_per_day(
     spark: SparkSession, tables_dir: str, phi: float = 0.01, eps: float = 0.001
 ) -> DataFrame:
-    """Visitors with at least a ``phi`` share of a day's requests (Misra-Gries)."""
+    """Visitors with at least a ``phi`` share of a day's requests (a sketch of frequent items)."""
     return sketches.approx_heavy_hitters_per_day(_records(spark, tables_dir), "visitor", phi, eps)
 
 
@@ -329,9 +328,9 @@ def crawler_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawler_classifier_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crawler scores whose quality is logged from labels held out from training."""
+    """Crawler scores; prints their quality on the labels held out from training."""
     scores = materialize(labels.crawler_classifier_holdout(_stamped(spark, tables_dir), tables.visitor_labels(spark, tables_dir)))
-    logging.getLogger(__name__).info("crawler scores on held-out visitors: %s", labels.holdout_quality(scores))
+    print("crawler scores on held-out visitors:", labels.holdout_quality(scores))
     return scores
 
 

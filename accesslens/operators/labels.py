@@ -108,7 +108,8 @@ def crawler_classifier(records_with_stamp: DataFrame, labels: DataFrame, seed: i
     """``visitor, crawler_score``: probability-like score in [0, 1] for every visitor.
 
     Trained on the latest label of each labelled visitor that has valid
-    records; every visitor with valid records is scored.
+    records; every visitor with valid records is scored.  Without any label to
+    train on, every score is 0.5.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import GBTClassifier
@@ -118,6 +119,8 @@ def crawler_classifier(records_with_stamp: DataFrame, labels: DataFrame, seed: i
     features = materialize(visitor_features(records_with_stamp))
     current = current_visitor_labels(labels).select("visitor", F.col("is_crawler").cast("double").alias("label"))
     train = features.join(current, on="visitor", how="inner")
+    if train.isEmpty():
+        return features.select("visitor", F.lit(0.5).alias("crawler_score"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"),
@@ -146,11 +149,13 @@ def crawler_classifier_holdout(records_with_stamp: DataFrame, labels: DataFrame,
     )
 
 
-def holdout_quality(scores: DataFrame) -> dict[str, float]:
-    """Area under the ROC curve, and agreement at 0.5, on labelled held-out visitors."""
+def holdout_quality(scores: DataFrame) -> dict[str, float | None]:
+    """Area under the ROC curve, and agreement at 0.5, on labelled held-out visitors; None if there are none."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     rows = scores.where("held_out AND is_crawler IS NOT NULL").select(F.col("is_crawler").cast("double").alias("label"), "crawler_score")
+    if rows.isEmpty():
+        return {"area_under_roc": None, "agreement": None}
     agree = F.avg(((F.col("crawler_score") >= 0.5) == (F.col("label") == 1)).cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="crawler_score", labelCol="label", numBins=0).evaluate(rows)
     return {"area_under_roc": area, "agreement": rows.agg(agree).first()[0]}

@@ -4,28 +4,20 @@
   relative standard deviation of 1% keeps every day well inside 5%.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
   an accuracy of 10,000 bounds the rank error by 0.01% of the day's rows.
-* Heavy hitters use Misra-Gries summaries.  Each task counts its own rows and
-  keeps at most k counters per day, where k + 1 >= 1/eps; reducing means
-  subtracting the (k+1)-th largest counter and dropping non-positive ones.
-  Summaries of all tasks are then added up by Spark.  For a day of N rows
-  every estimate lies in [c - eps*N, c], so reporting estimates of at least
-  (phi - eps)*N returns every key with c >= phi*N and none with
-  c < (phi - eps)*N.  Only k rows per day and task are shuffled, however
-  skewed or long-tailed the keys are.
+* Heavy hitters use Spark's ``approx_top_k``, a sketch of frequent items.  For a day
+  of N rows a sketch with room for M keys overrates a key by at most 3.5 * N / M and
+  never underrates it.  With room for at least 10.5 / eps keys, reporting estimates
+  of at least (phi - 2/3 * eps) * N returns every key with c >= phi*N and none with
+  c < (phi - eps)*N.  Only sketches are shuffled, however skewed the keys are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.session import materialize
-
 
 def approx_distinct_per_day(records: DataFrame, key: str, out: str, rsd: float = 0.01) -> DataFrame:
     """``day, <out>``: estimated number of distinct ``key`` values per day."""
@@ -43,86 +35,18 @@ def approx_bytes_quantiles_per_day(records: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction of one day's counters to at most ``k``."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _reduce_table(table: pa.Table, key: str, k: int) -> pa.Table:
-    """Add up counts per (day, key), then keep at most ``k`` counters per day."""
-    summed = table.group_by(["day", key]).aggregate([("est", "sum")]).rename_columns(["day", key, "est"])
-    if summed.num_rows <= k:
-        return summed
-    frame = summed.to_pandas()
-    parts = []
-    for day, group in frame.groupby("day", sort=False):
-        kept = _reduce(group.set_index(key)["est"], k)
-        parts.append(pd.DataFrame({"day": day, key: kept.index.astype(object), "est": kept.values.astype("int64")}))
-    out = pd.concat(parts, ignore_index=True) if parts else frame.iloc[0:0]
-    return pa.Table.from_pandas(out, schema=summed.schema, preserve_index=False)
-
-
-def _summaries(k: int, key: str, spill_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[pa.Table] = []
-        pending_rows = 0
-        totals: list[pa.Table] = []
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            table = pa.Table.from_batches([batch])
-            counted = table.group_by(["day", key]).aggregate([([], "count_all")])
-            counted = counted.rename_columns(["day", key, "est"])
-            totals.append(table.group_by(["day"]).aggregate([([], "count_all")]).rename_columns(["day", "est"]))
-            pending.append(counted)
-            pending_rows += counted.num_rows
-            if pending_rows > spill_rows:
-                merged = _reduce_table(pa.concat_tables(pending), key, k)
-                pending, pending_rows = [merged], merged.num_rows
-        if not pending:
-            return
-        final = _reduce_table(pa.concat_tables(pending), key, k)
-        day_totals = pa.concat_tables(totals).group_by(["day"]).aggregate([("est", "sum")])
-        n = day_totals.num_rows
-        yield from pa.table(
-            {
-                "day": pa.concat_arrays([final.column("day").combine_chunks(), day_totals.column("day").combine_chunks()]),
-                key: pa.concat_arrays(
-                    [final.column(key).combine_chunks(), pa.nulls(n, pa.string())]
-                ),
-                "est": pa.concat_arrays([final.column("est").combine_chunks(), day_totals.column("est_sum").combine_chunks()]),
-                "is_total": pa.array([False] * final.num_rows + [True] * n),
-            }
-        ).to_batches()
-
-    return summarize
-
-
-def approx_heavy_hitters_per_day(
-    records: DataFrame, key: str, phi: float = 0.01, eps: float = 0.001, spill_keys: int = 200_000
-) -> DataFrame:
+def approx_heavy_hitters_per_day(records: DataFrame, key: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
     """``day, <key>, est_count``: keys holding at least a ``phi`` share of a day's rows.
 
     Keys with a share below ``phi - eps`` never appear; ``est_count`` is within
-    ``eps`` times the day's rows of the true count.  ``spill_keys`` bounds the
-    counters a task keeps before reducing early.  Each task counts its Arrow
-    batches with Arrow's own group-by; pandas is used only to reduce counters.
+    ``eps`` times the day's rows of the true count.  ``eps`` is 0.00002 at least.
     """
-    if not 0 < eps <= phi:
-        raise ValueError("need 0 < eps <= phi")
-    k = int(math.ceil(1.0 / eps)) + 1
-    schema = f"day string, {key} string, est long, is_total boolean"
-    partial = records.select("day", key).mapInArrow(_summaries(k, key, max(spill_keys, k)), schema)
-    # Summaries are small (k rows per day and task); keep them once for both uses.
-    merged = materialize(partial.groupBy("day", key, "is_total").agg(F.sum("est").alias("est")))
-    totals = merged.where(F.col("is_total")).select("day", F.col("est").alias("__n"))
-    keys = merged.where(~F.col("is_total")).select("day", key, "est")
-    return (
-        keys.join(totals, on="day", how="inner")
-        .where(F.col("est") >= (F.lit(phi) - F.lit(eps)) * F.col("__n"))
-        .select("day", key, F.col("est").alias("est_count"))
-    )
+    if not 0.00002 <= eps <= phi:
+        raise ValueError("need 0.00002 <= eps <= phi")
+    room = 1 << math.ceil(math.log2(10.5 / eps))
+    tracked = room * 3 // 4  # the sketch keeps a quarter of its room free
+    top = F.call_function("approx_top_k", F.col(key), F.lit(tracked), F.lit(tracked))
+    days = records.groupBy("day").agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    found = days.select("day", "n", F.inline("top").alias("item", "count"))
+    likely = found.where(F.col("count") >= (F.lit(phi) - F.lit(2 * eps / 3)) * F.col("n"))
+    return likely.select("day", F.col("item").alias(key), F.col("count").alias("est_count"))

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from accesslens import jobs
-from accesslens.operators.labels import crawler_classifier, current_visitor_labels, holdout_quality
+from accesslens.operators.labels import crawler_classifier_holdout, crawler_classifier, current_visitor_labels, holdout_quality
 from accesslens.sources.tables import visitor_labels
 
 
@@ -48,3 +48,10 @@ def test_held_out_labels_prove_the_scores(spark, data_dir):
     assert scores.where("crawler_score IS NULL OR crawler_score NOT BETWEEN 0 AND 1").count() == 0
     quality = holdout_quality(scores)
     assert quality["area_under_roc"] >= 0.85 and quality["agreement"] >= 0.9, quality
+
+
+def test_scores_without_labels(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    scores = crawler_classifier_holdout(jobs._stamped(spark, path), visitor_labels(spark, path).where("false"))
+    assert {(r.is_crawler, r.crawler_score) for r in scores.collect()} == {(None, 0.5)}
+    assert holdout_quality(scores) == {"area_under_roc": None, "agreement": None}

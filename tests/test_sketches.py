@@ -45,7 +45,7 @@ def test_heavy_hitters_with_hot_key_and_long_tail(spark):
     rows = [("d1", "hot")] * 3000 + [("d1", f"t{i}") for i in range(6000)] + [("d1", "warm")] * 120
     rows += [("d2", f"x{i % 50}") for i in range(5000)]
     df = spark.createDataFrame(rows, "day string, url string").repartition(16)
-    found = approx_heavy_hitters_per_day(df, "url", phi=0.01, eps=0.002, spill_keys=100).toPandas()
+    found = approx_heavy_hitters_per_day(df, "url", phi=0.01, eps=0.002).toPandas()
     _check_heavy_hitters(found, pd.DataFrame(rows, columns=["day", "url"]), "url", phi=0.01, eps=0.002)
     assert {"hot", "warm"} <= set(found[found.day == "d1"].url)
 
