@@ -78,10 +78,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with exactly one row of each group of equal texts, the one that ``exact_duplicates`` keeps.
 
-    Identifiers may repeat or be null: rows are told apart by a number that is
-    written with them.
+    Identifiers may repeat or be null: rows are told apart by a number, ``__row``,
+    that is written with them.
     """
     rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
     key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
     dropped = exact_duplicates(rows.select(key.alias("key"), text_col), "key", text_col).where("NOT kept")
-    return rows.join(dropped.select(F.col("key.row").alias("__row")), "__row", "left_anti").select(docs.columns)
+    # As a table its size is known: Spark sends it to the texts if it is small, and shuffles them only if not.
+    dropped = materialize(dropped.select(F.col("key.row").alias("__row")))
+    return rows.join(dropped, "__row", "left_anti").select(docs.columns)

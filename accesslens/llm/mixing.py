@@ -120,7 +120,8 @@ def mix_sources(
     with the same sources), ``target`` (of the first source), ``copies`` and
     ``taken`` (words, repeats counted).  The same seed gives the same mix.  An
     empty table gives an empty result; documents of size 0 take no part.
-    The sets of sources, not documents, are summed up on the driver.
+    The sets of sources, not documents, are summed up on the driver, so there should be
+    thousands of them at most: give topics or sites' kinds as sources, not host names.
     Identifiers may repeat or be null, as every row is taken on its own;
     ``row_col``, a number that no two rows share, is passed on to the result.
     """
@@ -198,7 +199,7 @@ def repeat_documents(docs: DataFrame, size: Column, sources: Column, id_col: str
     """``docs`` with each row as many times as ``mix_sources`` takes it; rows that it leaves out are gone.
 
     ``size`` and ``sources`` are expressions over ``docs``.  Rows are told apart by a
-    number that is written with them, so identifiers may repeat or be null.
+    number, ``__row``, that is written with them, so identifiers may repeat or be null.
     """
     rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
     sizes = rows.select(id_col, "__row", size.alias("size"), sources.alias("sources"))

@@ -101,7 +101,7 @@ def _words_followed(docs: DataFrame, text_col: str, words: np.ndarray) -> np.nda
 
     # Dealt by pair first: a task has made its pairs distinct already, so combining them again before the shuffle only takes memory.
     pairs = docs.select(text_col).mapInArrow(run, "pair bigint").repartition("pair").distinct()
-    counts = pairs.groupBy(F.shiftright("pair", 40).alias("at")).count().toPandas()  # one row per word given
+    counts = materialize(pairs.groupBy(F.shiftright("pair", 40).alias("at")).count()).toPandas()  # one row per word given
     out = np.zeros(len(words))
     out[counts["at"].to_numpy(np.int64)] = counts["count"].to_numpy(float)
     return out
