@@ -3,7 +3,8 @@
 Toxic documents go first, then exact copies, then near duplicates; what is left
 is mixed to the sources' weights and encoded.  ``STAGES`` lists each stage's name
 and function of ``(spark, docs, tables_dir)``; ``run`` writes every stage's result as
-Parquet under the checkpoint folder and reads it back for the next.
+Parquet under the checkpoint folder and reads it back for the next.  As a stage gets
+what is written, it first removes the intermediate tables of the stages before.
 """
 
 from __future__ import annotations
@@ -24,21 +25,25 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that differs in white space at most."""
+    remove_staged(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by four fifths of their five-word shingles."""
+    remove_staged(spark)
     return ngram_join.drop_similar_documents(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out so that every source meets its target."""
+    remove_staged(spark)
     return mixing.repeat_documents(docs, F.regexp_count("text", F.lit(WORD)), F.array("source"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's token ids."""
+    remove_staged(spark)
     return bpe.encode_documents(docs, bpe.read_ranks())
 
 
@@ -58,5 +63,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         path = scratch_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-        remove_staged(spark)  # the stage's own intermediate tables
+    remove_staged(spark)
     return docs
