@@ -232,8 +232,9 @@ def similar_documents(
     # Sets that share a part meet under the least name among them.  Most parts belong to one set only: a Bloom filter
     # of the shared ones keeps the others out of the join.
     parts = entered.select("name", F.explode("keys").alias("key"))
+    # Dealt by key first: few sets of a task share a part, so combining before the shuffle takes memory and saves nothing.
     hubs = materialize(
-        parts.groupBy("key").agg(F.min("name").alias("hub"), F.max("name").alias("top")).where("hub <> top").select("key", "hub")
+        parts.repartition("key").groupBy("key").agg(F.min("name").alias("hub"), F.max("name").alias("top")).where("hub <> top").select("key", "hub")
     )
     shared = membership_test(hubs.select("key"))
     meet = materialize(parts.where(shared(F.col("key"))).join(hubs, "key").select("hub", "name").distinct())
