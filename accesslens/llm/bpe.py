@@ -48,7 +48,7 @@ class BytePairCoder:
         self.token_lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self.token_bytes = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), dtype=np.uint8)
-        self.encode_texts = PieceEncoder(self.encode_pieces)
+        self.encode_texts = PieceEncoder(self.encode_pieces, most=300_000)  # kept between tasks, beside whatever runs next
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges to, or NONE; a negative id is padding."""
