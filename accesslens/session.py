@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,11 +61,15 @@ def remove_staged(spark: SparkSession) -> int:
     """
     removed = 0
     while _STAGED:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
-        removed += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        removed += _delete(spark, _STAGED.pop())
     return removed
 
 
+def _delete(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _parquet_can_hold(data_type) -> bool:
     from pyspark.sql import types as T
 
@@ -105,6 +110,23 @@ def materialize(df):
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged(df):
+    """``df`` as ``materialize`` returns it, for the ``with`` block only: its table is deleted at the end.
+
+    What is derived from it must be written before.
+    """
+    before = len(_STAGED)
+    table = materialize(df)
+    own = _STAGED[before:]
+    try:
+        yield table
+    finally:
+        for path in own:
+            _STAGED.remove(path)
+            _delete(df.sparkSession, path)
+
+
 SCAN_PARTITIONS_CONF = "spark.accesslens.scanPartitions"
 
 
