@@ -23,18 +23,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
 from accesslens.llm.hashing import BASE, LOWER, gram_hashes, mix, word_hashes
 from accesslens.llm.url_filter import membership_test, without_ids
-from accesslens.session import materialize
+from accesslens.session import materialize, staged
 
 BAND_GROWTH = 1.25
 BLOCK_SHINGLES = 400_000
 BLOCK_SKETCHES = 8_000
 SKETCH_WORDS = 32
+HOT_PARTS = 1_000
+PASSES = 4
 
 
 def shingle_set(text: str | None, k: int) -> np.ndarray:
@@ -181,6 +183,24 @@ def _in_block_pairs(rows: DataFrame, group: str, weight, most: int) -> DataFrame
     )
 
 
+def _meet_under_hubs(parts: DataFrame) -> DataFrame:
+    """``hub``, ``name`` for every ``name`` of a ``key`` but the least, which is the hub; pairs may repeat.
+
+    Each key's names meet in one task.  The most frequent keys, found with a
+    sketch, are summarised inside the tasks instead, and their rows stay in place.
+    The other keys come in several passes, so that a shuffle holds a share of them.
+    """
+    top = F.call_function("approx_top_k", F.col("key"), F.lit(HOT_PARTS), F.lit(10 * HOT_PARTS))
+    hot = parts.agg(top.alias("top")).select(F.inline("top")).select(F.col("item").alias("key"))
+    hubs = F.broadcast(materialize(parts.join(F.broadcast(hot), "key").groupBy("key").agg(F.min("name").alias("hub"))))
+    pairs = materialize(parts.join(hubs, "key").select("hub", "name").where("hub <> name").distinct())
+    for i in range(PASSES):
+        rest = parts.where(F.pmod("key", F.lit(PASSES)) == i).join(hubs, "key", "left_anti")
+        met = rest.select(F.min("name").over(Window.partitionBy("key")).alias("hub"), "name")
+        pairs = pairs.union(materialize(met.where("hub <> name").distinct()))
+    return pairs
+
+
 def similar_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -222,22 +242,17 @@ def similar_documents(
                 names=["id", "n", "name", "keys", "sketch"],
             )
 
-    entered = materialize(rows.mapInArrow(sketches, "id bigint, n bigint, name bigint, keys array<bigint>, sketch binary"))
-    groups = materialize(
-        entered.where("name IS NOT NULL")
-        .groupBy("name")
-        .agg(F.min("id").alias("first_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
-    )
-
-    # Sets that share a part meet under the least name among them.  Most parts belong to one set only: a Bloom filter
-    # of the shared ones keeps the others out of the join.
-    parts = entered.select("name", F.explode("keys").alias("key"))
-    # Dealt by key first: few sets of a task share a part, so combining before the shuffle takes memory and saves nothing.
-    hubs = materialize(
-        parts.repartition("key").groupBy("key").agg(F.min("name").alias("hub"), F.max("name").alias("top")).where("hub <> top").select("key", "hub")
-    )
-    shared = membership_test(hubs.select("key"))
-    meet = materialize(parts.where(shared(F.col("key"))).join(hubs, "key").select("hub", "name").distinct())
+    schema = "id bigint, n bigint, name bigint, keys array<bigint>, sketch binary"
+    with staged(rows.mapInArrow(sketches, schema)) as entered:  # the keys take more room than all the rest
+        groups = materialize(
+            entered.where("name IS NOT NULL")
+            .groupBy("name")
+            .agg(F.min("id").alias("first_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
+        )
+        # Sets that share a part meet under the least name among them, the part's hub.
+        pairs = _meet_under_hubs(entered.select("name", F.explode("keys").alias("key")))
+        entered = materialize(entered.select("id", "n", "name"))
+    meet = pairs.union(pairs.select("hub", "hub").distinct())
     # A hub that itself meets a lesser one brings its sets along, so most sets travel to one place only.
     above = meet.groupBy(F.col("name").alias("hub")).agg(F.min("hub").alias("above"))
     meet = meet.join(above, "hub").select(F.col("above").alias("hub"), "name").distinct()
