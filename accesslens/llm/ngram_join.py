@@ -7,7 +7,8 @@ shingle flips one of 64 bits.  A shingle that both sets have flips the same bit
 both sketches, so the sketches differ in at most as many bits as the sets in
 shingles, and at least one of the D + 1 parts is equal: a join on equal parts
 finds every similar pair.  Sizes fall into bands so that D suits the documents;
-a set that can be similar to one in the next band is entered there too.
+a set that can be similar to one in the next band is entered there too.  A set
+whose own D is less than its band's enters that many parts and one more.
 
 Sets that share a part meet first as sketches of the whole set, whose distance also
 never exceeds the number of shingles that only one set has.  This parts unlike
@@ -31,7 +32,7 @@ from accesslens.llm.hashing import BASE, LOWER, gram_hashes, mix, word_hashes
 from accesslens.llm.url_filter import membership_test, without_ids
 from accesslens.session import materialize, staged
 
-BAND_GROWTH = 1.25
+BAND_GROWTH = 1.5
 BLOCK_SHINGLES = 400_000
 BLOCK_SKETCHES = 8_000
 SKETCH_WORDS = 32
@@ -45,21 +46,27 @@ def shingle_set(text: str | None, k: int) -> np.ndarray:
     return np.unique(gram_hashes(words, min(k, len(words)))) if len(words) else words
 
 
+def most_apart(n: int, last: int, percent: int) -> int:
+    """The largest symmetric difference between a set of ``n`` shingles and a similar one of at most ``last``."""
+    return (n + min(last, n * 100 // percent)) * (100 - percent) // (100 + percent)
+
+
 def size_bands(percent: int, most: int) -> list[tuple[int, int, int, int]]:
     """Size bands up to ``most``.
 
     Each has its first size, its last size, the largest symmetric difference of
     a similar pair, and the number of spare parts: rather more than the parts
-    that a set of the band leaves empty by chance.
+    that a set of the band leaves empty by chance among those it enters.
     """
     bands, first = [], 1
     while first <= most:
         last = max(first, int(first * BAND_GROWTH))
-        differ = 2 * last * (100 - percent) // (100 + percent)
+        differ = most_apart(last, last, percent)
+        least = -(-first * percent // 100)  # the smallest sets that enter the band leave most parts empty
         spare = 0
-        for _ in range(8):  # more parts leave more of them empty; the smallest sets that enter the band count
-            empty = (differ + 1 + spare) * np.exp(-first * percent / 100 / (differ + 1 + spare))
-            spare = int(np.ceil(empty + 4 * np.sqrt(empty)))
+        for _ in range(8):  # more parts leave more of them empty
+            empty = (most_apart(least, last, percent) + 1 + spare) * np.exp(-least / (differ + 1 + spare))
+            spare = int(np.ceil(empty + 3 * np.sqrt(empty)))
         bands.append((first, last, differ, spare))
         first = last + 1
     return bands
@@ -80,25 +87,25 @@ def _parts(grams: np.ndarray, n_parts: int, salt: int) -> np.ndarray:
 def bucket_keys(grams: np.ndarray, percent: int, bands: list[tuple[int, int, int, int]]) -> np.ndarray:
     """One key for each band and part that the set enters; similar sets that differ have a key in common.
 
-    Parts without a bit set would bring unlike sets together and are not
-    entered.  Of the parts that two similar sets have in common, one more than
-    the spare ones at least, some part has a bit set unless both sets leave more
-    than the spare ones empty.  Such sets also enter their empty parts, under
-    the parts of a second, independent deal.
+    A set enters the first parts only: one more than may differ from any similar
+    set, and the spare ones.  Of the parts that two similar sets both enter, one
+    more than the spare ones at least are equal.  Parts without a bit set would
+    bring unlike sets together and are not entered.  So some equal part has a bit
+    set unless both sets leave more than the spare ones empty.  Such sets also
+    enter their empty parts, under the parts of a second, independent deal.
     """
     n, keys = len(grams), []
     for i, (first, last, differ, spare) in enumerate(bands):
         # In its own band, and in the one above if a similar set there may be large enough.
-        if not differ or not (first <= n <= last or last >= n and n * 100 >= first * percent):
+        if n > last or n * 100 < first * percent or not (apart := most_apart(n, last, percent)):
             continue
-        n_parts = differ + 1 + spare
-        sketch = _parts(grams, n_parts, i)
-        place = np.arange(n_parts, dtype=np.uint64) + np.uint64((i + 1) << 32)
+        place = np.arange(apart + 1 + spare, dtype=np.uint64) + np.uint64((i + 1) << 32)
+        sketch = _parts(grams, differ + 1 + spare, i)[: len(place)]
         own = mix(mix(place) + sketch * np.uint64(BASE))
         keys.append(own[sketch != 0])
         if (empty := own[sketch == 0]).size > spare:
-            again = _parts(grams, differ + 1, i + 1_000_003)
-            second = mix(mix(place[: differ + 1] ^ np.uint64(1 << 63)) + again * np.uint64(BASE))
+            again = _parts(grams, differ + 1, i + 1_000_003)[: apart + 1]
+            second = mix(mix(place[: apart + 1] ^ np.uint64(1 << 63)) + again * np.uint64(BASE))
             keys.append(mix(empty[:, None] * np.uint64(3) + second).ravel())
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 

@@ -97,6 +97,12 @@ def test_similar_sets_share_a_bucket():
             other = np.unique(base[: n + extra - 1])
             own = np.unique(base[:n])
             assert set(ngram_join.bucket_keys(own, percent, bands)) & set(ngram_join.bucket_keys(other, percent, bands)) or len(own) == len(other)
+            for more in range(0, n // 4):  # both have shingles of their own
+                both, either = n - more, n + more
+                if 100 * both < percent * either:
+                    break
+            swapped = np.unique(base[more - 1 : n + more - 1])
+            assert set(ngram_join.bucket_keys(own, percent, bands)) & set(ngram_join.bucket_keys(swapped, percent, bands)) or more <= 1
 
 
 def test_whole_sketches_never_part_similar_sets():
