@@ -271,12 +271,16 @@ def similar_documents(
         near = sketch_links(group.column("n").to_numpy(), whole, group.column("block").to_numpy(), percent)
         return pa.table({c: pa.array([ids[x[k]] for x in near], pa.int64()) for k, c in enumerate("ab")})
 
-    near = connected_components(
-        _in_block_pairs(meet, "hub", F.lit(1), BLOCK_SKETCHES)
-        .join(groups.select("first_id", "n", "sketch"), "first_id")
-        .groupBy("hub", "i", "j")
-        .applyInArrow(compare_sketches, "a bigint, b bigint")
-    )
+    near = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    for i in range(PASSES):  # a sketch travels to every hub of its set: one pass holds a share of the hubs
+        links = (
+            _in_block_pairs(meet.where(F.pmod("hub", F.lit(PASSES)) == i), "hub", F.lit(1), BLOCK_SKETCHES)
+            .join(groups.select("first_id", "n", "sketch"), "first_id")
+            .groupBy("hub", "i", "j")
+            .applyInArrow(compare_sketches, "a bigint, b bigint")
+        )
+        near = near.union(materialize(links.distinct()))
+    near = connected_components(near)
     # Each text goes to one place now: where all sets are that it may be linked with, directly or not.
     near = near.union(near.select("component", "component").distinct()).toDF("first_id", "near")
     near = materialize(near.join(groups.select("first_id", "n"), "first_id"))
