@@ -2,10 +2,10 @@
 
 A document is the set of its word shingles.  For a pair of sets that is similar
 enough, the symmetric difference has at most D shingles, where D follows from
-their sizes.  Shingles are dealt by hash into D + 1 parts, and in each part every
-shingle flips one of 64 bits.  A shingle that both sets have flips the same bit in
-both sketches, so the sketches differ in at most as many bits as the sets in
-shingles, and at least one of the D + 1 parts is equal: a join on equal parts
+their sizes.  Shingles are dealt by hash into D + 1 parts, and in each part the
+shingles' hashes are combined by XOR.  A shingle that both sets have flips the same
+bits in both sketches, so the sketches differ in at most as many parts as the sets
+in shingles, and at least one of the D + 1 parts is equal: a join on equal parts
 finds every similar pair.  Sizes fall into bands so that D suits the documents;
 a set that can be similar to one in the next band is entered there too.  A set
 whose own D is less than its band's enters that many parts and one more.
@@ -73,11 +73,14 @@ def size_bands(percent: int, most: int) -> list[tuple[int, int, int, int]]:
 
 
 def _parts(grams: np.ndarray, n_parts: int, salt: int) -> np.ndarray:
-    """The parity sketch of each part."""
+    """The parity sketch of each part: 64 parities, each over a random half of the part's shingles.
+
+    Flipping a single bit for each shingle would leave small parts few values, and unlike sets would meet by chance.
+    """
     h = mix(grams ^ np.uint64(salt))
     part = h % np.uint64(n_parts)
     order = np.argsort(part)
-    part, bits = part[order], np.uint64(1) << (h[order] >> np.uint64(58))
+    part, bits = part[order], mix(h[order])
     starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
     out = np.zeros(n_parts, dtype=np.uint64)
     out[part[starts]] = np.bitwise_xor.reduceat(bits, starts)
