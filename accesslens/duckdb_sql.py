@@ -392,6 +392,17 @@ FROM v JOIN c USING (visitor) JOIN n ON n.first_day = c.first_day GROUP BY c.fir
 """
 )
 
+ACTIVE_VISITORS_SQL = _with_parsed(
+    """
+, v AS (SELECT DISTINCT visitor, day,
+          make_date(CAST(day[1:4] AS INTEGER), CAST(day[5:6] AS INTEGER), CAST(day[7:8] AS INTEGER)) AS d FROM valid)
+, e AS (SELECT DISTINCT day, d FROM v)
+SELECT e.day, count(DISTINCT visitor) FILTER (WHERE v.d = e.d) AS visitors_1d,
+       count(DISTINCT visitor) FILTER (WHERE v.d > e.d - 7) AS visitors_7d, count(DISTINCT visitor) AS visitors_30d
+FROM e JOIN v ON v.d BETWEEN e.d - 29 AND e.d GROUP BY e.day
+"""
+)
+
 _LATEST_VALID = (
     "SELECT DISTINCT ON (p.file_id, p.line_no) p.*, split_part(p.url, '?', 1) AS page "
     f"FROM parsed p JOIN ({_LATEST_DELIVERY}) l ON p.file_id = l.file_id WHERE p.reject_reason IS NULL"

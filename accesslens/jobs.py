@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.operators import delivery, labels, linkgraph, parse, ranking, sessions, sketches, traffic, visits
+from accesslens.operators import delivery, labels, linkgraph, parse, ranking, sessions, sharing, sketches, traffic, visits
 from accesslens.plans import ingest, report
 from accesslens.plans.job import run_daily_top_n_job
 from accesslens.session import is_directory, materialize, scratch_dir
@@ -193,6 +193,11 @@ def visitor_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.visitor_return_cohorts(_stamped(spark, tables_dir))
 
 
+def active_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different visitors came within a day, a week and a month, followed day by day."""
+    return traffic.active_visitors(_stamped(spark, tables_dir))
+
+
 def agent_families_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combined-format requests and visitors per day and user-agent family."""
     return traffic.agent_families_per_day(_stamped(spark, tables_dir))
@@ -414,6 +419,15 @@ def write_report(
     return text.read_written_table(spark, path, text.REPORT_SCHEMA, format)
 
 
+def shareable_log(spark: SparkSession, tables_dir: str, secret: str = "sample-secret", path: str | None = None) -> DataFrame:
+    """Records without personal details, written to a new table partitioned by day; returns it read back."""
+    path = _folder(spark, path, "shared-log")
+    shared = sharing.shareable_records(_records(spark, tables_dir), secret)
+    # Files of even size: small days are written by one task, large ones by several.
+    shared.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(path)
+    return spark.read.schema(sharing.SHARED_SCHEMA).parquet(path).select(sharing.SHARED_SCHEMA.names)
+
+
 # Streaming jobs -----------------------------------------------------------------------------------
 
 

@@ -201,6 +201,29 @@ def visitor_return_cohorts(records_with_stamp: DataFrame) -> DataFrame:
     )
 
 
+def active_visitors(records_with_stamp: DataFrame) -> DataFrame:
+    """``day, visitors_1d, visitors_7d, visitors_30d``: distinct visitors of the 1, 7 and 30 days up to each day.
+
+    A visitor counts from a day with a record until the period has passed or its
+    next such day comes.  So every active day adds one to the count and later takes
+    one off, and the counts are running sums over the days: no visitor is
+    copied to each day that it counts for.
+    """
+    days = records_with_stamp.select("visitor", F.col("epoch_day").cast("bigint").alias("at")).distinct()
+    following = F.lead("at").over(Window.partitionBy("visitor").orderBy("at"))
+    periods = (1, 7, 30)
+    step = lambda at, counts: F.struct(at.alias("at"), *[F.lit(c).alias(f"visitors_{n}d") for n, c in zip(periods, counts)])
+    steps = [step(F.col("at"), [1] * len(periods))]
+    for n in periods:
+        steps.append(step(F.least(F.col("at") + n, "following"), [-(n == m) for m in periods]))
+    changes = days.withColumn("following", following).select(F.inline(F.array(*steps)))
+    names = [f"visitors_{n}d" for n in periods]
+    by_day = changes.groupBy("at").agg(*[F.sum(c).alias(c) for c in names])
+    so_far = Window.orderBy("at")  # one row for each day of the log
+    running = by_day.select("at", *[F.sum(c).over(so_far).alias(c) for c in names])
+    return running.where("visitors_1d > 0").select(day_string(F.col("at")).alias("day"), *names)
+
+
 # The quoted referer right after the bytes token of a combined-format line.
 REFERER_PATTERN = r'^\s+"([^"]*)"'
 # Host of an absolute URL: after the scheme, up to a slash, query, fragment or port.

@@ -4,6 +4,7 @@ import datetime
 
 from accesslens.operators.sessions import visitor_sessions
 from accesslens.operators.traffic import (
+    active_visitors,
     broken_links,
     daily_request_totals,
     status_counts_by_day,
@@ -61,3 +62,18 @@ def test_return_cohorts(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("19700101", 0, 2, 1.0), ("19700101", 2, 1, 0.5), ("19700102", 0, 1, 1.0), ("19700102", 1, 1, 1.0)
     }
+
+
+def test_active_visitors_over_gaps(spark):
+    """Days from year 25 to the last that there is, with visitors away for a week or a month, to the day."""
+    last = datetime.date(9999, 12, 31).toordinal()
+    start = datetime.date(25, 1, 1).toordinal()
+    days = {"a": [0, 1, 7, 14, 44, 75], "b": [0, 6, 36], "c": [29, 30, 31, 60], "d": [last - start, last - start - 3]}
+    epoch = datetime.date(1970, 1, 1).toordinal()
+    rows = [(v, start + d - epoch) for v, own in days.items() for d in own for _ in range(2)]
+    found = {r["day"]: tuple(r)[1:] for r in active_visitors(spark.createDataFrame(rows, "visitor string, epoch_day int")).collect()}
+    want = {}
+    for end in {d for own in days.values() for d in own}:
+        name = datetime.date.fromordinal(start + end)
+        want[f"{name.year:04d}{name:%m%d}"] = tuple(sum(any(end - n < d <= end for d in own) for own in days.values()) for n in (1, 7, 30))
+    assert found == want
