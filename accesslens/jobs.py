@@ -361,7 +361,7 @@ def ingest_access_log(spark: SparkSession, tables_dir: str, path: str | None = N
 
 
 def incremental_ingest(
-    spark: SparkSession, tables_dir: str, state: str | None = None, files_per_run: int = ingest.FILES_PER_RUN
+    spark: SparkSession, tables_dir: str, state: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:
     """Ingest listed files run after run until all are in; returns the committed records."""
     state = _folder(spark, state, "incremental")
@@ -370,7 +370,7 @@ def incremental_ingest(
 
 
 def daily_report_upsert(
-    spark: SparkSession, tables_dir: str, n: int = 10, state: str | None = None, files_per_run: int = ingest.FILES_PER_RUN
+    spark: SparkSession, tables_dir: str, n: int = 10, state: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:
     """Keep the daily report current as files arrive, replacing only touched days; returns the final report."""
     return ingest.daily_report_upsert(

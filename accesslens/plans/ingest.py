@@ -18,6 +18,10 @@ output as one batch, then adds its files and the batch's number to the progress
 table: that is its commit.  Readers take the batches that the progress table
 names, so a run stopped before its commit is simply done again with the same
 files, and its first output is ignored.  No file is ingested twice or skipped.
+
+Unless told a number, a run takes the oldest three quarters of the waiting files.  A
+backlog ten times as long then needs one or two more runs, not ten times as
+many, and the lines are scanned as few times.
 """
 
 from __future__ import annotations
@@ -68,7 +72,7 @@ PARSED_SCHEMA = T.StructType(
         RECORD_SCHEMA["day"],
     ]
 )
-FILES_PER_RUN = 250
+SMALL_RUN = 250  # so few waiting files are taken at once
 
 
 def _parsed_with_server(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -129,38 +133,54 @@ def read_progress(spark: SparkSession, state: str) -> DataFrame:
     return read_batches(spark, os.path.join(state, "progress"), _PROGRESS_SCHEMA).drop("batch")
 
 
-def next_files(manifest: DataFrame, progress: DataFrame, files_per_run: int) -> DataFrame:
-    """The next ``files_per_run`` manifest rows not yet ingested, in arrival order."""
+def next_files(manifest: DataFrame, progress: DataFrame, files_per_run: int | None = None, most: int | None = None) -> DataFrame:
+    """The next ``files_per_run`` manifest rows not yet ingested, in arrival order.
+
+    Without a number, about the oldest three quarters of them, or about ``most`` if that is less.  Files that
+    arrived at the same time stay together.
+    """
     pending = manifest.join(progress.select("file_id"), on="file_id", how="left_anti")
-    return pending.orderBy("received_at", "file_id").limit(files_per_run)
+    if files_per_run is not None:
+        return pending.orderBy("received_at", "file_id").limit(files_per_run)
+    waiting = pending.count()
+    if waiting <= SMALL_RUN:
+        return pending
+    share = min(0.75, (most or waiting) / waiting)
+    arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
+    last = pending.agg(F.percentile_approx(arrival, share, 10_000)).first()[0]
+    return pending.where(F.coalesce(arrival <= F.lit(last), F.lit(True)))
 
 
 def run_next_files(
     spark: SparkSession,
     manifest: DataFrame,
     state: str,
-    files_per_run: int,
+    files_per_run: int | None,
     parse: Callable[[DataFrame], DataFrame],
+    most: int | None = None,
 ) -> int | None:
     """Ingest the next files as one run; return its run number, or None when nothing is left.
 
     ``parse`` turns the run's manifest rows into rows with ``outcome`` and ``day``.  They are
     appended to ``<state>/parsed``; then the run's files and the number of that
-    batch are added to ``<state>/progress``: the commit.
+    batch are added to ``<state>/progress``: the commit.  See :func:`next_files` for the
+    size of a run.
     """
     ensure_checkpoint_dir(spark)
     progress = read_progress(spark, state)
     run = (progress.agg(F.max("run_id")).first()[0] or 0) + 1
-    files = materialize(next_files(manifest, progress, files_per_run))  # a table, so that Spark knows its size
+    files = materialize(next_files(manifest, progress, files_per_run, most))  # a table, so that Spark knows its size
     if files.isEmpty():
         return None
-    output = append_batch(parse(files), os.path.join(state, "parsed"), ("outcome", "day"))
+    # Every scan task has lines of many days: dealt by day first, they make few files of even size.
+    parsed = parse(files).hint("rebalance", F.col("day"))
+    output = append_batch(parsed, os.path.join(state, "parsed"), ("outcome", "day"))
     done = files.select("file_id", F.lit(run).alias("run_id"), F.lit(output).alias("output"))
     append_batch(done.coalesce(1), os.path.join(state, "progress"))
     return run
 
 
-def ingest_run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, files_per_run: int) -> int | None:
+def ingest_run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, files_per_run: int | None = None) -> int | None:
     """One run over a table of lines; see :func:`run_next_files`."""
 
     def parse(files: DataFrame) -> DataFrame:
@@ -188,7 +208,7 @@ def incremental_quarantine(spark: SparkSession, state: str) -> DataFrame:
 
 
 def incremental_ingest(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, files_per_run: int = FILES_PER_RUN,
+    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, files_per_run: int | None = None,
     max_runs: int | None = None,
 ) -> int:
     """Run :func:`ingest_run` until every listed file is ingested (or ``max_runs``); return runs done."""
@@ -230,7 +250,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def daily_report_upsert(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, n: int = 10, files_per_run: int = FILES_PER_RUN
+    spark: SparkSession, lines: DataFrame, manifest: DataFrame, state: str, n: int = 10, files_per_run: int | None = None
 ) -> DataFrame:
     """Ingest files run by run, refreshing the touched report days after each run; return the report."""
     refresh_report(spark, state, n)

@@ -141,3 +141,19 @@ def test_newest_batch_of_each_key(spark, scratch):
     rows = read_batches(spark, table, one.schema)
     assert _rows(newest(rows, "day")) == Counter([("20250601", "a", 1), ("20250602", "b", 5), ("20250603", "c", 7)])
     assert _rows(newest(rows)) == Counter([("20250602", "b", 5), ("20250603", "c", 7)])
+
+
+def test_a_long_backlog_needs_few_runs(spark, scratch):
+    at = datetime.datetime(2025, 6, 1)
+    files = [(i * 7919 % 4001, 1, at + datetime.timedelta(minutes=i // 2)) for i in range(1, 4001)]
+    manifest = spark.createDataFrame(files, "file_id bigint, server_id int, received_at timestamp")
+    # Made-up lines, one a file.
+    line = F.concat(F.lit("v"), "file_id", F.lit('.example - - [01/Jun/2025:10:00:00 +0000] "GET / HTTP/1.1" 200 5'))
+    lines = manifest.select("file_id", F.lit(1).cast("bigint").alias("line_no"), line.alias("value"))
+    state = os.path.join(scratch, "state")
+    assert 1 < ingest.incremental_ingest(spark, lines, manifest, state) <= 6
+    assert _rows(ingest.incremental_records(spark, state).select("file_id")) == Counter((f[0],) for f in files)
+    # Runs follow the order of arrival.
+    runs = ingest.read_progress(spark, state).join(manifest, "file_id").groupBy("run_id").agg(F.min("received_at"), F.max("received_at"))
+    spans = sorted(tuple(r) for r in runs.collect())
+    assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
