@@ -232,15 +232,16 @@ def refresh_report(spark: SparkSession, state: str, n: int = 10) -> list[str]:
     """
     ensure_checkpoint_dir(spark)
     reported = read_batches(spark, os.path.join(state, "report_progress"), T.StructType([T.StructField("run_id", T.IntegerType())]))
-    pending = read_progress(spark, state).select("run_id").distinct().join(reported, on="run_id", how="left_anti")
-    runs = sorted(r[0] for r in pending.collect())
+    pending = read_progress(spark, state).select("run_id", "output").distinct().join(reported, on="run_id", how="left_anti")
+    runs = {r["run_id"]: r["output"] for r in pending.collect()}
     if not runs:
         return []
-    records = incremental_records(spark, state)
-    days = sorted(r[0] for r in records.where(F.col("run_id").isin(runs)).select("day").distinct().collect())
+    added = _records(read_batches(spark, os.path.join(state, "parsed"), PARSED_SCHEMA)).where(F.col("batch").isin(list(runs.values())))
+    days = sorted(r[0] for r in added.select("day").distinct().collect())
     if days:
+        records = incremental_records(spark, state)
         append_batch(daily_top_n_report(records.where(F.col("day").isin(days)), n), os.path.join(state, "report"), ("day",))
-    append_batch(spark.createDataFrame([(r,) for r in runs], "run_id int").coalesce(1), os.path.join(state, "report_progress"))
+    append_batch(spark.createDataFrame([(r,) for r in sorted(runs)], "run_id int").coalesce(1), os.path.join(state, "report_progress"))
     return days
 
 
