@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +70,40 @@ def _delete(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Session settings for the ``with`` block only."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+SPLIT_CONF = "spark.sql.files.maxPartitionBytes"
+FILE_COST_CONF = "spark.sql.files.openCostInBytes"
+SPLIT_BYTES = 32 << 20
+
+
+def small_scans(spark):
+    """For the ``with`` block, scan tasks read 32 MB at most, or less if the session says so.
+
+    Compressed log lines grow fivefold and more in memory.  A task that sorts or groups
+    what it scanned would hold all of a 128 MB split.
+    """
+    to_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if to_bytes(spark.conf.get(SPLIT_CONF)) <= SPLIT_BYTES:
+        return nullcontext()
+    # As many small files in a task as before.
+    return settings(spark, {SPLIT_CONF: str(SPLIT_BYTES), FILE_COST_CONF: str(min(to_bytes(spark.conf.get(FILE_COST_CONF)), SPLIT_BYTES // 32))})
+
+
 def _parquet_can_hold(data_type) -> bool:
     from pyspark.sql import types as T
 
@@ -101,12 +135,8 @@ def materialize(df):
         return df.checkpoint(eager=True)
     path = scratch_dir(spark, "stage")
     _STAGED.append(path)
-    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
-    spark.conf.set(FREE_SHUFFLES_CONF, "true")  # nothing reads them once the table is written
-    try:
+    with settings(spark, {FREE_SHUFFLES_CONF: "true"}), small_scans(spark):  # nothing reads shuffles once the table is written
         df.write.mode("errorifexists").parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES_CONF, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -3,7 +3,7 @@
 import os
 from urllib.parse import urlparse
 
-from accesslens.session import staged
+from accesslens.session import SPLIT_CONF, settings, small_scans, staged
 
 
 def test_staged_table_lasts_for_its_block(spark):
@@ -11,3 +11,15 @@ def test_staged_table_lasts_for_its_block(spark):
         files = [urlparse(f).path for f in table.inputFiles()]
         assert table.count() == 3 and all(map(os.path.exists, files))
     assert files and not any(map(os.path.exists, files))
+
+
+def test_small_scans_bound_a_task_and_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(SPLIT_CONF)
+    with small_scans(spark):
+        assert int(spark.conf.get(SPLIT_CONF)) == 32 << 20
+        with small_scans(spark):
+            pass
+        assert int(spark.conf.get(SPLIT_CONF)) == 32 << 20
+    assert spark.conf.get(SPLIT_CONF) == before
+    with settings(spark, {SPLIT_CONF: "1m"}), small_scans(spark):
+        assert spark.conf.get(SPLIT_CONF) == "1m"
