@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accesslens.session import is_directory
+from accesslens.session import is_directory, small_scans
 
 
 def append_batch(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
     """Append ``df`` to ``table`` as a new batch; returns its number, larger than those before."""
     batch = time.time_ns() // 1000
-    df.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch", *partition_by).parquet(table)
+    with small_scans(df.sparkSession):
+        df.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch", *partition_by).parquet(table)
     return batch
 
 
