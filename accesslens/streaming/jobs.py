@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from accesslens.operators.parse import parse_access_log, parse_lines, valid_records_with_stamp
 from accesslens.plans.ingest import PARSED_SCHEMA, QUARANTINE_SCHEMA, RECORD_COLUMNS, split_outcomes
 from accesslens.plans.report import report_from_counts, url_and_visitor_rows
+from accesslens.session import small_scans
 from accesslens.sources.batches import append_batch, read_batches
 
 LINE_SCHEMA = T.StructType(
@@ -61,8 +62,9 @@ def read_line_stream(
     return reader.parquet(folder).select("file_id", "line_no", "value")
 
 
-def _run(writer, available_now: bool = True, timeout_seconds: float | None = None):
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _run(spark: SparkSession, writer, available_now: bool = True, timeout_seconds: float | None = None):
+    with small_scans(spark):  # a query keeps the settings it starts with
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination(timeout_seconds)
     return query
@@ -86,7 +88,7 @@ def streaming_ingest(spark: SparkSession, lines: DataFrame, sink: str, checkpoin
         .partitionBy("outcome", "day")
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 SINK_SCHEMA = T.StructType([f for f in PARSED_SCHEMA.fields if f.name != "server_id"])
@@ -137,7 +139,7 @@ def _update_counts(
     counts: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
 ):
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    return _run(writer, available_now)
+    return _run(counts.sparkSession, writer, available_now)
 
 
 # Hourly URL counts -------------------------------------------------------------------------
