@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.session import materialize
+
 
 def visitor_sessions(records_with_stamp: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 86400) -> DataFrame:
     """``visitor, session_start, session_end, requests``.
@@ -26,8 +28,9 @@ def visitor_sessions(records_with_stamp: DataFrame, gap_seconds: int = 1800, buc
         records_with_stamp.select("visitor", F.unix_seconds("instant").alias("t"))
         .groupBy("visitor", "t")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("bucket", F.floor(F.col("t") / bucket_seconds))
     )
+    # Written once, so that no task that parses lines also has to hold a large share of the instants.
+    instants = materialize(instants).withColumn("bucket", F.floor(F.col("t") / bucket_seconds))
     in_bucket = Window.partitionBy("visitor", "bucket").orderBy("t")
     flagged = instants.withColumn("prev", F.lag("t").over(in_bucket)).withColumn(
         "head", (F.col("prev").isNull() | (F.col("t") - F.col("prev") > gap_seconds)).cast("int")
