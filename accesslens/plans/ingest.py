@@ -276,9 +276,13 @@ def latest_deliveries(manifest: DataFrame) -> DataFrame:
 
 
 def _latest_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Parsed lines of each path's latest delivery, one for each line number."""
-    rows = lines.select("file_id", "line_no", "value").join(latest_deliveries(manifest), on="file_id", how="inner")
-    return parse_access_log(rows.select("file_id", "line_no", "value", "path")).dropDuplicates(["path", "line_no"])
+    """Parsed lines of each path's latest delivery, one for each line number.
+
+    Repeated rows go before parsing, when only the line itself is there to shuffle.
+    """
+    files = latest_deliveries(manifest).select("file_id", "path")
+    rows = lines.select("file_id", "line_no", "value").join(files.select("file_id"), on="file_id", how="left_semi")
+    return parse_access_log(rows.dropDuplicates(["file_id", "line_no"]).join(files, on="file_id"))
 
 
 def merge_redelivered_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -309,6 +313,7 @@ _DELIVERY_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("file_id", T.LongType()),
         T.StructField("received_at", T.TimestampType()),
+        T.StructField("output", T.LongType()),
     ]
 )
 
@@ -319,16 +324,19 @@ def merge_into_table(spark: SparkSession, table: str, lines: DataFrame, deliveri
     The lines of each path's latest delivery are added once, parsed, and never
     rewritten.  The list of deliveries, added last, decides which lines count:
     a later delivery replaces an earlier one whatever the order of merging,
-    also if it has no lines.
+    also if it has no lines.  It names the batch that holds them, so lines merged
+    twice count once.
     """
-    append_batch(_latest_lines(lines, deliveries).select(*_MERGED_SCHEMA.fieldNames()), os.path.join(table, "lines"))
-    append_batch(latest_deliveries(deliveries), os.path.join(table, "deliveries"))
+    output = append_batch(_latest_lines(lines, deliveries).select(*_MERGED_SCHEMA.fieldNames()), os.path.join(table, "lines"))
+    append_batch(latest_deliveries(deliveries).withColumn("output", F.lit(output)), os.path.join(table, "deliveries"))
 
 
 def _merged(spark: SparkSession, table: str) -> DataFrame:
-    latest = latest_deliveries(read_batches(spark, os.path.join(table, "deliveries"), _DELIVERY_SCHEMA))
-    stored = read_batches(spark, os.path.join(table, "lines"), _MERGED_SCHEMA)
-    return stored.join(latest, on=["path", "file_id"], how="left_semi").dropDuplicates(["path", "line_no"])
+    deliveries = read_batches(spark, os.path.join(table, "deliveries"), _DELIVERY_SCHEMA)
+    latest = deliveries.groupBy("path").agg(F.max(F.struct("received_at", "file_id", "output")).alias("d"))
+    stored = read_batches(spark, os.path.join(table, "lines"), _MERGED_SCHEMA).join(latest.select("path", "d.file_id", "d.output"), on=["path", "file_id"])
+    # Deliveries merged before batches were named have no output: all their lines count.
+    return stored.where(F.col("output").isNull() | (F.col("batch") == F.col("output"))).drop("output")
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:

@@ -157,3 +157,11 @@ def test_a_long_backlog_needs_few_runs(spark, scratch):
     runs = ingest.read_progress(spark, state).join(manifest, "file_id").groupBy("run_id").agg(F.min("received_at"), F.max("received_at"))
     spans = sorted(tuple(r) for r in runs.collect())
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_lines_merged_twice_count_once(spark, scratch):
+    lines = spark.createDataFrame([(1, 1, "x"), (1, 1, "x"), (1, 2, "x")], "file_id bigint, line_no bigint, value string")
+    files = spark.createDataFrame([(1, "p", datetime.datetime(2025, 6, 1))], "file_id bigint, path string, received_at timestamp")
+    for _ in range(2):
+        ingest.merge_into_table(spark, f"{scratch}/t", lines, files)
+    assert sorted((r.path, r.line_no) for r in ingest.read_merged(spark, f"{scratch}/t").collect()) == [("p", 1), ("p", 2)]
