@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from accesslens.session import settings
+
+# Spark looks up every path in a task of its own unless told a smaller number of tasks.
+LISTING_TASKS_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("day", T.StringType()),
@@ -55,12 +60,15 @@ def read_log_files(spark: SparkSession, files: dict[int, str]) -> DataFrame:
 
     Only these files are opened.  Names are taken literally, also if they look like a pattern.
     """
-    path = lambda location: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location).toUri().getPath()
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path  # looked up once, as that is slow
+    path = lambda location: hadoop_path(location).toUri().getPath()
     named = [(i, path(location)) for i, location in files.items()]
     listed = sorted({re.sub(r"([\\{}\[\]*?,])", r"\\\1", location) for location in files.values()})
     # The path that Spark reports is a URL: without scheme and host, and decoded, it is the path given.
     shown = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    lines = spark.read.option("lineSep", "\n").text(listed).select("value", F.url_decode(F.replace(shown, F.lit("+"), F.lit("%2B"))).alias("path"))
+    with settings(spark, {LISTING_TASKS_CONF: str(4 * spark.sparkContext.defaultParallelism)}):
+        text = spark.read.option("lineSep", "\n").text(listed)
+    lines = text.select("value", F.url_decode(F.replace(shown, F.lit("+"), F.lit("%2B"))).alias("path"))
     return lines.join(F.broadcast(spark.createDataFrame(named, "file_id bigint, path string")), "path").select("file_id", "value")
 
 
