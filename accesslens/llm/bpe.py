@@ -27,6 +27,8 @@ from accesslens.llm.pieces import PieceEncoder, in_groups
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDTHS = (1, 2, 4, 6, 8, 12, 16, 24, 32, 64, 128)
 NONE = np.int64(1 << 40)
+MATRIX_CELLS = 250_000  # each round copies a matrix several times
+GROUP_CHARS = 500_000
 
 
 class BytePairCoder:
@@ -75,7 +77,7 @@ class BytePairCoder:
         for width in WIDTHS:
             rows = np.flatnonzero((lengths > least) & (lengths <= width))
             least = width
-            for some in np.array_split(rows, len(rows) * width // 2_000_000 + 1):
+            for some in np.array_split(rows, len(rows) * width // MATRIX_CELLS + 1):
                 if len(some):
                     self._merge_matrix(data, starts[some], lengths[some], width, out)
         for i in np.flatnonzero(lengths > least):
@@ -175,12 +177,12 @@ def _run(docs: DataFrame, id_col: str, text_col: str, ranks: bytes, names: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(lines.value)
         for batch in batches:
-            texts, out = (t.as_py() for t in batch.column(1)), []
-            for group in in_groups((t,) for t in texts):
+            start = 0
+            for group in in_groups(((t.as_py(),) for t in batch.column(1)), GROUP_CHARS):  # a group's ids leave before the next is read
                 ids, ends = coder.encode_texts([t for (t,) in group])
-                out += [row(coder, x) for x in np.split(ids, ends[:-1])]
-            columns = [pa.array(c) for c in zip(*out)] if out else [pa.array([])] * (len(schema) - 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
+                columns = zip(*[row(coder, x) for x in np.split(ids, ends[:-1])])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(group)), *map(pa.array, columns)], names=schema.names)
+                start += len(group)
 
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 

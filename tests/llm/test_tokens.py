@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -41,6 +42,17 @@ def test_bpe_on_random_parts(exact):
             assert coder.decode(own) == text.encode()
 
 
+def test_bpe_holds_a_small_share_of_the_parts_in_matrices():
+    random.seed(4)
+    coder = bpe.BytePairCoder(bpe.read_ranks())
+    parts = [bytes(random.choices(b"etaoinsrhl", k=128)) for _ in range(12_000)]
+    tracemalloc.start()
+    coder.encode_parts(parts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 6 * 8 * sum(map(len, parts)), most
+
+
 def test_stored_tokens(spark, odd_docs, texts, scratch):
     library = Tokenizer.from_str(token_store.read_tokenizer())
     token_store.write_tokens(odd_docs.where("doc_id IS NOT NULL").distinct(), f"{scratch}/t", token_store.read_tokenizer())
