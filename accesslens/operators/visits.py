@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.session import materialize
+from accesslens.session import enough_partitions, materialize
+
+PAIRS_IN_TASK = 2_000_000
 
 
 def page(url):
@@ -82,19 +84,25 @@ def related_pages(records: DataFrame, n: int = 10, block_pages: int = 512) -> Da
 
     A visitor's pages are dealt into blocks of about ``block_pages``, and every pair of
     blocks is a group of its own: a crawler that saw all pages is spread over many
-    tasks, and no group has more than two blocks.
+    tasks, and no group has more than two blocks.  As few page views make many pairs,
+    the number of tasks follows from the number of pairs.
     """
     visits = materialize(records.select("visitor", page(F.col("url")).alias("page")).distinct())
     # Numbers in order of the names: the sort is by range, and numbers grow with the partition.
     pages = visits.groupBy("page").agg(F.count(F.lit(1)).alias("visitors")).orderBy("page")
     pages = materialize(pages.withColumn("id", F.monotonically_increasing_id()))
-    seen = visits.groupBy("visitor").agg(F.ceil(F.count(F.lit(1)) / block_pages).cast("int").alias("blocks"))
+    seen = visits.groupBy("visitor").agg(F.count(F.lit(1)).alias("n_pages"))
+    n_pairs = seen.agg(F.sum(F.col("n_pages").cast("double") * (F.col("n_pages") - 1) / 2)).first()[0] or 0
+    tasks = int(n_pairs // PAIRS_IN_TASK) + 1
+    seen = seen.select("visitor", F.ceil(F.col("n_pages") / block_pages).cast("int").alias("blocks"))
     dealt = (
         visits.join(pages.select("page", "id"), "page")
         .join(seen, "visitor")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("visitor", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .select("visitor", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block")
+        .repartition(tasks, "visitor", "i", "j")
+        .groupBy("visitor", "i", "j")
         .agg(F.collect_list(F.struct("id", "block")).alias("own"))
     )
     later = F.filter("own", lambda x: (x["id"] > F.col("one.id")) & ((F.col("i") == F.col("j")) | (x["block"] != F.col("one.block"))))
@@ -106,5 +114,7 @@ def related_pages(records: DataFrame, n: int = 10, block_pages: int = 512) -> Da
     similarity = F.col("shared_visitors") / (F.col("a_visitors") + F.col("b_visitors") - F.col("shared_visitors"))
     nearest = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
     top = sized.withColumn("similarity", similarity).withColumn("position", F.row_number().over(nearest)).where(F.col("position") <= n)
-    top = top.select("a", "b", "position", "shared_visitors", "similarity").join(size("a"), "a").join(size("b"), "b")
+    with enough_partitions(records.sparkSession, tasks):
+        top = materialize(top.select("a", "b", "position", "shared_visitors", "similarity"))
+    top = top.join(size("a"), "a").join(size("b"), "b")
     return top.select(F.col("a_page").alias("page"), F.col("b_page").alias("related_page"), "position", "shared_visitors", "similarity")

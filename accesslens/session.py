@@ -101,7 +101,15 @@ def small_scans(spark):
     if to_bytes(spark.conf.get(SPLIT_CONF)) <= SPLIT_BYTES:
         return nullcontext()
     # As many small files in a task as before.
-    return settings(spark, {SPLIT_CONF: str(SPLIT_BYTES), FILE_COST_CONF: str(min(to_bytes(spark.conf.get(FILE_COST_CONF)), SPLIT_BYTES // 32))})
+    return settings(spark, {SPLIT_CONF: str(most), FILE_COST_CONF: str(min(to_bytes(spark.conf.get(FILE_COST_CONF)), most // 32))})
+
+
+SHUFFLE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+
+
+def enough_partitions(spark, least: int):
+    """For the ``with`` block, shuffles have at least so many partitions; a larger setting of the session stays."""
+    return settings(spark, {SHUFFLE_PARTITIONS_CONF: str(max(least, int(spark.conf.get(SHUFFLE_PARTITIONS_CONF))))})
 
 
 def _parquet_can_hold(data_type) -> bool:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 from accesslens.operators import visits
+from accesslens.session import SHUFFLE_PARTITIONS_CONF, materialize
 
 START = datetime.datetime(2025, 6, 1, tzinfo=datetime.timezone.utc)
 
@@ -60,3 +61,18 @@ def test_related_pages_with_a_visitor_of_every_page(spark):
         want |= {(p, q, i + 1, len(who[p] & who[q]), -s) for i, (s, q) in enumerate(near)}
     for block in (512, 5):
         assert {tuple(r) for r in visits.related_pages(records, 4, block).collect()} == want
+
+
+def test_related_pages_take_as_many_tasks_as_the_pairs_need(spark, monkeypatch):
+    plans = []
+
+    def written(df):
+        plans.append((int(spark.conf.get(SHUFFLE_PARTITIONS_CONF)), df._jdf.queryExecution().toString()))
+        return materialize(df)
+
+    monkeypatch.setattr(visits, "materialize", written)
+    monkeypatch.setattr(visits, "PAIRS_IN_TASK", 10, raising=False)
+    records = spark.createDataFrame([("crawler", f"/{i}") for i in range(40)], "visitor string, url string")
+    assert visits.related_pages(records, 3).count() == 40 * 3
+    tasks = 40 * 39 // 2 // 10 + 1
+    assert any(n == tasks and f", {tasks}), REPARTITION_BY_NUM" in plan for n, plan in plans)
