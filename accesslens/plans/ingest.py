@@ -89,6 +89,15 @@ def split_outcomes(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("value", F.when(~valid, F.col("value"))).withColumn("outcome", outcome)
 
 
+def _dealt_by_day(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in tasks of even size before they are written by day.
+
+    Every scan task has lines of many days.  It would sort all of them, however large
+    its share of the input is, and write a file for each day.
+    """
+    return parsed.hint("rebalance", F.col("day"))
+
+
 def _records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == "record")
 
@@ -113,7 +122,7 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, manifest: DataFrame
     Returns the two tables as read back.  Lines of files missing from the
     manifest are not ingested.  A bad line never fails the job.
     """
-    append_batch(_parsed_with_server(lines, manifest), path, ("outcome", "day"))
+    append_batch(_dealt_by_day(_parsed_with_server(lines, manifest)), path, ("outcome", "day"))
     return read_records(spark, path), read_quarantine(spark, path)
 
 
@@ -172,9 +181,7 @@ def run_next_files(
     files = materialize(next_files(manifest, progress, files_per_run, most))  # a table, so that Spark knows its size
     if files.isEmpty():
         return None
-    # Every scan task has lines of many days: dealt by day first, they make few files of even size.
-    parsed = parse(files).hint("rebalance", F.col("day"))
-    output = append_batch(parsed, os.path.join(state, "parsed"), ("outcome", "day"))
+    output = append_batch(_dealt_by_day(parse(files)), os.path.join(state, "parsed"), ("outcome", "day"))
     done = files.select("file_id", F.lit(run).alias("run_id"), F.lit(output).alias("output"))
     append_batch(done.coalesce(1), os.path.join(state, "progress"))
     return run

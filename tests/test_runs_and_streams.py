@@ -40,6 +40,15 @@ def test_incremental_ingest_survives_a_stop_before_commit(spark, data_dir, scrat
     assert len(ids) == len(set(ids)) == manifest.count()
 
 
+def test_ingest_deals_lines_by_day_before_it_writes_them(spark, data_dir, scratch):
+    path = f"{data_dir}/sf0.001"
+    lines, manifest = access_lines(spark, path).repartition(6), log_files(spark, path)
+    records, _ = ingest.ingest_access_log(spark, lines, manifest, os.path.join(scratch, "dealt"))
+    assert _rows(records.select("file_id", "line_no")) == _rows(valid_records(_listed(spark, path)).select("file_id", "line_no"))
+    written = [f for f in records.inputFiles() if "outcome=record" in f]
+    assert len(written) == records.select("day").distinct().count()  # not one from each of six tasks
+
+
 def test_report_upsert_after_a_stop(spark, data_dir, scratch):
     path = f"{data_dir}/sf0.001"
     lines, manifest = access_lines(spark, path), log_files(spark, path)
