@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.session import materialize
+from accesslens.session import materialize, small_scans
+
+SCAN_BYTES = 8 << 20  # a scan task holds the sums and sketches of all visitors it meets, over a kilobyte each
 
 FEATURES = (
     "log_requests",
@@ -116,7 +118,8 @@ def crawler_classifier(records_with_stamp: DataFrame, labels: DataFrame, seed: i
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    features = materialize(visitor_features(records_with_stamp))
+    with small_scans(records_with_stamp.sparkSession, SCAN_BYTES):
+        features = materialize(visitor_features(records_with_stamp))
     current = current_visitor_labels(labels).select("visitor", F.col("is_crawler").cast("double").alias("label"))
     train = features.join(current, on="visitor", how="inner")
     if train.isEmpty():

@@ -91,14 +91,14 @@ FILE_COST_CONF = "spark.sql.files.openCostInBytes"
 SPLIT_BYTES = 32 << 20
 
 
-def small_scans(spark):
-    """For the ``with`` block, scan tasks read 32 MB at most, or less if the session says so.
+def small_scans(spark, most: int = SPLIT_BYTES):
+    """For the ``with`` block, scan tasks read ``most`` bytes (32 MB), or less if the session says so.
 
     Compressed log lines grow fivefold and more in memory.  A task that sorts or groups
     what it scanned would hold all of a 128 MB split.
     """
     to_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    if to_bytes(spark.conf.get(SPLIT_CONF)) <= SPLIT_BYTES:
+    if to_bytes(spark.conf.get(SPLIT_CONF)) <= most:
         return nullcontext()
     # As many small files in a task as before.
     return settings(spark, {SPLIT_CONF: str(most), FILE_COST_CONF: str(min(to_bytes(spark.conf.get(FILE_COST_CONF)), most // 32))})

@@ -6,7 +6,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from accesslens import jobs
+from accesslens.operators import labels as operators
 from accesslens.operators.labels import crawler_classifier_holdout, crawler_classifier, current_visitor_labels, holdout_quality
+from accesslens.session import SPLIT_CONF, materialize
 from accesslens.sources.tables import visitor_labels
 
 
@@ -55,3 +57,16 @@ def test_scores_without_labels(spark, data_dir):
     scores = crawler_classifier_holdout(jobs._stamped(spark, path), visitor_labels(spark, path).where("false"))
     assert {(r.is_crawler, r.crawler_score) for r in scores.collect()} == {(None, 0.5)}
     assert holdout_quality(scores) == {"area_under_roc": None, "agreement": None}
+
+
+def test_features_come_from_small_scan_tasks(spark, data_dir, monkeypatch):
+    splits = []
+
+    def written(df):
+        splits.append(int(spark.conf.get(SPLIT_CONF).removesuffix("b")))
+        return materialize(df)
+
+    monkeypatch.setattr(operators, "materialize", written)
+    path = f"{data_dir}/sf0.001"
+    crawler_classifier(jobs._stamped(spark, path), visitor_labels(spark, path).where("false"))
+    assert splits == [8 << 20]
