@@ -12,7 +12,9 @@ gives atomic commits and works on any storage that Spark can reach.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -28,6 +30,12 @@ from accesslens.llm.pieces import PieceEncoder, in_groups
 SEGMENT_IDS = 1 << 18
 RANK_STEP = 512
 
+# What the byte-level pre-tokenizer's own pattern finds in texts of these characters.  The library
+# needs several times as long to split a text as to merge it.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ"
+KNOWN = re.compile(rf"[\x00-\x7F{_LETTERS}]*")
+WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+", re.ASCII)
+
 
 def pack(ids: np.ndarray) -> bytes:
     """Ids as directly addressable codes.
@@ -109,19 +117,32 @@ def plain_encoder(definition: str) -> PieceEncoder:
 
     tokenizer = Tokenizer.from_str(definition)
     split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-    shown = {ord(c): split(c)[0][0] for c in map(chr, range(128)) if c.isalpha()} | {32: split(" ")[0][0]}
+    rule = json.loads(definition)["pre_tokenizer"]
+    usual = rule["type"] == "ByteLevel" and rule.get("use_regex", True) and not rule.get("add_prefix_space", True)
+    shown = {ord(c): split(c)[0][0] for c in map(chr, range(0x500)) if KNOWN.fullmatch(c)} if usual else {}
+    known = lambda text: usual and (text.isascii() or KNOWN.fullmatch(text))
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def cut(piece: str) -> list[str]:
+        return WORD.findall(piece) if known(piece) else [piece]
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], []
-        for piece in pieces:
-            if piece.isascii() and piece[:1] == " " and piece[1:].isalpha():
-                found = [t.id for t in merge(piece.translate(shown))]  # one word, not split further
+        for word in words:
+            if known(word):
+                found = [t.id for t in merge(word.translate(shown))]
             else:
-                found = [t.id for word, _ in split(piece) for t in merge(word)]
+                found = [t.id for part, _ in split(word) for t in merge(part)]
             ids += found
             counts.append(len(found))
         return np.array(ids, np.uint32), np.array(counts, np.int64)
 
+    # Few words make many pieces, with signs before and after them.
+    encode_cut = PieceEncoder(encode_words, most=300_000, cut=cut, shown=str)
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = encode_cut(pieces)
+        return ids, np.diff(ends, prepend=0)
+
     return PieceEncoder(encode)
 
 

@@ -13,6 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from accesslens.llm import bpe, token_store
+from accesslens.llm.pieces import PieceEncoder
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,26 @@ def test_stored_tokens(spark, odd_docs, texts, scratch):
         start += len(ids)
 
 
+def test_plain_encoder_agrees_with_the_library():
+    random.seed(6)
+    library, encode = Tokenizer.from_str(token_store.read_tokenizer()), token_store.plain_encoder(token_store.read_tokenizer())
+    for alphabet in ("ab c", "stremvldx' ", "aé ßñ.,'s\n", "a1 .\t\n\x0b\x1c\x00\x7f_", "жя ҂ a×÷ªº²½ ", "e\u0301é\u0100 \x85\xa0日.a"):
+        made = ["".join(random.choices(alphabet, k=random.choice([0, 1, 3, 9, 40, 300]))) for _ in range(200)]
+        ids, ends = encode(made)
+        for text, own in zip(made, np.split(ids, ends[:-1])):
+            assert own.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_new_pieces_do_not_copy_all_known_ones():
+    encode = PieceEncoder(lambda pieces: (np.array([len(p) for p in pieces], np.uint32), np.ones(len(pieces), np.int64)))
+    encode([" ".join(map(str, range(10_000)))])
+    encode(["one more"])
+    known = encode.flat, encode.counts, encode.starts
+    ids, ends = encode(["then another 7"])
+    assert (ids.tolist(), ends.tolist()) == ([4, 8, 2], [3])
+    assert all(a is b for a, b in zip(known, (encode.flat, encode.counts, encode.starts)))
+
+
 def test_codes_give_any_id():
     rng = np.random.default_rng(5)
     for n in (0, 1, 7, 511, 512, 513, 5000):
