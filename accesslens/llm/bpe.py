@@ -50,7 +50,7 @@ class BytePairCoder:
         self.token_lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self.token_bytes = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), dtype=np.uint8)
-        self.encode_texts = PieceEncoder(self.encode_pieces, most=300_000)  # kept between tasks, beside whatever runs next
+        self.encode_texts = PieceEncoder(self.encode_pieces, most=300_000)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges to, or NONE; a negative id is padding."""
@@ -183,6 +183,7 @@ def _run(docs: DataFrame, id_col: str, text_col: str, ranks: bytes, names: str,
                 columns = zip(*[row(coder, x) for x in np.split(ids, ends[:-1])])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(group)), *map(pa.array, columns)], names=schema.names)
                 start += len(group)
+        coder.encode_texts.forget()  # the process stays and other jobs' tasks run beside it; the next texts bring mostly new pieces
 
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 

@@ -125,16 +125,57 @@ def mix_sources(
     Identifiers may repeat or be null, as every row is taken on its own;
     ``row_col``, a number that no two rows share, is passed on to the result.
     """
-    spark = docs.sparkSession
-    rows = materialize(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.coalesce(F.col(size_col), F.lit(0)).cast("bigint").alias("size"),
-            F.array_sort(F.array_distinct(sources_col)).alias("sources"),
-            F.xxhash64(F.lit(seed), id_col).alias("draw"),
-            (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    rows = materialize(docs.select(_entry(id_col, F.col(size_col), F.col(sources_col), row, seed).alias("e")).select("e.*"))
+    plan = _draw(rows, weights, total_share, max_repeats)
+    return (
+        rows.join(F.broadcast(plan), "sources")  # one row per set
+        .withColumn("copies", _copies())
+        .select(
+            F.col("id").alias(id_col),
+            "size",
+            "sources",
+            "group_size",
+            "target",
+            "copies",
+            (F.col("copies") * F.col("size")).alias("taken"),
+            *([F.col("row").alias(row_col)] if row_col else []),
         )
     )
+
+
+def _entry(id_col: str, size: Column, sources: Column, row: Column, seed: int) -> Column:
+    """What the draw knows of a document: ``id``, ``size``, ``sources``, ``draw`` and ``row``."""
+    return F.struct(
+        F.col(id_col).alias("id"),
+        F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
+        F.array_sort(F.array_distinct(sources)).alias("sources"),
+        F.xxhash64(F.lit(seed), id_col).alias("draw"),
+        row.alias("row"),
+    )
+
+
+def _place(entry: str = "", plan: str = "") -> Column:
+    """A document's place in the order in which its group is drawn; the arguments are prefixes of column names."""
+    bucket = F.pmod(F.col(f"{entry}draw"), F.col(f"{plan}buckets")).alias("bucket")
+    return F.struct(bucket, *[F.col(entry + c).alias(c) for c in ("draw", "id", "size", "row")])
+
+
+def _copies(entry: str = "", plan: str = "") -> Column:
+    """How often a document is taken, by the row of ``_draw`` for its sources."""
+    drawn = F.coalesce(_place(entry, plan) <= F.col(f"{plan}upto"), F.lit(False))
+    last = F.coalesce(F.col(f"{entry}row") == F.col(f"{plan}last_row"), F.lit(False))
+    return F.when(F.col(f"{entry}size") > 0, F.col(f"{plan}whole") + (drawn | last).cast("bigint")).otherwise(F.lit(0))
+
+
+def _draw(rows: DataFrame, weights: tuple[float, ...], total_share: float, max_repeats: int) -> DataFrame:
+    """What each set of sources gives to the mix, one row per set.
+
+    Columns: ``sources``, ``group_size``, ``target``, ``buckets``, ``whole`` (copies of every document),
+    ``upto`` (the place of the last document drawn once more, null if none is) and ``last_row`` (one more document).
+    So documents can be told their copies where they are.
+    """
+    spark = rows.sparkSession
     groups = rows.groupBy("sources").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     groups.sort(key=lambda g: [(s is None, s or "") for s in g["sources"]])
     members = [frozenset(g["sources"]) for g in groups]
@@ -153,13 +194,14 @@ def mix_sources(
                 float(quotas[g["sources"][0]]) if g["sources"] else 0.0,
                 sent[i] // g["size"] if g["size"] else 0,
                 sent[i] % g["size"] if g["size"] else 0,
+                buckets,
             )
             for i, g in enumerate(groups)
         ],
-        "g int, sources array<string>, group_size bigint, target double, whole bigint, more bigint",
+        "g int, sources array<string>, group_size bigint, target double, whole bigint, more bigint, buckets bigint",
     )
     # The rest of a group is drawn in the order (bucket, draw): buckets are summed up first, so no task sorts a group.
-    drawn = rows.join(F.broadcast(plan), "sources").withColumn("bucket", F.pmod("draw", F.lit(buckets)))  # one row per set
+    drawn = rows.join(F.broadcast(plan), "sources").withColumn("bucket", F.pmod("draw", "buckets"))  # one row per set
     before = Window.partitionBy("g").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = (
         drawn.groupBy("g", "bucket")
@@ -168,42 +210,43 @@ def mix_sources(
     )
     within = Window.partitionBy("g", "bucket").orderBy("draw", "id", "size", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = drawn.join(sums, ["g", "bucket"]).withColumn("upto", F.col("before") + F.sum("size").over(within))
-    placed = materialize(placed.withColumn("extra", F.col("upto") <= F.col("more")))
+    placed = placed.select("g", "size", "more", "draw", "row", _place().alias("place"), (F.col("upto") <= F.col("more")).alias("extra"))
+    placed = materialize(placed)
     # One more document, the one nearest in size, closes what is left of the quota.
-    gap = placed.groupBy("g").agg((F.first("more") - F.coalesce(F.sum(F.when(F.col("extra"), F.col("size"))), F.lit(0))).alias("gap"))
+    gap = placed.groupBy("g").agg(
+        (F.first("more") - F.coalesce(F.sum(F.when(F.col("extra"), F.col("size"))), F.lit(0))).alias("gap"),
+        F.max(F.when(F.col("extra"), F.col("place"))).alias("upto"),
+    )
+    gap = materialize(gap)
     last = (
         placed.where("NOT extra AND size > 0")
-        .join(F.broadcast(gap), "g")  # one row per set
+        .join(F.broadcast(gap.select("g", "gap")), "g")  # one row per set
         .groupBy("g", "gap")
         .agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "draw", "row")).alias("best"))
         .select("g", F.when(F.col("best.off") < F.col("gap"), F.col("best.row")).alias("last_row"))
     )
-    copies = F.col("whole") + (F.col("extra") | F.coalesce(F.col("row") == F.col("last_row"), F.lit(False))).cast("bigint")
-    return (
-        placed.join(F.broadcast(last), "g", "left")  # one row per set
-        .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)))
-        .select(
-            F.col("id").alias(id_col),
-            "size",
-            "sources",
-            "group_size",
-            "target",
-            "copies",
-            (F.col("copies") * F.col("size")).alias("taken"),
-            *([F.col("row").alias(row_col)] if row_col else []),
-        )
-    )
+    plan = plan.select("g", "sources", "group_size", "target", "whole", "buckets")
+    return materialize(plan.join(gap.select("g", "upto"), "g", "left").join(last, "g", "left").drop("g"))
 
 
-def repeat_documents(docs: DataFrame, size: Column, sources: Column, id_col: str = "doc_id", **settings) -> DataFrame:
+def repeat_documents(
+    docs: DataFrame,
+    size: Column,
+    sources: Column,
+    id_col: str = "doc_id",
+    weights: tuple[float, ...] = (3, 1, 2),
+    total_share: float = 1.5,
+    max_repeats: int = 2,
+    seed: int = 17,
+) -> DataFrame:
     """``docs`` with each row as many times as ``mix_sources`` takes it; rows that it leaves out are gone.
 
     ``size`` and ``sources`` are expressions over ``docs``.  Rows are told apart by a
-    number, ``__row``, that is written with them, so identifiers may repeat or be null.
+    number that is written with them, so identifiers may repeat or be null.  Only what the
+    draw needs is shuffled: texts stay where they are and are repeated there.
     """
-    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
-    sizes = rows.select(id_col, "__row", size.alias("size"), sources.alias("sources"))
-    mix = mix_sources(sizes, id_col, row_col="__row", **settings)
-    copies = mix.where("copies > 0").select("__row", F.col("copies").alias("__copies"))
-    repeated = rows.join(copies, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-    return repeated.select(docs.columns)
+    rows = materialize(docs.withColumn("__entry", _entry(id_col, size, sources, F.monotonically_increasing_id(), seed)))
+    plan = _draw(rows.select("__entry.*"), weights, total_share, max_repeats)
+    plan = plan.select(F.col("sources").alias("__sources"), F.struct(*plan.columns).alias("__plan"))
+    planned = rows.join(F.broadcast(plan), F.col("__entry.sources") == F.col("__sources"))  # one row per set
+    return planned.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), _copies("__entry.", "__plan.").cast("int")))).select(docs.columns)

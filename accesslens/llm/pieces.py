@@ -68,9 +68,10 @@ class PieceEncoder:
         shown: Callable[[str], str] = piece_text,
     ) -> None:
         self.encode, self.most, self.cut, self.shown = encode, most, cut, shown
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Let go of all pieces remembered so far."""
         self.numbers = _Numbers()
         self.n_ids = 0
         self.flat = np.zeros(0, np.uint32)
@@ -80,7 +81,7 @@ class PieceEncoder:
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and where each text's ids end."""
         if len(self.numbers) > self.most:
-            self._forget()
+            self.forget()
         parts = [self.cut(t) for t in texts]
         at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(parts)), np.int64)
         if new := self.numbers.new:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import licenses, line_dedup, mixing, toxicity, url_filter
 from accesslens.llm.queries import URL_RULES
+from accesslens.session import settings
 
 
 def test_license_phrases_against_a_plain_search(spark, odd_docs, no_docs):
@@ -146,6 +147,15 @@ def test_repeating_documents_by_row(spark):
     assert mixing.repeat_documents(docs.where("false"), F.lit(10), F.array("source")).count() == 0
 
 
+def test_texts_stay_in_place_when_documents_are_repeated(spark):
+    """Also if so many documents are taken that Spark would not send their numbers to every task by itself."""
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'s' AS source")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mixing.repeat_documents(docs, F.lit(10), F.array("source"))
+        assert mixed.count() == 300
+        assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     """Made-up words: a few stand for insults and appear in toxic texts only."""
     random.seed(13)

@@ -8,6 +8,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -54,6 +55,17 @@ def test_bpe_holds_a_small_share_of_the_parts_in_matrices():
     assert most < 6 * 8 * sum(map(len, parts)), most
 
 
+def test_bpe_tasks_leave_no_pieces_in_their_process(spark):
+    ranks = bpe.read_ranks()
+    docs = spark.range(0, 800, 1, 8).selectExpr("id AS doc_id", "concat('made up ', id) AS text")
+    assert bpe.encode_documents(docs, ranks).where("size(ids) > 0").count() == 800
+
+    def kept(batches):
+        yield from (pa.RecordBatch.from_pydict({"n": [len(bpe._coder(ranks).encode_texts.numbers)]}) for _ in batches)
+
+    assert {r["n"] for r in docs.mapInArrow(kept, "n bigint").collect()} == {0}
+
+
 def test_stored_tokens(spark, odd_docs, texts, scratch):
     library = Tokenizer.from_str(token_store.read_tokenizer())
     token_store.write_tokens(odd_docs.where("doc_id IS NOT NULL").distinct(), f"{scratch}/t", token_store.read_tokenizer())
